@@ -71,7 +71,7 @@ def _norm(v):
     if isinstance(v, float):
         return v
     if isinstance(v, int):
-        return float(v)
+        return v
     if hasattr(v, "isoformat"):
         return v.replace(tzinfo=None).isoformat() if getattr(v, "tzinfo", None) else v.isoformat()
     if isinstance(v, (list, tuple)):
@@ -91,6 +91,8 @@ def _key(v):
         if math.isnan(v) or math.isinf(v):
             return (1, str(v))
         return (2, float(f"{v:.5g}"))
+    if isinstance(v, int):
+        return (2, v)
     if isinstance(v, tuple):
         return (3, tuple(_key(x) for x in v))
     return (4, str(v))
@@ -99,7 +101,8 @@ def _key(v):
 def _close(a, b) -> bool:
     if a is None or b is None:
         return a is None and b is None
-    if isinstance(a, float) and isinstance(b, float):
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
+        a, b = float(a), float(b)
         if math.isnan(a) or math.isnan(b):
             return math.isnan(a) and math.isnan(b)
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
@@ -116,7 +119,7 @@ def rows_of_spark(df):
 
 
 def rows_of_sql(con, sql, cols):
-    res = con.execute(f"SELECT {', '.join(cols)} FROM ({sql})").fetchall()
+    res = con.execute(f"SELECT {', '.join(chr(34) + c + chr(34) for c in cols)} FROM ({sql})").fetchall()
     rows = [tuple(_norm(v) for v in r) for r in res]
     return sorted(rows, key=lambda row: tuple(_key(x) for x in row))
 
