@@ -70,7 +70,9 @@ def training_rows(table: DataFrame, label: str = LABEL) -> DataFrame:
 
 
 def _clean(c: str) -> Column:
-    return F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double"))
+    """A feature value as double; NaN, infinities and values beyond single precision (which the
+    model's float input cannot hold) count as missing."""
+    return F.when(is_valid_label(F.col(c).cast("double")), F.col(c).cast("double"))
 
 
 @dataclass
@@ -88,17 +90,23 @@ class Scaling:
 
     @classmethod
     def fit(cls, train: DataFrame, features: list[str]) -> "Scaling":
-        aggs = []
-        for i, c in enumerate(features):
-            x = _clean(c)
-            aggs += [F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}"), F.count_if(x.isNull()).alias(f"n{i}")]
-        row = train.agg(*aggs).first().asDict()
+        """One aggregation over the long form (feature index, value): partial aggregates per
+        feature are combined map-side, so only (features x partitions) rows are shuffled."""
+        cells = F.array(*[F.struct(F.lit(i).alias("i"), _clean(c).alias("v")) for i, c in enumerate(features)])
+        stats = (
+            train.select(F.inline(cells))
+            .groupBy("i")
+            .agg(F.avg("v").alias("m"), F.stddev_pop("v").alias("s"), F.count_if(F.col("v").isNull()).alias("n"))
+            .collect()
+        )
+        by_index = {r["i"]: r for r in stats}
         mean, scale, nullable = {}, {}, []
         for i, c in enumerate(features):
-            m, s = row[f"m{i}"], row[f"s{i}"]
+            r = by_index.get(i)
+            m, s, n_missing = (r["m"], r["s"], r["n"]) if r else (None, None, 0)
             mean[c] = m
             scale[c] = None if m is None else (1.0 if (s is None or s == 0 or math.isnan(s)) else s)
-            if row[f"n{i}"] > 0 or m is None:
+            if n_missing > 0 or m is None:
                 nullable.append(c)
         return cls(list(features), mean, scale, nullable)
 
@@ -109,14 +117,15 @@ class Scaling:
         return (_clean(c) - F.lit(m)) / F.lit(s)
 
     def transform(self, df: DataFrame, keep: list[str]) -> DataFrame:
-        """Scaled features (missing stays missing) aligned by name to the training order.
+        """Scaled features (missing stays missing) aligned by name to the training order, as
+        columns ``slot(i)`` after the ``keep`` columns.
 
         Training columns the rows lack are added as missing; extra columns are ignored.
         """
         have = set(df.columns)
         cols = [F.col(k) for k in keep if k in have]
-        for c in self.features:
-            cols.append((self.scaled(c) if c in have else F.lit(None).cast("double")).alias(c))
+        for i, c in enumerate(self.features):
+            cols.append((self.scaled(c) if c in have else F.lit(None).cast("double")).alias(slot(i)))
         return df.select(*cols)
 
     def to_json(self) -> str:
@@ -128,6 +137,11 @@ class Scaling:
         return cls(d["features"], d["mean"], d["scale"], d["nullable"])
 
 
+def slot(i: int) -> str:
+    """Column name of the i-th scaled feature (features keep their own names only in the table)."""
+    return f"_x{i}"
+
+
 def float32(c: Column) -> Column:
     """Round to single precision and widen back, as the model sees the value."""
     return c.cast("float").cast("double")
@@ -142,8 +156,9 @@ def assemble(scaled: DataFrame, scaling: Scaling, keep: list[str], output: str =
     """One vector column of single-precision features in which missing cells stay recognisable:
     each feature filled with a value below everything, each nullable feature again filled with a
     value above everything (never with 0, which is the mean after scaling)."""
-    low = [F.coalesce(float32(F.col(c)), F.lit(LOW_FILL)) for c in scaling.features]
-    high = [F.coalesce(float32(F.col(c)), F.lit(HIGH_FILL)) for c in scaling.nullable]
+    index = {c: i for i, c in enumerate(scaling.features)}
+    low = [F.coalesce(float32(F.col(slot(i))), F.lit(LOW_FILL)) for i in range(len(scaling.features))]
+    high = [F.coalesce(float32(F.col(slot(index[c]))), F.lit(HIGH_FILL)) for c in scaling.nullable]
     return scaled.select(*[F.col(k) for k in keep], array_to_vector(F.array(*low, *high)).alias(output))
 
 
