@@ -9,28 +9,31 @@ the leaf values are then re-estimated round by round the way a penalised booster
 where R is the sum of the current residuals of the n training rows in the leaf, starting from the
 training label mean. The penalties change leaf values but not which splits were chosen.
 
-Trees are read back from the saved model's node table. Its size is bounded by the parameters
-(rounds * (2^(depth+1) - 1) nodes), so it is collected to the driver and every tree is turned
-into a native ``CASE WHEN`` column expression over the feature array: scoring and refitting run
-inside Spark's generated code with no Python per row.
-
-Several models that share features (the folds of a cross-validation) are refitted together: each
-round is one aggregation grouped by (model, leaf), whatever the number of models.
+Each row's leaf in every tree comes from MLlib itself (``leafCol``), so no tree is ever rebuilt
+as an expression. The refit is one small grouped aggregation per round over the rows' leaf
+indices; the same per-leaf sums also give every round's training and test error, so a
+cross-validation curve needs no per-row prediction history. The penalised values are finally
+written back into a copy of the MLlib model (the label mean folded into the first tree, every
+tree weight 1), so scoring is a plain ``GBTRegressionModel.transform`` on the executors.
+
+Several models that share rows (the folds of a cross-validation) are refitted together: each
+round is one aggregation grouped by (model, train/test, leaf), whatever the number of models.
 """
 
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass, field
+import math
+from dataclasses import asdict, dataclass
 
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelspark.session import run_id, shared_dir
-
-# Refitted predictions are materialised every this many rounds so plans stay short.
-MATERIALISE_EVERY = 10
+# The refit cuts the plan of the running predictions (a reliable checkpoint) this often.
+CHECKPOINT_EVERY = 10
 
 
 @dataclass(frozen=True)
@@ -45,189 +48,197 @@ class BoostParams:
     bins: int = 256
     seed: int = 42
 
+    @property
+    def max_leaves(self) -> int:
+        return 2 ** self.depth
 
-# A tree is a dict node id -> (feature index, threshold, left id, right id); leaves have left -1.
-Tree = dict[int, tuple[int, float, int, int]]
-
-
-@dataclass
-class BoostedModel:
-    """Intercept, tree structures and penalised leaf values of one fitted model."""
-
-    base: float
-    trees: list[Tree]
-    values: list[dict[int, float]]
-    slots: list[str] = field(default_factory=list)
-
-    def predict(self, x: Column | str = "x", rounds: int | None = None) -> Column:
-        """Prediction column for an array of encoded features."""
-        x = F.col(x) if isinstance(x, str) else x
-        n = len(self.trees) if rounds is None else rounds
-        terms = [tree_expr(t, x, v) for t, v in zip(self.trees[:n], self.values[:n])]
-        out = F.lit(self.base)
-        for term in terms:
-            out = out + term
-        return out
-
-    def split_counts(self) -> dict[int, int]:
-        """Number of internal nodes splitting on each encoded feature slot."""
-        counts: dict[int, int] = {}
-        for tree in self.trees:
-            for feat, _, left, _ in tree.values():
-                if left >= 0:
-                    counts[feat] = counts.get(feat, 0) + 1
-        return counts
-
-    def to_json(self) -> str:
-        trees = [{str(k): list(v) for k, v in t.items()} for t in self.trees]
-        values = [{str(k): v for k, v in d.items()} for d in self.values]
-        return json.dumps({"base": self.base, "trees": trees, "values": values, "slots": self.slots})
-
-    @classmethod
-    def from_json(cls, text: str) -> "BoostedModel":
-        d = json.loads(text)
-        trees = [{int(k): (int(v[0]), float(v[1]), int(v[2]), int(v[3])) for k, v in t.items()} for t in d["trees"]]
-        values = [{int(k): float(v) for k, v in m.items()} for m in d["values"]]
-        return cls(d["base"], trees, values, d.get("slots", []))
-
-
-def tree_expr(tree: Tree, x: Column, leaf_value: dict[int, float] | None = None) -> Column:
-    """The tree as nested ``CASE WHEN x[f] <= t``: leaf ids, or leaf values when given.
-
-    MLlib sends a row left when its feature value is at most the threshold.
-    """
-
-    def node(i: int) -> Column:
-        feat, thr, left, right = tree[i]
-        if left < 0:
-            return F.lit(i if leaf_value is None else leaf_value.get(i, 0.0))
-        return F.when(x[feat] <= F.lit(thr), node(left)).otherwise(node(right))
-
-    return node(0)
 
-
-def _leaf_value(resid_sum: float, n: int, p: BoostParams) -> float:
+def leaf_value(resid_sum: float, n: int, p: BoostParams) -> float:
+    """Penalised leaf value from the residual sum and row count of a leaf."""
     shrunk = max(abs(resid_sum) - p.alpha, 0.0)
     sign = 1.0 if resid_sum > 0 else -1.0
     return p.eta * sign * shrunk / (n + p.lam)
 
 
-def grow_trees(spark: SparkSession, train: DataFrame, p: BoostParams, label: str = "label",
-               features: str = "features", save_to: str | None = None) -> list[Tree]:
-    """Fit MLlib's GBT on the vector column and return its trees as node dicts.
+def grow_trees(train: DataFrame, p: BoostParams, path: str, label: str = "label", features: str = "features") -> str:
+    """Fit MLlib's GBT on the vector column, save it at ``path`` and return the path.
 
-    MLlib moves later trees by 2 * stepSize of the residual, so stepSize = eta / 2 reproduces the
-    learning rate when the structure is grown.
+    MLlib moves later trees by 2 * stepSize of the residual, so stepSize = eta / 2 grows the
+    structure a learning rate of eta would.
     """
     gbt = GBTRegressor(
         maxIter=p.rounds, maxDepth=p.depth, maxBins=p.bins, stepSize=p.eta / 2, lossType="squared",
         labelCol=label, featuresCol=features, seed=p.seed,
     )
-    model = gbt.fit(train)
-    path = save_to or f"{shared_dir(spark)}/gbt-{run_id()}"
-    model.write().overwrite().save(path)
-    rows = spark.read.parquet(f"{path}/data").select(
-        "treeID", "nodeData.id", "nodeData.leftChild", "nodeData.rightChild",
-        F.col("nodeData.split.featureIndex").alias("f"),
-        F.coalesce(F.try_element_at(F.col("nodeData.split.leftCategoriesOrThreshold"), F.lit(1)), F.lit(0.0)).alias("t"),
-    ).collect()
-    trees: list[Tree] = [dict() for _ in range(p.rounds)]
-    for r in rows:
-        trees[r["treeID"]][r["id"]] = (r["f"], r["t"], r["leftChild"], r["rightChild"])
-    return [t for t in trees if t]
-
-
-def refit(
-    rows: DataFrame,
-    trees: dict[int, list[Tree]],
-    p: BoostParams,
-    label: str = "label",
-    x: str = "x",
-    model_col: str = "model",
-    train_col: str = "is_train",
-) -> tuple[dict[int, BoostedModel], DataFrame]:
-    """Penalised leaf values for one or more models, and each row's prediction after every round.
-
-    ``rows`` carries the model id, whether the row trains that model, the label and the feature
-    array; a row may appear once per model. Returns the models and ``rows`` with an array column
-    ``round_pred`` (prediction after round 1..R), from which training and test curves follow.
+    gbt.fit(train).write().overwrite().save(path)
+    return path
+
+
+def with_leaves(model_path: str, rows: DataFrame, features: str = "features", output: str = "leaves") -> DataFrame:
+    """``rows`` plus an int array: each row's leaf (left-to-right index) in every tree."""
+    model = GBTRegressionModel.load(model_path)
+    model.setLeafCol("_leafvec").setPredictionCol("_gbt_pred")
+    scored = model.transform(rows)
+    return scored.withColumn(output, vector_to_array("_leafvec").cast("array<int>")).drop("_leafvec", "_gbt_pred")
+
+
+@dataclass
+class Refit:
+    """Result of a penalised refit of one or more models.
+
+    ``base[m]``: starting prediction (training label mean) of model m.
+    ``values[m][t]``: leaf index -> penalised value of round t.
+    ``leaf_rows[m][t]``: leaf index -> training rows in that leaf.
+    ``errors``: (model, round 1..R, is_train, rows, sum of squared errors after the round).
     """
-    ids = sorted(trees)
-    n_rounds = min(len(trees[m]) for m in ids)
-    parts = [
-        rows.where(F.col(model_col) == m).select(
-            "*", *[tree_expr(trees[m][t], F.col(x)).cast("int").alias(f"_l{t}") for t in range(n_rounds)]
-        )
-        for m in ids
-    ]
-    leafed = parts[0]
-    for part in parts[1:]:
-        leafed = leafed.unionByName(part)
-    leafed = leafed.drop(x).cache()
-
-    base_rows = leafed.where(F.col(train_col)).groupBy(model_col).agg(F.avg(label).alias("b")).collect()
-    base = {r[model_col]: float(r["b"]) for r in base_rows}
-    values: dict[int, list[dict[int, float]]] = {m: [] for m in ids}
-
-    def lookup(t: int) -> Column:
-        pairs = []
-        for m in ids:
-            for leaf, v in values[m][t].items():
-                pairs += [F.lit(m * 100_000 + leaf), F.lit(v)]
-        if not pairs:
-            return F.lit(0.0)
-        return F.coalesce(F.try_element_at(F.create_map(*pairs), F.col(model_col) * 100_000 + F.col(f"_l{t}")), F.lit(0.0))
-
-    base_map = F.create_map(*[v for m in ids for v in (F.lit(m), F.lit(base.get(m, 0.0)))])
-    current = leafed.withColumn("_pred", F.try_element_at(base_map, F.col(model_col)))
-    pending: list[int] = []
+
+    base: dict[int, float]
+    values: dict[int, list[dict[int, float]]]
+    leaf_rows: dict[int, list[dict[int, int]]]
+    errors: list[tuple[int, int, bool, int, float]]
+
+
+def _lookup(values: dict[int, dict[int, float]], width: int) -> Column:
+    """Leaf value of the current row for one round, as an array literal indexed by model and leaf.
+
+    The array is passed as one JSON text that Catalyst folds into a single constant, so the
+    projection stays small whatever the number of models and leaves.
+    """
+    size = (max(values) + 1) * width if values else width
+    flat = [0.0] * size
+    for m, by_leaf in values.items():
+        for leaf, v in by_leaf.items():
+            flat[m * width + leaf] = v
+    table = F.from_json(F.lit(json.dumps(flat)), "array<double>")
+    index = F.col("model") * F.lit(width) + F.col("_leaf") + F.lit(1)
+    return F.coalesce(F.try_element_at(table, index), F.lit(0.0))
+
+
+def refit(rows: DataFrame, p: BoostParams, label: str = "label") -> Refit:
+    """Penalised leaf values for every model in ``rows``, and their error after every round.
+
+    ``rows`` carries ``model`` (int), ``is_train`` (bool), ``label`` and ``leaves`` (int array,
+    one entry per round); a source row may appear once per model. One aggregation per round,
+    collecting at most models x 2 x 2^depth small rows.
+    """
+    width = p.max_leaves
+    base_rows = rows.where(F.col("is_train")).groupBy("model").agg(F.avg(label).alias("b")).collect()
+    base = {int(r["model"]): float(r["b"]) for r in base_rows}
+    models = sorted(base)
+    base_table = F.from_json(F.lit(json.dumps([base.get(m, 0.0) for m in range(max(models) + 1)])), "array<double>")
+    current = rows.select(
+        "model", "is_train", F.col(label).alias("_y"), "leaves",
+        F.try_element_at(base_table, F.col("model") + 1).alias("_pred"),
+    )
+    current = current.persist(StorageLevel.MEMORY_AND_DISK)
+    n_rounds = current.select(F.max(F.size("leaves"))).first()[0] or 0
+    values: dict[int, list[dict[int, float]]] = {m: [] for m in models}
+    leaf_rows: dict[int, list[dict[int, int]]] = {m: [] for m in models}
+    errors: list[tuple[int, int, bool, int, float]] = []
+    held = [current]
     for t in range(n_rounds):
-        pred = F.col("_pred")
-        for s in pending:
-            pred = pred + lookup(s)
+        resid = F.col("_y") - F.col("_pred")
         stats = (
-            current.where(F.col(train_col))
-            .groupBy(model_col, f"_l{t}")
-            .agg(F.sum(F.col(label) - pred).alias("r"), F.count("*").alias("n"))
+            current.withColumn("_leaf", F.col("leaves")[t])
+            .groupBy("model", "is_train", "_leaf")
+            .agg(F.sum(resid).alias("s1"), F.sum(resid * resid).alias("s2"), F.count("*").alias("n"))
             .collect()
         )
-        for m in ids:
-            values[m].append({})
+        round_values: dict[int, dict[int, float]] = {m: {} for m in models}
+        round_rows: dict[int, dict[int, int]] = {m: {} for m in models}
+        for r in stats:
+            if r["is_train"]:
+                m, leaf = int(r["model"]), int(r["_leaf"])
+                round_values[m][leaf] = leaf_value(float(r["s1"]), int(r["n"]), p)
+                round_rows[m][leaf] = int(r["n"])
+        sse: dict[tuple[int, bool], list[float]] = {}
         for r in stats:
-            values[r[model_col]][t][r[f"_l{t}"]] = _leaf_value(float(r["r"]), int(r["n"]), p)
-        pending.append(t)
-        if len(pending) >= MATERIALISE_EVERY:
-            pred = F.col("_pred")
-            for s in pending:
-                pred = pred + lookup(s)
-            nxt = current.withColumn("_pred", pred).cache()
-            nxt.count()
-            if current is not leafed:
-                current.unpersist()
-            current = nxt
-            pending = []
-
-    contributions = F.array(*[lookup(t) for t in range(n_rounds)])
-    start = F.try_element_at(base_map, F.col(model_col))
-    # Running sum over the rounds: each step appends (last prediction + this round's value).
-    round_pred = F.aggregate(
-        contributions,
-        F.array().cast("array<double>"),
-        lambda acc, v: F.concat(acc, F.array(F.coalesce(F.try_element_at(acc, F.lit(-1)), start) + v)),
+            m, train = int(r["model"]), bool(r["is_train"])
+            v = round_values.get(m, {}).get(int(r["_leaf"]), 0.0)
+            acc = sse.setdefault((m, train), [0, 0.0])
+            acc[0] += int(r["n"])
+            acc[1] += float(r["s2"]) - 2.0 * v * float(r["s1"]) + int(r["n"]) * v * v
+        for (m, train), (n, e) in sorted(sse.items()):
+            errors.append((m, t + 1, train, n, max(e, 0.0)))
+        for m in models:
+            values[m].append(round_values[m])
+            leaf_rows[m].append(round_rows[m])
+        current = current.withColumn("_leaf", F.col("leaves")[t]).withColumn(
+            "_pred", F.col("_pred") + _lookup(round_values, width)
+        ).drop("_leaf")
+        if (t + 1) % CHECKPOINT_EVERY == 0 and t + 1 < n_rounds:
+            current = current.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+            for old in held:
+                old.unpersist()
+            held = [current]
+    for old in held:
+        old.unpersist()
+    return Refit(base, values, leaf_rows, errors)
+
+
+def write_penalised_model(
+    spark: SparkSession, grown_path: str, out_path: str, base: float, values: list[dict[int, float]]
+) -> str:
+    """Copy the grown MLlib model to ``out_path`` with penalised leaf values and unit tree weights.
+
+    The first tree's leaves also carry the starting prediction, so the copy's ``transform`` gives
+    base + sum of penalised leaf values. The node table has at most rounds x (2^(depth+1) - 1)
+    rows; leaves are numbered left to right, which in MLlib's pre-order node ids is id order.
+    """
+    nodes = spark.read.parquet(f"{grown_path}/data")
+    is_leaf = F.col("nodeData.leftChild") < 0
+    leaf_order = Window.partitionBy("treeID").orderBy(F.col("nodeData.id"))
+    leaves = nodes.where(is_leaf).select(
+        "treeID", F.col("nodeData.id").alias("_id"), (F.row_number().over(leaf_order) - 1).alias("_leaf")
+    )
+    table = spark.createDataFrame(
+        [(t, leaf, v + (base if t == 0 else 0.0)) for t, by_leaf in enumerate(values) for leaf, v in by_leaf.items()],
+        "treeID int, _leaf int, _value double",
+    )
+    # Leaves no training row reached (possible only for an unseen split region) keep value 0,
+    # plus the base in the first tree.
+    placed = leaves.join(table, ["treeID", "_leaf"], "left").select(
+        F.col("treeID").alias("_tree"), "_id",
+        F.coalesce("_value", F.when(F.col("treeID") == 0, F.lit(base)).otherwise(F.lit(0.0))).alias("_value"),
+    )
+    rewritten = nodes.join(
+        placed, (F.col("treeID") == F.col("_tree")) & (F.col("nodeData.id") == F.col("_id")), "left"
+    ).select(
+        "treeID",
+        F.col("nodeData").withField(
+            "prediction", F.when(F.col("_value").isNotNull(), F.col("_value")).otherwise(F.col("nodeData.prediction"))
+        ).alias("nodeData"),
+    )
+    rewritten.repartition(1).write.mode("errorifexists").parquet(f"{out_path}/data")
+    meta = spark.read.parquet(f"{grown_path}/treesMetadata")
+    weight_col = meta.columns[-1]
+    meta.withColumn(weight_col, F.lit(1.0)).repartition(1).write.mode("errorifexists").parquet(f"{out_path}/treesMetadata")
+    spark.read.text(f"{grown_path}/metadata").repartition(1).write.mode("errorifexists").text(f"{out_path}/metadata")
+    return out_path
+
+
+def split_counts(spark: SparkSession, model_path: str) -> DataFrame:
+    """(slot, splits): internal nodes of all trees splitting on each encoded feature slot."""
+    nodes = spark.read.parquet(f"{model_path}/data")
+    return (
+        nodes.where(F.col("nodeData.leftChild") >= 0)
+        .groupBy(F.col("nodeData.split.featureIndex").alias("slot"))
+        .agg(F.count("*").alias("splits"))
     )
-    scored = leafed.select(*[c for c in leafed.columns if not c.startswith("_l")], round_pred.alias("round_pred"))
-    models = {m: BoostedModel(base.get(m, 0.0), trees[m][:n_rounds], values[m]) for m in ids}
-    return models, scored
 
 
-def save_model_json(spark: SparkSession, text: str, path: str) -> None:
+def save_json(spark: SparkSession, text: str, path: str) -> None:
     """Write a JSON document as a one-line text table (works on any shared file system)."""
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("errorifexists").text(path)
 
 
-def load_model_json(spark: SparkSession, path: str) -> str:
+def load_json(spark: SparkSession, path: str) -> str:
     return spark.read.text(path).first()["value"]
 
 
 def params_dict(p: BoostParams) -> dict:
     return asdict(p)
+
+
+def rmse(sse: float, n: int) -> float:
+    return math.sqrt(sse / n) if n else float("nan")

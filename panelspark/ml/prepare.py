@@ -11,7 +11,6 @@ import json
 import math
 from dataclasses import dataclass, field
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -69,10 +68,23 @@ def training_rows(table: DataFrame, label: str = LABEL) -> DataFrame:
     return rows.where(is_valid_label(label))
 
 
-def _clean(c: str) -> Column:
+def _clean(c: Column | str) -> Column:
     """A feature value as double; NaN, infinities and values beyond single precision (which the
     model's float input cannot hold) count as missing."""
-    return F.when(is_valid_label(F.col(c).cast("double")), F.col(c).cast("double"))
+    v = (F.col(c) if isinstance(c, str) else c).cast("double")
+    return F.when(is_valid_label(v), v)
+
+
+def raw_array(df: DataFrame, features: list[str]) -> Column:
+    """The features of a row as one double array in training order, matched by name; a feature
+    the rows lack is missing."""
+    have = set(df.columns)
+    return F.array(*[F.col(c).cast("double") if c in have else F.lit(None).cast("double") for c in features])
+
+
+def _constant_array(values: list[float | None]) -> Column:
+    """A double array constant, written as one JSON text that Catalyst folds into a literal."""
+    return F.from_json(F.lit(json.dumps(values)), "array<double>")
 
 
 @dataclass
@@ -81,6 +93,7 @@ class Scaling:
 
     A feature with deviation 0 gets scale 1; a feature with no training value stays missing.
     ``nullable`` lists features that had a missing training value, which get two encoded copies.
+    All per-row work is one array expression, so the plan stays small however wide the table is.
     """
 
     features: list[str]
@@ -92,11 +105,11 @@ class Scaling:
     def fit(cls, train: DataFrame, features: list[str]) -> "Scaling":
         """One aggregation over the long form (feature index, value): partial aggregates per
         feature are combined map-side, so only (features x partitions) rows are shuffled."""
-        cells = F.array(*[F.struct(F.lit(i).alias("i"), _clean(c).alias("v")) for i, c in enumerate(features)])
+        cells = train.select(F.posexplode(raw_array(train, features)).alias("i", "raw"))
+        v = _clean(F.col("raw"))
         stats = (
-            train.select(F.inline(cells))
-            .groupBy("i")
-            .agg(F.avg("v").alias("m"), F.stddev_pop("v").alias("s"), F.count_if(F.col("v").isNull()).alias("n"))
+            cells.groupBy("i")
+            .agg(F.avg(v).alias("m"), F.stddev_pop(v).alias("s"), F.count_if(v.isNull()).alias("n"))
             .collect()
         )
         by_index = {r["i"]: r for r in stats}
@@ -110,23 +123,14 @@ class Scaling:
                 nullable.append(c)
         return cls(list(features), mean, scale, nullable)
 
-    def scaled(self, c: str) -> Column:
-        m, s = self.mean.get(c), self.scale.get(c)
-        if m is None:
-            return F.lit(None).cast("double")
-        return (_clean(c) - F.lit(m)) / F.lit(s)
-
-    def transform(self, df: DataFrame, keep: list[str]) -> DataFrame:
-        """Scaled features (missing stays missing) aligned by name to the training order, as
-        columns ``slot(i)`` after the ``keep`` columns.
-
-        Training columns the rows lack are added as missing; extra columns are ignored.
-        """
-        have = set(df.columns)
-        cols = [F.col(k) for k in keep if k in have]
-        for i, c in enumerate(self.features):
-            cols.append((self.scaled(c) if c in have else F.lit(None).cast("double")).alias(slot(i)))
-        return df.select(*cols)
+    def scaled_array(self, df: DataFrame) -> Column:
+        """Scaled features in training order; missing (or unusable) cells stay null."""
+        means = _constant_array([self.mean[c] for c in self.features])
+        scales = _constant_array([self.scale[c] for c in self.features])
+        return F.transform(
+            raw_array(df, self.features),
+            lambda v, i: F.when(is_valid_label(v), (v - F.element_at(means, i + 1)) / F.element_at(scales, i + 1)),
+        )
 
     def to_json(self) -> str:
         return json.dumps({"features": self.features, "mean": self.mean, "scale": self.scale, "nullable": self.nullable})
@@ -137,31 +141,6 @@ class Scaling:
         return cls(d["features"], d["mean"], d["scale"], d["nullable"])
 
 
-def slot(i: int) -> str:
-    """Column name of the i-th scaled feature (features keep their own names only in the table)."""
-    return f"_x{i}"
-
-
 def float32(c: Column) -> Column:
     """Round to single precision and widen back, as the model sees the value."""
     return c.cast("float").cast("double")
-
-
-def encoded_names(scaling: Scaling) -> list[str]:
-    """Names of the model's vector slots: every feature once, nullable ones a second time."""
-    return [f"{c}" for c in scaling.features] + [f"{c}#high" for c in scaling.nullable]
-
-
-def assemble(scaled: DataFrame, scaling: Scaling, keep: list[str], output: str = "features") -> DataFrame:
-    """One vector column of single-precision features in which missing cells stay recognisable:
-    each feature filled with a value below everything, each nullable feature again filled with a
-    value above everything (never with 0, which is the mean after scaling)."""
-    index = {c: i for i, c in enumerate(scaling.features)}
-    low = [F.coalesce(float32(F.col(slot(i))), F.lit(LOW_FILL)) for i in range(len(scaling.features))]
-    high = [F.coalesce(float32(F.col(slot(index[c]))), F.lit(HIGH_FILL)) for c in scaling.nullable]
-    return scaled.select(*[F.col(k) for k in keep], array_to_vector(F.array(*low, *high)).alias(output))
-
-
-def feature_array(df: DataFrame, features: list[str]) -> Column:
-    """Features as an array of single-precision values widened to double, null where missing."""
-    return F.array(*[float32(_clean(c)) for c in features])

@@ -4,17 +4,14 @@ Steps, all on Spark:
 
 1. training rows: not held out, with a usable label;
 2. preparation: per-feature mean and population deviation of the training rows (``Scaling``),
-   then the encoded feature array in which a missing cell stays recognisable;
-3. model: boosted trees (``booster``) fitted on the encoded rows, written under the run folder;
+   then the encoded feature vector in which a missing cell stays recognisable;
+3. model: MLlib boosted trees with penalised leaf values (``booster``), saved under the run
+   folder as a standard ``GBTRegressionModel`` beside the preparation;
 4. scoring: the same preparation and model applied to any rows, aligned by column name.
 
 The encoded training rows are written once as Parquet under the run folder and read back: the
 tree fit scans them once per level and round, and the written table cuts the plan that built
 them (a lost executor recomputes from the file, not from the raw exports).
-
-Fitted state that other jobs in the same session ask for again (the model behind the
-diagnostics, the cross-validation curve) is kept per session and tables folder, so one valuation
-run fits each model once.
 """
 
 from __future__ import annotations
@@ -24,12 +21,13 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.labels import cap_millions
 from panelspark.ml import booster as B
-from panelspark.ml.prepare import HIGH_FILL, LABEL, LOW_FILL, Scaling, feature_columns, float32, slot, training_rows
+from panelspark.ml.prepare import HIGH_FILL, LABEL, LOW_FILL, Scaling, feature_columns, float32, training_rows
 from panelspark.session import output_root, run_id
 
 ROWS_PER_PARTITION = 50_000
@@ -50,14 +48,17 @@ class Preparation:
         """Original feature behind each encoded slot (nullable features fill two slots)."""
         return list(self.scaling.features) + list(self.scaling.nullable)
 
-    def encode(self, df: DataFrame, keep: list[str]) -> DataFrame:
-        """``keep`` columns plus ``x``: scaled single-precision features, each missing cell filled
-        below every value, and again above every value for features that can be missing."""
-        scaled = self.scaling.transform(df, keep)
+    def encode(self, df: DataFrame, keep: list[str], output: str = "features") -> DataFrame:
+        """``keep`` columns plus a vector: scaled single-precision features, each missing cell
+        filled below every value, and again above every value for features that can be missing."""
+        scaled = F.transform(self.scaling.scaled_array(df), lambda v: float32(v))
         index = {c: i for i, c in enumerate(self.scaling.features)}
-        low = [F.coalesce(float32(F.col(slot(i))), F.lit(LOW_FILL)) for i in range(len(self.scaling.features))]
-        high = [F.coalesce(float32(F.col(slot(index[c]))), F.lit(HIGH_FILL)) for c in self.scaling.nullable]
-        return scaled.select(*[F.col(k) for k in keep if k in scaled.columns], F.array(*low, *high).alias("x"))
+        nullable = F.array(*[F.lit(index[c] + 1) for c in self.scaling.nullable])
+        low = F.transform(F.col("_scaled"), lambda v: F.coalesce(v, F.lit(LOW_FILL)))
+        high = F.transform(nullable, lambda j: F.coalesce(F.element_at(F.col("_scaled"), j), F.lit(HIGH_FILL)))
+        return df.select(*[F.col(k) for k in keep if k in df.columns], scaled.alias("_scaled")).select(
+            *[F.col(k) for k in keep if k in df.columns], array_to_vector(F.concat(low, high)).alias(output)
+        )
 
     def to_json(self) -> str:
         return self.scaling.to_json()
@@ -69,12 +70,20 @@ class Preparation:
 
 @dataclass
 class FittedValuation:
+    """A saved preparation and penalised model under ``folder``."""
+
     prep: Preparation
-    model: B.BoostedModel
     folder: str
 
+    @property
+    def model_path(self) -> str:
+        return f"{self.folder}/model"
+
     def score(self, df: DataFrame, keep: list[str], output: str = "prediction") -> DataFrame:
-        return self.prep.encode(df, keep).select(*keep, self.model.predict("x").alias(output))
+        """Rows' ``keep`` columns and the model's estimate; no state is refitted."""
+        model = GBTRegressionModel.load(self.model_path).setPredictionCol("_estimate")
+        encoded = self.prep.encode(df, keep)
+        return model.transform(encoded).select(*keep, F.col("_estimate").alias(output))
 
 
 def _partitions(spark: SparkSession, rows: int) -> int:
@@ -82,7 +91,7 @@ def _partitions(spark: SparkSession, rows: int) -> int:
 
 
 def _materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     out = spark.read.parquet(path)
     n = out.count()
     return out.repartition(_partitions(spark, n)).cache()
@@ -94,6 +103,16 @@ def prepare(table: DataFrame, label: str = LABEL) -> tuple[Preparation, DataFram
     return Preparation(Scaling.fit(train, feature_columns(table))), train
 
 
+def _leaf_table(spark: SparkSession, refit: B.Refit, model: int = 0) -> DataFrame:
+    # One row per (round, leaf): bounded by rounds x 2^depth.
+    rows = [
+        (t + 1, leaf, refit.leaf_rows[model][t].get(leaf, 0), v)
+        for t, by_leaf in enumerate(refit.values[model])
+        for leaf, v in sorted(by_leaf.items())
+    ]
+    return spark.createDataFrame(rows, "round int, leaf int, rows bigint, value double")
+
+
 def fit(
     spark: SparkSession,
     table: DataFrame,
@@ -110,24 +129,29 @@ def fit(
     prep, train = prepare(table, label)
     keep = [k for k in keys if k in table.columns] + [label]
     encoded = _materialise(spark, prep.encode(train, keep), f"{folder}/training_matrix")
-    vectors = encoded.select(F.col(label).alias("label"), array_to_vector("x").alias("features"))
-    trees = B.grow_trees(spark, vectors, params, "label", "features", f"{folder}/trees")
-    rows = encoded.select(*keep, F.lit(0).alias("model"), F.lit(True).alias("is_train"), F.col(label).alias("label"), "x")
-    models, scored = B.refit(rows, {0: trees}, params)
-    model = models[0]
-    model.slots = prep.slots()
-    B.save_model_json(spark, prep.to_json(), f"{folder}/preparation")
-    B.save_model_json(spark, model.to_json(), f"{folder}/model")
-    fitted = FittedValuation(prep, model, folder)
-    in_sample = scored.select(*keep, F.element_at("round_pred", -1).alias("prediction"))
+    grown = B.grow_trees(encoded.select(F.col(label).alias("label"), "features"), params, f"{folder}/grown")
+    rows = B.with_leaves(grown, encoded).select(
+        F.lit(0).alias("model"), F.lit(True).alias("is_train"), F.col(label).alias("label"), "leaves"
+    )
+    refit = B.refit(rows, params)
+    B.write_penalised_model(spark, grown, f"{folder}/model", refit.base[0], refit.values[0])
+    _leaf_table(spark, refit).write.mode("errorifexists").parquet(f"{folder}/leaves")
+    B.save_json(spark, prep.to_json(), f"{folder}/preparation")
+    fitted = FittedValuation(prep, folder)
+    model = GBTRegressionModel.load(fitted.model_path).setPredictionCol("prediction")
+    in_sample = model.transform(encoded).select(*keep, "prediction")
     return fitted, in_sample
 
 
 def load(spark: SparkSession, folder: str) -> FittedValuation:
-    """Read back a saved preparation and model; scoring with them needs no refit."""
-    prep = Preparation.from_json(B.load_model_json(spark, f"{folder}/preparation"))
-    model = B.BoostedModel.from_json(B.load_model_json(spark, f"{folder}/model"))
-    return FittedValuation(prep, model, folder)
+    """Read back a saved preparation; scoring with it and the saved model needs no refit."""
+    prep = Preparation.from_json(B.load_json(spark, f"{folder}/preparation"))
+    return FittedValuation(prep, folder)
+
+
+def leaf_values(spark: SparkSession, fitted: FittedValuation) -> DataFrame:
+    """(round, leaf, rows, value): training rows and penalised value of every leaf."""
+    return spark.read.parquet(f"{fitted.folder}/leaves")
 
 
 def estimates(fitted: FittedValuation, rows: DataFrame, keys: list[str] = ["player", "year_signed"], label: str = LABEL) -> DataFrame:
@@ -154,55 +178,51 @@ def cross_validate(
     folder: str | None = None,
     parallelism: int | None = None,
 ) -> DataFrame:
-    """Per-row predictions of every fold model after each round.
+    """Per fold, round and side (train/test): rows and RMSE of the fold's model.
 
     Each fold's trees are grown by its own MLlib fit; the fits run as concurrent Spark jobs.
-    Leaf values of all folds are then refitted together, one grouped aggregation per round.
-    Returns (fold, is_train, keys, label, round_pred) with one row per (fold model, row).
+    Leaf values of all folds are then refitted together, one grouped aggregation per round,
+    whose per-leaf sums also give each fold's errors after the round.
     """
     folder = folder or f"{output_root(spark)}/cv-{run_id()}"
     prep, train = prepare(table, label)
-    keep = [k for k in fold_keys if k in table.columns] + [label]
+    keys = [k for k in fold_keys if k in table.columns] or list(table.columns)
     encoded = _materialise(
         spark,
-        prep.encode(train, keep).withColumn("fold", fold_of(fold_keys, folds, params.seed)),
+        prep.encode(train.withColumn("fold", fold_of(keys, folds, params.seed)), ["fold", label]),
         f"{folder}/training_matrix",
     )
 
-    def grow(f: int) -> tuple[int, list[B.Tree]]:
-        part = encoded.where(F.col("fold") != f).select(
-            F.col(label).alias("label"), array_to_vector("x").alias("features")
-        )
-        return f, B.grow_trees(spark, part, params, "label", "features", f"{folder}/trees-{f}")
+    def grow(f: int) -> tuple[int, str]:
+        part = encoded.where(F.col("fold") != f).select(F.col(label).alias("label"), "features")
+        return f, B.grow_trees(part, params, f"{folder}/grown-{f}")
 
     workers = parallelism or min(folds, max(1, spark.sparkContext.defaultParallelism))
     with ThreadPoolExecutor(max_workers=workers) as pool:
-        trees = dict(pool.map(grow, range(folds)))
+        grown = dict(pool.map(grow, range(folds)))
     rows = None
     for f in range(folds):
-        part = encoded.select(
-            *keep, F.lit(f).alias("model"), (F.col("fold") != f).alias("is_train"), F.col(label).alias("label"), "x"
+        part = B.with_leaves(grown[f], encoded).select(
+            F.lit(f).alias("model"), (F.col("fold") != f).alias("is_train"), F.col(label).alias("label"), "leaves"
         )
         rows = part if rows is None else rows.unionByName(part)
-    _, scored = B.refit(rows, trees, params)
-    return scored.withColumnRenamed("model", "fold")
+    leafed = _materialise(spark, rows, f"{folder}/leaves")
+    refit = B.refit(leafed, params)
+    # One row per (fold, round, side): bounded by folds x rounds x 2.
+    return spark.createDataFrame(
+        [(m, r, train, n, B.rmse(e, n)) for m, r, train, n, e in refit.errors],
+        "fold int, round int, is_train boolean, rows bigint, rmse double",
+    )
 
 
-def cv_curve(scored: DataFrame) -> DataFrame:
+def cv_curve(errors: DataFrame) -> DataFrame:
     """Mean and population deviation across folds of train and test RMSE, per round."""
-    per_fold = (
-        scored.select("fold", "is_train", "label", F.posexplode("round_pred").alias("i", "pred"))
-        .groupBy("fold", "is_train", "i")
-        .agg(F.sqrt(F.avg((F.col("label") - F.col("pred")) ** 2)).alias("rmse"))
-    )
-    return (
-        per_fold.groupBy((F.col("i") + 1).cast("int").alias("round"))
-        .agg(
-            F.avg(F.when(F.col("is_train"), F.col("rmse"))).alias("train_rmse_mean"),
-            F.stddev_pop(F.when(F.col("is_train"), F.col("rmse"))).alias("train_rmse_std"),
-            F.avg(F.when(~F.col("is_train"), F.col("rmse"))).alias("test_rmse_mean"),
-            F.stddev_pop(F.when(~F.col("is_train"), F.col("rmse"))).alias("test_rmse_std"),
-        )
+    train, test = F.col("is_train"), ~F.col("is_train")
+    return errors.groupBy("round").agg(
+        F.avg(F.when(train, F.col("rmse"))).alias("train_rmse_mean"),
+        F.stddev_pop(F.when(train, F.col("rmse"))).alias("train_rmse_std"),
+        F.avg(F.when(test, F.col("rmse"))).alias("test_rmse_mean"),
+        F.stddev_pop(F.when(test, F.col("rmse"))).alias("test_rmse_std"),
     )
 
 
@@ -223,13 +243,12 @@ def cv_summary(curve: DataFrame, money_per_share: float = 255.4) -> DataFrame:
     )
 
 
-def split_importance(spark: SparkSession, model: B.BoostedModel) -> DataFrame:
+def split_importance(spark: SparkSession, fitted: FittedValuation) -> DataFrame:
     """Splits per original feature over all trees (both encoded copies counted together), ranked."""
-    counts = model.split_counts()
-    names = model.slots
-    # One row per encoded slot that splits: bounded by the model's node count.
-    df = spark.createDataFrame([(names[i], n) for i, n in counts.items()], "feature string, n bigint")
-    ranked = df.groupBy("feature").agg(F.sum("n").alias("splits"))
+    # One row per encoded slot: bounded by the table's width.
+    names = spark.createDataFrame(list(enumerate(fitted.prep.slots())), "slot int, feature string")
+    per_slot = B.split_counts(spark, fitted.model_path)
+    ranked = per_slot.join(names, "slot").groupBy("feature").agg(F.sum("splits").cast("bigint").alias("splits"))
     # The window orders at most one row per feature column.
     return ranked.select("feature", "splits", F.rank().over(Window.orderBy(F.col("splits").desc())).alias("rank"))
 
@@ -242,9 +261,3 @@ def guide_line(rows: DataFrame, pred: str = "prediction", label: str = LABEL) ->
     )
     # The ends are one row: attach them with a broadcast equi-join on a constant key.
     return rows.withColumn("_one", F.lit(1)).join(F.broadcast(ends.withColumn("_one", F.lit(1))), "_one").drop("_one")
-
-
-def parallel_fits(spark: SparkSession, jobs: list, workers: int | None = None) -> list:
-    """Run independent fitting callables as concurrent Spark jobs."""
-    with ThreadPoolExecutor(max_workers=workers or max(1, spark.sparkContext.defaultParallelism)) as pool:
-        return list(pool.map(lambda job: job(), jobs))

@@ -16,6 +16,7 @@ from panelspark.operators import contracts as C
 from panelspark.operators import opposition as O
 from panelspark.operators import panel as P
 from panelspark.operators import ratings as R
+from panelspark.operators.contracts import dedup_per_year
 from panelspark.operators.lags import lag_feature_table
 from panelspark.operators.snapshots import current_rows
 from panelspark.sources.tables import STEMS, read_table
@@ -79,8 +80,16 @@ class Inputs:
 
 def default_holdout(inputs: Inputs) -> list[str]:
     """Name held out when a job is given none: the player of the highest-labelled cohort
-    contract in the latest signing year that has earlier history (one value to the driver)."""
-    table = lag_feature_table(inputs.cohort, inputs.panel, [])
+    contract in the latest signing year that has earlier history (one value to the driver).
+
+    Only whether a contract has an earlier panel season matters here, so a semi join answers it
+    without building the wide table.
+    """
+    contracts = dedup_per_year(inputs.cohort).select("player", "year_signed", "apy_cap_pct")
+    seasons = inputs.panel.select(F.col("player").alias("_hp"), "season")
+    table = contracts.join(
+        seasons, (contracts["player"] == seasons["_hp"]) & (seasons["season"] < contracts["year_signed"]), "left_semi"
+    )
     latest = table.agg(F.max("year_signed").alias("y"))
     row = (
         table.join(latest, table["year_signed"] == latest["y"])

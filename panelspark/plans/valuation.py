@@ -17,9 +17,12 @@ from panelspark.functions.labels import is_valid_label
 from panelspark.ml import booster as B
 from panelspark.ml import valuation as V
 from panelspark.ml.prepare import LABEL, feature_columns, float32, training_rows
+from panelspark.operators.snapshots import current_rows
 from panelspark.plans.common import Inputs, default_holdout
 from panelspark.session import output_root, run_id
 from panelspark.sources.csv import read_csv, write_csv
+from panelspark.sources.publish import publish, read_latest
+from panelspark.sources.tables import STAT_FAMILIES, STEMS
 
 _LOCK = threading.Lock()
 _MEMO: dict[tuple, object] = {}
@@ -43,7 +46,7 @@ def lag_table(spark: SparkSession, tables_dir: str, holdout_players: list[str] |
         inputs = Inputs(spark, tables_dir)
         names = default_holdout(inputs) if holdout_players is None else holdout_players
         path = f"{output_root(spark)}/lag-features-{run_id()}"
-        inputs.lag_table(names).write.mode("overwrite").parquet(path)
+        inputs.lag_table(names).write.mode("errorifexists").parquet(path)
         return path
 
     key = ("lag", tables_dir, None if holdout_players is None else tuple(holdout_players))
@@ -56,18 +59,20 @@ def fitted_model(spark: SparkSession, tables_dir: str, params: B.BoostParams = B
     def build():
         fitted, in_sample = V.fit(spark, lag_table(spark, tables_dir), params)
         path = f"{fitted.folder}/in_sample"
-        in_sample.write.mode("overwrite").parquet(path)
+        in_sample.write.mode("errorifexists").parquet(path)
         return fitted.folder, path
 
     folder, path = _memo(spark, ("fit", tables_dir, params), build)
     return V.load(spark, folder), spark.read.parquet(path)
 
 
-def cv_rows(spark: SparkSession, tables_dir: str, params: B.BoostParams = B.BoostParams(), folds: int = V.CV_FOLDS) -> DataFrame:
+def cv_errors(spark: SparkSession, tables_dir: str, params: B.BoostParams = B.BoostParams(), folds: int = V.CV_FOLDS) -> DataFrame:
+    """Per fold, round and side: RMSE of the ten-fold cross-validation (written once per session)."""
+
     def build() -> str:
-        scored = V.cross_validate(spark, lag_table(spark, tables_dir), params, folds)
-        path = f"{output_root(spark)}/cv-rows-{run_id()}"
-        scored.write.mode("overwrite").parquet(path)
+        errors = V.cross_validate(spark, lag_table(spark, tables_dir), params, folds)
+        path = f"{output_root(spark)}/cv-errors-{run_id()}"
+        errors.write.mode("errorifexists").parquet(path)
         return path
 
     return spark.read.parquet(_memo(spark, ("cv", tables_dir, params, folds), build))
@@ -136,32 +141,15 @@ def predicted_vs_actual(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Features ranked by the number of tree splits that use them."""
     fitted, _ = fitted_model(spark, tables_dir)
-    return V.split_importance(spark, fitted.model)
+    return V.split_importance(spark, fitted)
 
 
 def regularized_leaves(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per round and leaf: training rows in the leaf and the leaf value after L1/L2 shrinkage.
-
-    Leaves whose residual sum does not exceed the L1 penalty get value 0 (``zeroed``).
-    """
+    """Per round and leaf of the fitted model: training rows in the leaf and its value after
+    L1/L2 shrinkage; leaves whose residual sum does not exceed the L1 penalty are ``zeroed``."""
     fitted, _ = fitted_model(spark, tables_dir)
-    model = fitted.model
-    x = F.col("x")
-    encoded = fitted.prep.encode(training_rows(lag_table(spark, tables_dir)), [])
-    leaf_cols = [B.tree_expr(t, x).alias(f"l{i}") for i, t in enumerate(model.trees)]
-    counts = (
-        encoded.select(F.posexplode(F.array(*leaf_cols)).alias("round", "leaf"))
-        .groupBy("round", "leaf")
-        .agg(F.count("*").alias("rows"))
-    )
-    # One row per (round, leaf): bounded by rounds * 2^depth.
-    values = spark.createDataFrame(
-        [(r, leaf, v) for r, d in enumerate(model.values) for leaf, v in d.items()],
-        "round int, leaf int, value double",
-    )
-    return counts.join(F.broadcast(values), ["round", "leaf"], "left").select(
-        (F.col("round") + 1).cast("int").alias("round"), "leaf", "rows", "value", (F.col("value") == 0).alias("zeroed")
-    )
+    leaves = V.leaf_values(spark, fitted)
+    return leaves.select("round", "leaf", "rows", "value", (F.col("value") == 0).alias("zeroed"))
 
 
 def value_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,7 +171,7 @@ def holdout_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cv_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten-fold cross-validation: per round, mean and spread of train and test RMSE."""
-    return V.cv_curve(cv_rows(spark, tables_dir))
+    return V.cv_curve(cv_errors(spark, tables_dir))
 
 
 def cv_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,3 +196,109 @@ def feature_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def valid_training_labels(df: DataFrame) -> DataFrame:
     return df.where(is_valid_label(LABEL))
+
+
+class MissingLabel(ValueError):
+    """Raised when a feature file lacks the label column."""
+
+
+def model_stage(
+    spark: SparkSession,
+    train: DataFrame,
+    holdout: DataFrame,
+    out_dir: str,
+    params: B.BoostParams = B.BoostParams(),
+    keys: list[str] = ["player", "year_signed"],
+) -> DataFrame:
+    """Validate, cross-validate, fit, estimate and write the diagnostics of one model stage.
+
+    ``train`` and ``holdout`` are feature rows with the label; features are their numeric
+    columns except the label. Writes under ``out_dir``: the fitted preparation and model, the
+    cross-validation curve and summary, split-count importance, in-sample residuals and the
+    predicted-versus-actual table, and the estimates. Returns the estimates.
+    """
+    for name, rows in (("training", train), ("holdout", holdout)):
+        if LABEL not in rows.columns:
+            raise MissingLabel(f"the {name} feature rows have no {LABEL} column")
+    table = train.withColumn("holdout", F.lit(False)).unionByName(
+        holdout.withColumn("holdout", F.lit(True)), allowMissingColumns=True
+    )
+    key_cols = [k for k in keys if k in table.columns]
+    fitted, in_sample = V.fit(spark, table, params, key_cols, folder=f"{out_dir}/model")
+    errors = V.cross_validate(spark, table, params, fold_keys=key_cols if "player" in key_cols else [], folder=f"{out_dir}/cv")
+    curve = V.cv_curve(errors)
+    curve.write.mode("errorifexists").parquet(f"{out_dir}/cv_curve")
+    V.cv_summary(spark.read.parquet(f"{out_dir}/cv_curve")).write.mode("errorifexists").parquet(f"{out_dir}/cv_summary")
+    V.split_importance(spark, fitted).write.mode("errorifexists").parquet(f"{out_dir}/feature_importance")
+    in_sample.write.mode("errorifexists").parquet(f"{out_dir}/in_sample")
+    rows = spark.read.parquet(f"{out_dir}/in_sample")
+    rows.withColumn("residual", F.col(LABEL) - F.col("prediction")).write.mode("errorifexists").parquet(f"{out_dir}/residuals")
+    V.guide_line(rows).write.mode("errorifexists").parquet(f"{out_dir}/predicted_vs_actual")
+    held = table.where(F.col("holdout"))
+    V.estimates(fitted, held, key_cols).write.mode("errorifexists").parquet(f"{out_dir}/estimates")
+    return spark.read.parquet(f"{out_dir}/estimates")
+
+
+def write_feature_files(table: DataFrame, out_dir: str) -> tuple[str, str]:
+    """Write the training and holdout rows of a lag table as headed CSVs (NA for missing), in
+    table column order without the name and the flag; returns the two version paths."""
+    train = table.where(~F.col("holdout")).drop("player", "holdout")
+    holdout = table.where(F.col("holdout")).drop("player", "holdout")
+    return write_csv(train, f"{out_dir}/training"), write_csv(holdout, f"{out_dir}/holdout")
+
+
+def fit_from_files(spark: SparkSession, train_path: str, holdout_path: str, out_dir: str, params: B.BoostParams = B.BoostParams()) -> DataFrame:
+    """The model stage on written feature files: headed CSVs with NA as missing, read by column
+    name (types inferred from the values)."""
+    train = read_csv(spark, train_path)
+    holdout = read_csv(spark, holdout_path)
+    return model_stage(spark, train, holdout, out_dir, params, keys=["year_signed"])
+
+
+def fit_from_feature_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the training and holdout feature files of the tables, then run the model stage on
+    the files alone: estimates for the holdout rows, diagnostics written beside them."""
+    root = f"{output_root(spark)}/feature-files-{run_id()}"
+    train_path, holdout_path = write_feature_files(lag_table(spark, tables_dir), root)
+    out = fit_from_files(spark, train_path, holdout_path, f"{root}/model-stage")
+    return out.select("year_signed", LABEL, "estimated_apy_cap_pct", "estimated_apy_millions")
+
+
+def end_to_end_valuation(spark: SparkSession, tables_dir: str, holdout_players: list[str] | None = None) -> DataFrame:
+    """Raw exports, schedules and contracts to written estimates for the held-out players.
+
+    Each step publishes its table under one run folder: the four clean statistics families,
+    the team rating table, the training and holdout feature files, the model stage's outputs
+    and the estimates. A rerun writes a new run folder, so a stopped run never leaves partial
+    output that a later run appends to.
+    """
+    root = f"{output_root(spark)}/valuation-run-{run_id()}"
+    inputs = Inputs(spark, tables_dir)
+    clean = {}
+    for family in STAT_FAMILIES:
+        publish(current_rows(inputs.raw(family), STEMS[family]), f"{root}/clean/{family}", partition_by=["season"])
+        clean[family] = read_latest(spark, f"{root}/clean/{family}")
+    published = _CleanInputs(spark, tables_dir, clean)
+    publish(published.team_ratings, f"{root}/team_ratings")
+    names = default_holdout(published) if holdout_players is None else list(holdout_players)
+    if not names:
+        raise ValueError("end-to-end valuation needs at least one holdout name")
+    table_path = f"{root}/lag_features"
+    published.lag_table(names).write.mode("errorifexists").parquet(table_path)
+    table = spark.read.parquet(table_path)
+    write_feature_files(table, f"{root}/feature_files")
+    train = table.where(~F.col("holdout")).drop("holdout")
+    holdout = table.where(F.col("holdout")).drop("holdout")
+    out = model_stage(spark, train, holdout, f"{root}/model_stage")
+    return out.select("player", "year_signed", LABEL, "estimated_apy_cap_pct", "estimated_apy_millions")
+
+
+class _CleanInputs(Inputs):
+    """Inputs whose statistics families come from already published clean tables."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str, clean: dict[str, DataFrame]):
+        super().__init__(spark, tables_dir)
+        self._clean = clean
+
+    def current(self, family: str) -> DataFrame:
+        return self._clean[family]
