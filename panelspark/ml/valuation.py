@@ -30,7 +30,10 @@ from panelspark.ml import booster as B
 from panelspark.ml.prepare import HIGH_FILL, LABEL, LOW_FILL, Scaling, feature_columns, float32, training_rows
 from panelspark.session import output_root, run_id
 
-ROWS_PER_PARTITION = 50_000
+# An encoded row holds about a thousand doubles (~9 KB): 10,000 rows make a ~90 MB partition.
+# Smaller tables still spread over every core once each task gets at least MIN_ROWS_PER_TASK.
+ROWS_PER_PARTITION = 10_000
+MIN_ROWS_PER_TASK = 500
 CV_FOLDS = 10
 
 
@@ -87,7 +90,9 @@ class FittedValuation:
 
 
 def _partitions(spark: SparkSession, rows: int) -> int:
-    return max(1, min(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_PARTITION)))
+    by_size = math.ceil(rows / ROWS_PER_PARTITION)
+    by_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_ROWS_PER_TASK))
+    return max(1, by_size, by_cores)
 
 
 def _materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
