@@ -350,3 +350,40 @@ def approx_label_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch-based quantiles of cap share per position, with the exact label count."""
     contracts = C.distinct_contracts(Inputs(spark, tables_dir).contracts)
     return A.approx_quantiles_long(contracts, "apy_cap_pct", "position").select("position", "p", "contracts", "value")
+
+
+def history_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cohort (player, year_signed) with earlier panel seasons: how many seasons, the nearest
+    and oldest lag they reach, how many lags inside that span are empty (a skipped or low-volume
+    season leaves its lag features null), and which.
+
+    One equi-join with the residual ``season < year_signed`` and one group-by per contract; a
+    contract's lag set holds at most one entry per season.
+    """
+    inputs = Inputs(spark, tables_dir)
+    keys = inputs.cohort.select("player", "year_signed").distinct()
+    joined = H.prior_seasons(keys, inputs.panel, ["player", "season"])
+    lag = (-F.col("offset")).cast("int")
+    per = joined.groupBy("player", "year_signed").agg(
+        F.count_distinct("season").alias("history_seasons"),
+        F.min(lag).alias("nearest_lag"),
+        F.max(lag).alias("oldest_lag"),
+        F.collect_set(lag).alias("_lags"),
+    )
+    return per.select(
+        "player", "year_signed", "history_seasons", "nearest_lag", "oldest_lag",
+        (F.col("oldest_lag") - F.col("nearest_lag") + 1 - F.col("history_seasons")).alias("inner_gaps"),
+        F.array_sort(F.array_except(F.sequence(F.lit(1), F.col("oldest_lag")), F.col("_lags"))).alias("empty_lags"),
+    )
+
+
+HISTORY_GAP_REPORT_SQL = (
+    f"SELECT c.player, c.year_signed, count(DISTINCT p.season) AS history_seasons, "
+    f"CAST(min(c.year_signed - p.season) AS INTEGER) AS nearest_lag, "
+    f"CAST(max(c.year_signed - p.season) AS INTEGER) AS oldest_lag, "
+    f"max(c.year_signed - p.season) - min(c.year_signed - p.season) + 1 - count(DISTINCT p.season) AS inner_gaps, "
+    f"list_sort(list_filter(CAST(range(1, max(c.year_signed - p.season) + 1) AS INTEGER[]), "
+    f"lambda x: NOT list_contains(list(DISTINCT CAST(c.year_signed - p.season AS INTEGER)), x))) AS empty_lags "
+    f"FROM (SELECT DISTINCT player, year_signed FROM {_COHORT}) c "
+    f"JOIN {_PANEL} p ON p.player = c.player AND p.season < c.year_signed GROUP BY 1, 2"
+)
