@@ -44,6 +44,6 @@ def recode(df: DataFrame, mapping: dict[str, str], cols: list[str]) -> DataFrame
 
 
 def sql_recode(col: str, mapping: dict[str, str]) -> str:
-    """The same lookup as a SQL CASE expression (used by the reference SQL of the queries)."""
+    """The same lookup as a SQL CASE expression (used by the SQL statements of the jobs)."""
     whens = " ".join(f"WHEN {col} = '{old}' THEN '{new}'" for old, new in mapping.items())
     return f"(CASE {whens} ELSE {col} END)"

@@ -1,6 +1,6 @@
-"""Pieces of the reference SQL that state what several jobs return.
+"""Pieces of the SQL statements that state what several jobs return.
 
-The reference SQL runs on any engine with window functions and regular expressions over the input
+The SQL runs on any engine with window functions and regular expressions over the input
 tables registered as views under their own names; the tests run it on DuckDB and compare.
 """
 

@@ -1,4 +1,4 @@
-"""Every job that has a reference SQL statement returns exactly what that SQL returns in DuckDB.
+"""Every job that has a SQL statement of its result returns exactly what that SQL returns in DuckDB.
 
 The SQL constants sit beside the jobs in ``panelspark.plans``; a job ``name`` is paired with the
 constant ``NAME_SQL`` of the same module. Runs over the 0.01 scale tables and over the small table
