@@ -212,13 +212,15 @@ def model_stage(
     out_dir: str,
     params: B.BoostParams = B.BoostParams(),
     keys: list[str] = ["player", "year_signed"],
+    cross_validation: bool = True,
 ) -> DataFrame:
     """Validate, cross-validate, fit, estimate and write the diagnostics of one model stage.
 
     ``train`` and ``holdout`` are feature rows with the label; features are their numeric
     columns except the label. Writes under ``out_dir``: the fitted preparation and model, the
-    cross-validation curve and summary, split-count importance, in-sample residuals and the
-    predicted-versus-actual table, and the estimates. Returns the estimates.
+    cross-validation curve and summary (unless ``cross_validation`` is off: the estimates do not
+    depend on them), split-count importance, in-sample residuals and the predicted-versus-actual
+    table, and the estimates. Returns the estimates.
     """
     for name, rows in (("training", train), ("holdout", holdout)):
         if LABEL not in rows.columns:
@@ -228,10 +230,12 @@ def model_stage(
     )
     key_cols = [k for k in keys if k in table.columns]
     fitted, in_sample = V.fit(spark, table, params, key_cols, folder=f"{out_dir}/model")
-    errors = V.cross_validate(spark, table, params, fold_keys=key_cols if "player" in key_cols else [], folder=f"{out_dir}/cv")
-    curve = V.cv_curve(errors)
-    curve.write.mode("errorifexists").parquet(f"{out_dir}/cv_curve")
-    V.cv_summary(spark.read.parquet(f"{out_dir}/cv_curve")).write.mode("errorifexists").parquet(f"{out_dir}/cv_summary")
+    if cross_validation:
+        folds = key_cols if "player" in key_cols else []
+        errors = V.cross_validate(spark, table, params, fold_keys=folds, folder=f"{out_dir}/cv")
+        V.cv_curve(errors).write.mode("errorifexists").parquet(f"{out_dir}/cv_curve")
+        curve = spark.read.parquet(f"{out_dir}/cv_curve")
+        V.cv_summary(curve).write.mode("errorifexists").parquet(f"{out_dir}/cv_summary")
     V.split_importance(spark, fitted).write.mode("errorifexists").parquet(f"{out_dir}/feature_importance")
     in_sample.write.mode("errorifexists").parquet(f"{out_dir}/in_sample")
     rows = spark.read.parquet(f"{out_dir}/in_sample")
@@ -292,7 +296,8 @@ def end_to_end_valuation(spark: SparkSession, tables_dir: str, holdout_players:
     write_feature_files(table, f"{root}/feature_files")
     train = table.where(~F.col("holdout")).drop("holdout")
     holdout = table.where(F.col("holdout")).drop("holdout")
-    out = model_stage(spark, train, holdout, f"{root}/model_stage")
+    # The validation curve is its own job (cv_curve); the estimates do not depend on it.
+    out = model_stage(spark, train, holdout, f"{root}/model_stage", cross_validation=False)
     return out.select("player", "year_signed", LABEL, "estimated_apy_cap_pct", "estimated_apy_millions")
 
 
