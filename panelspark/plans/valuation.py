@@ -19,7 +19,10 @@ from panelspark.functions.labels import is_valid_label
 from panelspark.ml import booster as B
 from panelspark.ml import valuation as V
 from panelspark.ml.prepare import LABEL, feature_columns, float32, training_rows
+from panelspark.operators.lags import DEFAULT_LAGS, lag_name
+from panelspark.operators.panel import LAG_MEASURES, PANEL_MEASURES
 from panelspark.operators.snapshots import current_rows
+from panelspark.plans import sqltext as Q
 from panelspark.plans.common import Inputs, default_holdout
 from panelspark.session import output_root, run_id
 from panelspark.sources.csv import read_csv, write_csv
@@ -350,3 +353,44 @@ def refresh_lag_features(spark: SparkSession, table_dir: str, fresh: DataFrame,
         write_parts(fresh.where(F.col(part).isin(changed)), table_dir, part, sorted(changed))
     fresh.unpersist()
     return read_parts(spark, table_dir, part, "int").drop(part)
+
+
+def lag_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide lag-feature table: one row per cohort (player, year_signed) with earlier panel
+    seasons, the label, the holdout flag, draft position, and lag{k}_{measure} for k = 1..12."""
+    return lag_table(spark, tables_dir)
+
+
+def _lag_feature_table_sql() -> str:
+    dedup = (
+        f"(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY player, year_signed ORDER BY "
+        f"(CASE WHEN apy_cap_pct IS NULL OR isnan(apy_cap_pct) THEN 1 ELSE 0 END), apy_cap_pct DESC, "
+        f"otc_id ASC NULLS LAST, position ASC NULLS LAST, team ASC NULLS LAST, years ASC NULLS LAST, "
+        f"apy ASC NULLS LAST) AS _rn FROM {Q.cohort_sql(PANEL_MEASURES)} WHERE player IS NOT NULL) WHERE _rn = 1)"
+    )
+    one_per_name = (
+        f"(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY player, season ORDER BY "
+        f"attempts DESC NULLS LAST, player_id ASC NULLS LAST) AS _rn FROM {Q.panel_sql(PANEL_MEASURES)}) WHERE _rn = 1)"
+    )
+    cells = ", ".join(
+        f"max(CASE WHEN c.year_signed - p.season = {k} THEN CAST(p.{m} AS DOUBLE) END) AS {lag_name(k, m)}"
+        for k in DEFAULT_LAGS
+        for m in LAG_MEASURES
+    )
+    table = (
+        f"(SELECT c.player, c.year_signed, c.apy_cap_pct, c.draft_year, c.draft_overall, {cells} "
+        f"FROM {dedup} c JOIN {one_per_name} p ON p.player = c.player AND p.season < c.year_signed "
+        f"GROUP BY c.player, c.year_signed, c.apy_cap_pct, c.draft_year, c.draft_overall)"
+    )
+    holdout = (
+        f"(SELECT player FROM {table} t WHERE year_signed = (SELECT max(year_signed) FROM {table}) "
+        f"AND apy_cap_pct IS NOT NULL AND NOT isnan(apy_cap_pct) ORDER BY apy_cap_pct DESC, player LIMIT 1)"
+    )
+    lags = ", ".join(lag_name(k, m) for k in DEFAULT_LAGS for m in LAG_MEASURES)
+    return (
+        f"SELECT player, year_signed, apy_cap_pct, (player IN {holdout}) AS holdout, draft_year, draft_overall, {lags} "
+        f"FROM {table}"
+    )
+
+
+LAG_FEATURE_TABLE_SQL = _lag_feature_table_sql()

@@ -13,7 +13,7 @@ import pytest
 
 from tests.conftest import assert_matches_sql, duck
 
-MODULES = ["panelspark.plans.ingest", "panelspark.plans.ratings", "panelspark.plans.cohort"]
+MODULES = ["panelspark.plans.ingest", "panelspark.plans.ratings", "panelspark.plans.cohort", "panelspark.plans.valuation"]
 
 
 def _pairs():
