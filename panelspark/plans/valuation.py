@@ -394,3 +394,52 @@ def _lag_feature_table_sql() -> str:
 
 
 LAG_FEATURE_TABLE_SQL = _lag_feature_table_sql()
+_VALID = "apy_cap_pct IS NOT NULL AND NOT isnan(apy_cap_pct) AND abs(apy_cap_pct) < 3.4028234663852886e38"
+
+LABEL_RANGE_SQL = (
+    f"SELECT count(*) AS rows, min(apy_cap_pct) AS min_label, max(apy_cap_pct) AS max_label, "
+    f"min(year_signed) AS min_year_signed, max(year_signed) AS max_year_signed "
+    f"FROM ({LAG_FEATURE_TABLE_SQL}) WHERE NOT holdout AND {_VALID}"
+)
+
+FEATURE_CSV_EXPORT_SQL = (
+    f"SELECT year_signed, apy_cap_pct, draft_year, draft_overall, lag1_attempts "
+    f"FROM ({LAG_FEATURE_TABLE_SQL}) WHERE NOT holdout"
+)
+
+
+def _apply_training_scaling_sql() -> str:
+    features = ["year_signed", "draft_year", "draft_overall"] + [lag_name(k, m) for k in DEFAULT_LAGS for m in LAG_MEASURES]
+    casts = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in features)
+    wide = f"(SELECT player, year_signed AS _ys, holdout, apy_cap_pct, {casts} FROM ({LAG_FEATURE_TABLE_SQL}))"
+    long = (
+        f"(SELECT * FROM (UNPIVOT {wide} ON COLUMNS(* EXCLUDE (player, _ys, holdout, apy_cap_pct)) "
+        f"INTO NAME feature VALUE raw) WHERE NOT isnan(raw))"
+    )
+    stats = (
+        f"(SELECT feature, avg(raw) AS m, stddev_pop(raw) AS s FROM {long} "
+        f"WHERE NOT holdout AND {_VALID} AND abs(raw) < 3.4028234663852886e38 GROUP BY feature)"
+    )
+    return (
+        f"SELECT l.player, l._ys AS year_signed, l.feature, l.raw, "
+        f"(l.raw - st.m) / (CASE WHEN st.s = 0 THEN 1 ELSE st.s END) AS scaled "
+        f"FROM {long} l LEFT JOIN {stats} st ON st.feature = l.feature WHERE l.holdout"
+    )
+
+
+APPLY_TRAINING_SCALING_SQL = _apply_training_scaling_sql()
+
+
+def _training_matrix_sql() -> str:
+    features = ["year_signed", "draft_year", "draft_overall"] + [lag_name(k, m) for k in DEFAULT_LAGS for m in LAG_MEASURES]
+    cells = ", ".join(
+        f"CAST(CAST((CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END) AS FLOAT) AS DOUBLE)"
+        for c in features
+    )
+    return (
+        f"SELECT player, year_signed, apy_cap_pct AS label, [{cells}] AS features "
+        f"FROM ({LAG_FEATURE_TABLE_SQL}) WHERE NOT holdout AND {_VALID}"
+    )
+
+
+TRAINING_MATRIX_SQL = _training_matrix_sql()
