@@ -7,7 +7,9 @@ one aggregation buffer; instead:
 1. one aggregate per group gives n and, from a bounded-memory sketch (``percentile_approx``),
    values that bracket the two order statistics each quantile needs;
 2. only rows inside the bracket are counted per distinct value, and the number of rows below it
-   is added back, so a small window over the bracketed values finds the exact order statistics.
+   is added back, so a small window over the bracketed values finds the exact order statistics;
+   the nearest value on each side of the bracket is kept at its exact rank, since for small
+   groups the wanted rank can lie one step outside the sketch's bracket.
 
 The bracket holds about 4n/accuracy rows plus ties, so memory per group is bounded by the sketch
 accuracy, not by the group size.
@@ -60,16 +62,31 @@ def exact_quantiles(
         F.when(F.lit(max(hi_probs)) == 1, F.col("_max")).otherwise(F.array_max("_hi")).alias("_bhi"),
     )
     tagged = clean.join(stats, groups, "inner")
-    below = tagged.groupBy(*groups).agg(F.count_if(F.col("_x") < F.col("_blo")).alias("_below"))
+    # Counts below and through the bracket, and the nearest value on each side of it: the rank
+    # the interpolation needs can lie one step outside the sketch's bracket (small groups).
+    x_ = F.col("_x")
+    sides = tagged.groupBy(*groups).agg(
+        F.count_if(x_ < F.col("_blo")).alias("_below"),
+        F.count_if(x_ <= F.col("_bhi")).alias("_through"),
+        F.max(F.when(x_ < F.col("_blo"), x_)).alias("_prev"),
+        F.min(F.when(x_ > F.col("_bhi"), x_)).alias("_next"),
+    )
     bracket = (
-        tagged.where((F.col("_x") >= F.col("_blo")) & (F.col("_x") <= F.col("_bhi")))
+        tagged.where((x_ >= F.col("_blo")) & (x_ <= F.col("_bhi")))
         .groupBy(*groups, "_x")
         .agg(F.count("*").alias("_c"))
     )
     order = Window.partitionBy(*groups).orderBy("_x")
-    ranked = bracket.join(below, groups, "inner")
+    ranked = bracket.join(sides.select(*groups, "_below"), groups, "inner")
     ranked = ranked.withColumn("_upto", F.col("_below") + F.sum("_c").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    ranked = ranked.withColumn("_from", F.col("_upto") - F.col("_c") + 1)
+    ranked = ranked.select(*groups, "_x", (F.col("_upto") - F.col("_c") + 1).alias("_from"), "_upto")
+    before = sides.where(F.col("_prev").isNotNull()).select(
+        *groups, F.col("_prev").alias("_x"), F.col("_below").alias("_from"), F.col("_below").alias("_upto")
+    )
+    after = sides.where(F.col("_next").isNotNull()).select(
+        *groups, F.col("_next").alias("_x"), (F.col("_through") + 1).alias("_from"), (F.col("_through") + 1).alias("_upto")
+    )
+    ranked = ranked.unionByName(before).unionByName(after)
     ranked = ranked.join(stats.select(*groups, "_n"), groups, "inner")
     aggs: list[Column] = []
     for i, p in enumerate(probs):
