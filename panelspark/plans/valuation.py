@@ -443,3 +443,58 @@ def _training_matrix_sql() -> str:
 
 
 TRAINING_MATRIX_SQL = _training_matrix_sql()
+
+
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feature of the lag table: rows, mean of present values and missing share on the
+    training side (valid label, not held out) and on the holdout side.
+
+    The features are unpivoted into (feature, value) cells and aggregated per (feature, side),
+    so partial aggregates are combined map-side and only features x sides rows are shuffled.
+    """
+    table = lag_table(spark, tables_dir)
+    features = feature_columns(table)
+    side = F.when(F.col("holdout"), F.lit("holdout")).when(is_valid_label(LABEL), F.lit("train"))
+    cells = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in features])
+    long = table.select(side.alias("side"), F.inline(cells)).where(F.col("side").isNotNull())
+    v = F.nanvl(F.col("value"), F.lit(None).cast("double"))
+    per_side = long.groupBy("feature", "side").agg(
+        F.count("*").alias("rows"), F.avg(v).alias("mean"), (F.count_if(v.isNull()) / F.count("*")).alias("missing_share")
+    )
+    train, held = per_side.where(F.col("side") == "train").alias("t"), per_side.where(F.col("side") == "holdout").alias("h")
+    return train.join(held, "feature", "full_outer").select(
+        "feature",
+        F.col("t.rows").alias("train_rows"), F.col("t.mean").alias("train_mean"), F.col("t.missing_share").alias("train_missing_share"),
+        F.col("h.rows").alias("holdout_rows"), F.col("h.mean").alias("holdout_mean"), F.col("h.missing_share").alias("holdout_missing_share"),
+    )
+
+
+def _feature_drift_sql() -> str:
+    features = ["year_signed", "draft_year", "draft_overall"] + [lag_name(k, m) for k in DEFAULT_LAGS for m in LAG_MEASURES]
+    casts = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in features)
+    sided = (
+        f"(SELECT (CASE WHEN holdout THEN 'holdout' WHEN {_VALID} THEN 'train' END) AS side, {casts} "
+        f"FROM ({LAG_FEATURE_TABLE_SQL}))"
+    )
+    names = ", ".join(f"'{c}'" for c in features)
+    present = (
+        f"(SELECT side, feature, count(*) AS n, avg(value) AS mean FROM "
+        f"(UNPIVOT {sided} ON COLUMNS(* EXCLUDE (side)) INTO NAME feature VALUE value) "
+        f"WHERE side IS NOT NULL AND NOT isnan(value) GROUP BY 1, 2)"
+    )
+    per_side = (
+        f"(SELECT f.feature, s.side, s.rows, p.mean, (s.rows - coalesce(p.n, 0)) / s.rows AS missing_share "
+        f"FROM (SELECT unnest([{names}]) AS feature) f "
+        f"CROSS JOIN (SELECT side, count(*) AS rows FROM {sided} WHERE side IS NOT NULL GROUP BY side) s "
+        f"LEFT JOIN {present} p ON p.feature = f.feature AND p.side = s.side)"
+    )
+    return (
+        f"SELECT coalesce(t.feature, h.feature) AS feature, t.rows AS train_rows, t.mean AS train_mean, "
+        f"t.missing_share AS train_missing_share, h.rows AS holdout_rows, h.mean AS holdout_mean, "
+        f"h.missing_share AS holdout_missing_share "
+        f"FROM (SELECT * FROM {per_side} WHERE side = 'train') t "
+        f"FULL OUTER JOIN (SELECT * FROM {per_side} WHERE side = 'holdout') h ON t.feature = h.feature"
+    )
+
+
+FEATURE_DRIFT_SQL = _feature_drift_sql()
