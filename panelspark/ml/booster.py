@@ -70,7 +70,7 @@ def grow_trees(train: DataFrame, p: BoostParams, path: str, label: str = "label"
         maxIter=p.rounds, maxDepth=p.depth, maxBins=p.bins, stepSize=p.eta / 2, lossType="squared",
         labelCol=label, featuresCol=features, seed=p.seed,
     )
-    gbt.fit(train).write().overwrite().save(path)
+    gbt.fit(train).write().save(path)
     return path
 
 
