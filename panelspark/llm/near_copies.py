@@ -8,9 +8,10 @@ text is replicated into the regions of those shingles only, and one with too few
 other text enters no region at all.
 
 In each region one text is the pivot. All others are measured against it exactly, and those within the
-limit are linked. What is left is joined recursively: only texts of different components whose
-distances to the pivot differ by no more than the limit can still be linked (triangle inequality), and
-these are measured as well. The links of a component are never written out in pairs.
+limit are linked. Regions that still hold several components are joined again around other pivots.
+At last, texts of different components are compared in pairs, but only if their distances to the pivot
+differ by no more than the limit (triangle inequality) and parity sketches allow the pair. Neither
+test can dismiss a link. The links within a component are never written out in pairs.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.llm import textblocks as tb
@@ -29,6 +30,13 @@ from panelspark.llm.totals import corpus_totals, grouped, with_answers
 SHINGLE = 5
 #: Percent of the union that two sets must share.
 SIMILAR = 75
+#: Most regions a text enters, those of lowest hash. Two linked texts share most of theirs, so that they
+#: miss each other in all of so many is less likely than one in a million even if half of what they differ in is rare.
+REGIONS = 60
+#: Further pivots tried in regions that still hold several components before the rest is compared.
+TURNS = 2
+#: Bits of a set's parity sketch.
+SKETCH = 1024
 
 
 def shingles(block: tb.Block) -> tuple[np.ndarray, np.ndarray]:
@@ -69,16 +77,17 @@ def described(block: tb.Block, totals: np.ndarray) -> pa.Table:
     shared = np.bincount(doc, held > 1, block.rows.num_rows)
     first = np.zeros(len(size), bool)
     first[np.unique(same, return_index=True)[1]] = True
-    sets, regions = [None] * len(size), [None] * len(size)
+    sets, regions, sketches = [None] * len(size), [None] * len(size), [None] * len(size)
     for i in np.flatnonzero(first & (size > 0) & (100 * shared >= SIMILAR * size)).tolist():
         part, often = found[ends[i] : ends[i + 1]], held[ends[i] : ends[i + 1]]
         window = len(part) - -(-SIMILAR * len(part) // 100) + 1
         order = np.lexsort((part, often))[:window]
         sets[i] = np.unique((part >> np.uint64(32)).astype(np.uint32)).tobytes()
-        regions[i] = part[order][often[order] > 1].view(np.int64)
+        regions[i] = np.sort(tb.mix(part[order][often[order] > 1]))[:REGIONS].view(np.int64)
+        sketches[i] = np.packbits(np.bincount((part & np.uint64(SKETCH - 1)).astype(np.int64), minlength=SKETCH).astype(np.uint8) & 1).view(np.int64)
     return pa.table({
         "doc_id": block.rows.column("doc_id"), "size": pa.array(size, pa.int64()), "class": pa.array(same),
-        "shingles": pa.array(sets, pa.binary()), "regions": pa.array(regions, pa.list_(pa.int64())),
+        "shingles": pa.array(sets, pa.binary()), "regions": pa.array(regions, pa.list_(pa.int64())), "sketch": pa.array(sketches, pa.list_(pa.int64())),
     })
 
 
@@ -119,6 +128,23 @@ def components(links: DataFrame) -> DataFrame:
         labels = after
 
 
+def mixed(regions: DataFrame, components: DataFrame) -> DataFrame:
+    """Regions whose texts are of different components, with a column ``component``."""
+    members = regions.select("region", "class", "size", "distance").join(components, "class", "left").withColumn("component", F.coalesce("component", "class"))
+    several = members.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("region")
+    return members.join(several, "region")
+
+
+def may_link(near: str, far: str, size: str, other: str) -> Column:
+    """Whether two sets can still be similar, by their distances to a common pivot and by their sizes."""
+    return (F.abs(F.col(near) - F.col(far)) <= 1 - SIMILAR / 100 + 1e-9) & (100 * F.least(size, other) >= SIMILAR * F.greatest(size, other))
+
+
+def least_difference() -> Column:
+    """A lower bound of how many shingles x and y do not share: each flips one bit of the parity sketches."""
+    return sum((F.bit_count(F.col(f"x.sketch{i}").bitwiseXOR(F.col(f"y.sketch{i}"))) for i in range(SKETCH // 64)), F.lit(0))
+
+
 def linked(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``size`` (distinct shingles) and ``component`` of every row; null where a text has no words.
 
@@ -127,28 +153,35 @@ def linked(docs: DataFrame) -> DataFrame:
     docs = grouped(docs.select("doc_id", "text"))
     totals = corpus_totals(docs, shingle_counts, np.uint16)
     kind = dict(docs.dtypes)["doc_id"]
-    known = stored(with_answers(docs, [(totals, np.uint16)], described, f"doc_id {kind}, size long, class long, shingles binary, regions array<long>"), "shingles")
+    known = stored(with_answers(docs, [(totals, np.uint16)], described, f"doc_id {kind}, size long, class long, shingles binary, regions array<long>, sketch array<long>"), "shingles")
     sets = known.where("shingles is not null").groupBy("class").agg(F.first("size").alias("size"), F.first("shingles").alias("shingles"))
     regions = known.where("regions is not null").select("class", "size", "regions").dropDuplicates(["class"]).select("class", "size", F.explode("regions").alias("region"))
-    pivots = regions.groupBy("region").agg(F.min("class").alias("pivot"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    regions = regions.join(pivots, "region")
+    shared = regions.groupBy("region").agg(F.min("class").alias("pivot"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    regions = stored(regions.join(shared, "region"), "regions")
     stars = stored(measured(regions.where("class != pivot").select(F.col("class").alias("a"), F.col("pivot").alias("b")).distinct(), sets), "measured")
-    first = components(stars.where("linked"))
-
-    label = F.coalesce("component", "class")
-    members = regions.join(first, "class", "left").withColumn("component", label)
-    mixed = members.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("region")
+    links = stars.where("linked").select("a", "b")
+    final = components(links)
     away = stars.select(F.col("a").alias("class"), F.col("b").alias("pivot"), "distance")
-    members = members.join(mixed, "region").join(away, ["class", "pivot"], "left").select("region", "class", "size", "component", F.coalesce("distance", F.lit(0.0)).alias("distance"))
-    x, y = members.alias("x"), members.alias("y")
-    limit = 1 - SIMILAR / 100 + 1e-9
-    rest = x.join(y, (F.col("x.region") == F.col("y.region")) & (F.col("x.component") < F.col("y.component"))
-                  & (F.abs(F.col("x.distance") - F.col("y.distance")) <= limit)
-                  & (F.col("x.distance") > 0) & (F.col("y.distance") > 0)
-                  & (100 * F.least("x.size", "y.size") >= SIMILAR * F.greatest("x.size", "y.size")))
-    rest = rest.select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
-    more = stored(measured(rest, sets).where("linked"), "measured")
-    final = components(stars.where("linked").select("a", "b").union(more.select("a", "b"))) if more.take(1) else first
+    regions = regions.join(away, ["class", "pivot"], "left").select("region", "class", "size", F.coalesce("distance", F.lit(0.0)).alias("distance"))
+    for turn in range(TURNS):
+        regions = stored(mixed(regions, final), "regions")
+        pivots = regions.groupBy("region").agg(F.min(F.struct(F.xxhash64("class", "region", F.lit(turn)), "class", "component", "size", "distance")).alias("pivot"))
+        pairs = regions.join(pivots, "region").where("component != pivot.component").where(may_link("distance", "pivot.distance", "size", "pivot.size"))
+        found = stored(measured(pairs.select(F.col("class").alias("a"), F.col("pivot.class").alias("b")).distinct(), sets).where("linked").select("a", "b"), "measured")
+        if not found.take(1):
+            break
+        links = links.union(found)
+        final = components(links)
+    regions = stored(mixed(regions.select("region", "class", "size", "distance"), final), "regions")
+    sketches = known.where("sketch is not null").dropDuplicates(["class"]).select("class", *(F.col("sketch")[i].alias(f"sketch{i}") for i in range(SKETCH // 64)))
+    regions = regions.join(sketches, "class")
+    x, y = regions.alias("x"), regions.alias("y")
+    rest = x.join(y, (F.col("x.region") == F.col("y.region")) & (F.col("x.component") < F.col("y.component")) & may_link("x.distance", "y.distance", "x.size", "y.size")
+                  & (least_difference() * (100 + SIMILAR) <= (F.col("x.size") + F.col("y.size")) * (100 - SIMILAR)))
+    found = stored(measured(rest.select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct(), sets).where("linked").select("a", "b"), "measured")
+    if found.take(1):
+        final = components(links.union(found))
+    label = F.coalesce("component", "class")
     return known.select("doc_id", "size", "class").join(final, "class", "left").select("doc_id", "size", F.when(F.col("size") > 0, label).alias("component"))
 
 
