@@ -144,12 +144,13 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     def answer(table: pa.Table) -> pa.Table:
         table = table.sort_by("part")
-        strings = joined(table, "strings", np.uint8).reshape(-1, BEFORE + WINDOW)
-        backs = joined(table, "backs", np.uint8).reshape(-1, 2)
-        order = np.lexsort((joined(table, "starts", np.int64), joined(table, "docs", np.int64)))
+        strings = joined(table, "strings", np.uint8)[0].reshape(-1, BEFORE + WINDOW)
+        backs, lengths = joined(table, "backs", np.uint8)
+        backs = backs.reshape(-1, 2)
+        order = np.lexsort((joined(table, "starts", np.int64)[0], joined(table, "docs", np.int64)[0]))
         again = np.empty((len(strings), BEFORE + 1), bool)
         again[order] = repeat_groups(strings[order, BEFORE:], strings[order, BEFORE - 1 :: -1] if BEFORE else strings[order, :0], backs[order, 0], backs[order, 1])
-        return answered(table, np.packbits(again, axis=1), np.array([len(x) // 2 for x in table.column("backs").to_pylist()]))
+        return answered(table, np.packbits(again, axis=1), lengths // 2)
 
     def remove(block: tb.Block, totals: np.ndarray, again: np.ndarray) -> pa.Table:
         (anchor, low, high, _, _), first = repeated(block, totals)

@@ -118,13 +118,13 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     def answer(table: pa.Table) -> pa.Table:
         table = table.sort_by("part")
-        keys, ids = joined(table, "keys", np.uint64), joined(table, "docs", np.int64)
+        (keys, lengths), ids = joined(table, "keys", np.uint64), joined(table, "docs", np.int64)[0]
         order = np.lexsort((ids, keys))
         new = np.ones(len(order), bool)
         new[1:] = keys[order][1:] != keys[order][:-1]
         first = np.zeros(len(keys), np.uint8)
         first[order[new]] = 1
-        return answered(table, first, np.array([len(x) // 8 for x in table.column("keys").to_pylist()]))
+        return answered(table, first, lengths)
 
     def remove(block: tb.Block, totals: np.ndarray, leads: np.ndarray) -> pa.Table:
         (starts, ends, doc, *_), at, hashes = candidates(block, totals)
