@@ -53,7 +53,7 @@ def packed(values: np.ndarray, rising: bool = False) -> bytes:
     if plain.itemsize > 1:
         plain = np.ascontiguousarray(plain.view(np.uint8).reshape(-1, plain.itemsize).T)
     plain = plain.tobytes()
-    return len(plain).to_bytes(8, "little") + pa.compress(plain, codec=pa.Codec("zstd", 1), asbytes=True)
+    return len(plain).to_bytes(8, "little") + pa.compress(plain, codec="zstd", asbytes=True)
 
 
 def unpacked(data: bytes, kind: type) -> np.ndarray:
