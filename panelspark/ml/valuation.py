@@ -56,7 +56,7 @@ class Preparation:
         filled below every value, and again above every value for features that can be missing."""
         scaled = F.transform(self.scaling.scaled_array(df), lambda v: float32(v))
         index = {c: i for i, c in enumerate(self.scaling.features)}
-        nullable = F.array(*[F.lit(index[c] + 1) for c in self.scaling.nullable])
+        nullable = F.array(*[F.lit(index[c] + 1) for c in self.scaling.nullable]).cast("array<int>")
         low = F.transform(F.col("_scaled"), lambda v: F.coalesce(v, F.lit(LOW_FILL)))
         high = F.transform(nullable, lambda j: F.coalesce(F.element_at(F.col("_scaled"), j), F.lit(HIGH_FILL)))
         return df.select(*[F.col(k) for k in keep if k in df.columns], scaled.alias("_scaled")).select(

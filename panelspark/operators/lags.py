@@ -57,13 +57,15 @@ def lag_feature_table(
 
     The history join is hash-partitioned by player name, which already clusters the following
     group-by on (player, year_signed), so the pivot adds no shuffle. Pivot values are declared,
-    so Spark does not run a job to discover them.
+    so Spark does not run a job to discover them. A season older than the largest lag is an error,
+    never dropped.
     """
     contracts = dedup_per_year(cohort_contracts).select(
         "player", "year_signed", "apy_cap_pct", *CONTRACT_FEATURES
     )
     hist = prior_seasons(contracts, one_season_per_name(panel), ["player", "season", *measures])
-    hist = hist.withColumn("lag", -F.col("offset"))
+    beyond = F.raise_error(F.lit(f"a season lies more than {max(lags)} years before the contract; pass more lags")).cast("int")
+    hist = hist.withColumn("lag", F.when(-F.col("offset") > max(lags), beyond).otherwise(-F.col("offset")))
     wide = (
         hist.groupBy("player", "year_signed", "apy_cap_pct", *CONTRACT_FEATURES)
         .pivot("lag", lags)

@@ -18,7 +18,7 @@ MAX_BACK = 10  # '<stem> (k).csv' for k = 1..10
 
 def _file_pattern(stem: str) -> str:
     # Java regex; \Q..\E quotes the stem so characters like '(' or '.' in it match literally.
-    return "^\\Q" + stem + "\\E(?: \\((10|[1-9])\\))?\\.csv$"
+    return "^\\Q" + stem + "\\E(?: \\((10|[1-9])\\))?\\.csv\\z"
 
 
 def season_col(source_file: Column | str, stem: str, latest: int = LATEST_SEASON) -> Column:
@@ -100,7 +100,8 @@ def restatements(df: DataFrame, stem: str, latest: int = LATEST_SEASON) -> DataF
     tagged = with_season(df, stem, latest).where(F.col("season").isNotNull())
     value_cols = [c for c in tagged.columns if c not in ("pulled_at", "source_file")]
     distinct_rows = tagged.select(*value_cols, "pulled_at").dropDuplicates()
-    row_hash = F.xxhash64(*[F.col(c) for c in value_cols])
+    # The hash skips nulls, so which columns are null goes in as well.
+    row_hash = F.xxhash64(*[F.col(c) for c in value_cols], *[F.col(c).isNull() for c in value_cols])
     per_export = (
         distinct_rows.withColumn("_h", row_hash)
         .groupBy("player_id", "season", "pulled_at")
@@ -153,8 +154,8 @@ def quality_line(df: DataFrame, family: str, stem: str, latest: int = LATEST_SEA
     joined = distinct.join(per_key, ["player_id", "season"], "left")
     good = F.col("season").isNotNull()
     return joined.agg(
-        F.sum("_copies").alias("rows"),
-        (F.sum("_copies") - F.count("*")).alias("exact_repeats"),
+        F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum("_copies") - F.count("*"), F.lit(0)).alias("exact_repeats"),
         F.coalesce(F.sum(F.when(~good, F.col("_copies"))), F.lit(0)).alias("bad_file"),
         F.count_distinct(
             F.when(good & (F.col("_exports") > 1), F.struct("player_id", "season"))

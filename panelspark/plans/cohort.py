@@ -373,7 +373,7 @@ def history_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per.select(
         "player", "year_signed", "history_seasons", "nearest_lag", "oldest_lag",
         (F.col("oldest_lag") - F.col("nearest_lag") + 1 - F.col("history_seasons")).alias("inner_gaps"),
-        F.array_sort(F.array_except(F.sequence(F.lit(1), F.col("oldest_lag")), F.col("_lags"))).alias("empty_lags"),
+        F.array_sort(F.array_except(F.sequence("nearest_lag", "oldest_lag"), F.col("_lags"))).alias("empty_lags"),
     )
 
 
@@ -382,7 +382,7 @@ HISTORY_GAP_REPORT_SQL = (
     f"CAST(min(c.year_signed - p.season) AS INTEGER) AS nearest_lag, "
     f"CAST(max(c.year_signed - p.season) AS INTEGER) AS oldest_lag, "
     f"max(c.year_signed - p.season) - min(c.year_signed - p.season) + 1 - count(DISTINCT p.season) AS inner_gaps, "
-    f"list_sort(list_filter(CAST(range(1, max(c.year_signed - p.season) + 1) AS INTEGER[]), "
+    f"list_sort(list_filter(CAST(range(min(c.year_signed - p.season), max(c.year_signed - p.season) + 1) AS INTEGER[]), "
     f"lambda x: NOT list_contains(list(DISTINCT CAST(c.year_signed - p.season AS INTEGER)), x))) AS empty_lags "
     f"FROM (SELECT DISTINCT player, year_signed FROM {_COHORT}) c "
     f"JOIN {_PANEL} p ON p.player = c.player AND p.season < c.year_signed GROUP BY 1, 2"

@@ -34,8 +34,16 @@ _LOCK = threading.Lock()
 _MEMO: dict[tuple, object] = {}
 
 
+def _inputs_state(spark: SparkSession, tables_dir: str) -> object:
+    """A number that changes when a file of the input tables is added, removed or rewritten; no file is read."""
+    paths = [f"{tables_dir}/{name}.parquet" for name in (*STAT_FAMILIES, "schedules", "player_contracts")]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return files.agg(F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))).first()[0]
+
+
 def _memo(spark: SparkSession, key: tuple, build):
-    full = (spark.sparkContext.applicationId, *key)
+    """What ``build`` returned for ``key`` (kind, tables folder, ...) and the input files as they are now."""
+    full = (spark.sparkContext.applicationId, _inputs_state(spark, key[1]), *key)
     with _LOCK:
         if full in _MEMO:
             return _MEMO[full]
@@ -335,7 +343,7 @@ def refresh_lag_features(spark: SparkSession, table_dir: str, fresh: DataFrame,
     cols = fresh.columns
 
     def fingerprint(df: DataFrame) -> DataFrame:
-        h = F.xxhash64(*[F.col(c) for c in cols]).cast("decimal(38,0)")
+        h = F.xxhash64(*[F.col(c) for c in cols], *[F.col(c).isNull() for c in cols]).cast("decimal(38,0)")
         return df.groupBy(part).agg(F.count("*").alias("n"), F.sum(h).alias("s"))
 
     written = read_parts(spark, table_dir, part, "int")

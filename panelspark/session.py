@@ -9,10 +9,15 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
+import time
 import uuid
 
 from pyspark.sql import SparkSession
 
+_RUNS = threading.Lock()
+_last_run = 0
+
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -85,10 +90,12 @@ def output_root(spark: SparkSession) -> str:
 
 
 def run_id() -> str:
-    """A sortable, unique name for one run's output folder."""
-    import time
-
-    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:10]}"
+    """A unique name for one run's output folder; names sort in the order in which a process makes them."""
+    global _last_run
+    with _RUNS:
+        _last_run = max(time.time_ns(), _last_run + 1)
+        now = _last_run
+    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime(now // 10**9))}{now % 10**9:09d}-{uuid.uuid4().hex[:10]}"
 
 
 def local_path(path: str) -> str:
