@@ -128,6 +128,17 @@ def components(links: DataFrame) -> DataFrame:
         labels = after
 
 
+def joined_by(links: DataFrame, known: DataFrame) -> DataFrame:
+    """``known`` components after further ``links``. Only the links between components are followed, not those within."""
+    label = known.withColumnRenamed("component", "label")
+    ends = links.join(label.withColumnRenamed("class", "a"), "a", "left").select("b", F.coalesce("label", "a").alias("a"))
+    ends = ends.join(label.withColumnRenamed("class", "b"), "b", "left").select("a", F.coalesce("label", "b").alias("b"))
+    wider = components(ends.where("a != b"))
+    further = wider.select(F.col("class").alias("component"), F.col("component").alias("beyond"))
+    renamed = known.join(further, "component", "left").select("class", F.coalesce("beyond", "component").alias("component"))
+    return stored(renamed.union(wider).distinct(), "components")
+
+
 def mixed(regions: DataFrame, components: DataFrame) -> DataFrame:
     """Regions whose texts are of different components, with a column ``component``."""
     members = regions.select("region", "class", "size", "distance").join(components, "class", "left").withColumn("component", F.coalesce("component", "class"))
@@ -159,8 +170,7 @@ def linked(docs: DataFrame) -> DataFrame:
     shared = regions.groupBy("region").agg(F.min("class").alias("pivot"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     regions = stored(regions.join(shared, "region"), "regions")
     stars = stored(measured(regions.where("class != pivot").select(F.col("class").alias("a"), F.col("pivot").alias("b")).distinct(), sets), "measured")
-    links = stars.where("linked").select("a", "b")
-    final = components(links)
+    final = components(stars.where("linked").select("a", "b"))
     away = stars.select(F.col("a").alias("class"), F.col("b").alias("pivot"), "distance")
     regions = regions.join(away, ["class", "pivot"], "left").select("region", "class", "size", F.coalesce("distance", F.lit(0.0)).alias("distance"))
     for turn in range(TURNS):
@@ -170,8 +180,7 @@ def linked(docs: DataFrame) -> DataFrame:
         found = stored(measured(pairs.select(F.col("class").alias("a"), F.col("pivot.class").alias("b")).distinct(), sets).where("linked").select("a", "b"), "measured")
         if not found.take(1):
             break
-        links = links.union(found)
-        final = components(links)
+        final = joined_by(found, final)
     regions = stored(mixed(regions.select("region", "class", "size", "distance"), final), "regions")
     sketches = known.where("sketch is not null").dropDuplicates(["class"]).select("class", *(F.col("sketch")[i].alias(f"sketch{i}") for i in range(SKETCH // 64)))
     regions = regions.join(sketches, "class")
@@ -180,7 +189,7 @@ def linked(docs: DataFrame) -> DataFrame:
                   & (least_difference() * (100 + SIMILAR) <= (F.col("x.size") + F.col("y.size")) * (100 - SIMILAR)))
     found = stored(measured(rest.select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct(), sets).where("linked").select("a", "b"), "measured")
     if found.take(1):
-        final = components(links.union(found))
+        final = joined_by(found, final)
     label = F.coalesce("component", "class")
     return known.select("doc_id", "size", "class").join(final, "class", "left").select("doc_id", "size", F.when(F.col("size") > 0, label).alias("component"))
 

@@ -87,6 +87,13 @@ def test_near_copies(docs):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {i for i, first in label.items() if i == first}
 
 
+def test_further_links_join_whole_components(spark):
+    known = spark.createDataFrame([(1, 1), (2, 1), (5, 5), (6, 5), (7, 7), (8, 7)], "class long, component long")
+    after = near_copies.joined_by(spark.createDataFrame([(2, 6), (9, 10), (1, 2)], "a long, b long"), known)
+    assert {r["class"]: r["component"] for r in after.collect()} == {1: 1, 2: 1, 5: 1, 6: 1, 7: 7, 8: 7, 9: 9, 10: 9}
+    assert after.count() == 8
+
+
 def test_personal_data(spark):
     text = "é a.b@c.de, 10.0.0.256, 10.0.0.25, 4111 1111 1111 1111, 4111 1111 1111 1112, +1 (555) 010-9999 +1 2"
     df = spark.createDataFrame([(1, text), (2, None), (3, ""), (1, text)], "doc_id long, text string")
