@@ -11,8 +11,8 @@ one aggregation buffer; instead:
    the nearest value on each side of the bracket is kept at its exact rank, since for small
    groups the wanted rank can lie one step outside the sketch's bracket.
 
-The bracket holds about 4n/accuracy rows plus ties, so memory per group is bounded by the sketch
-accuracy, not by the group size.
+Every quantile has a bracket of its own, which holds about 6n/accuracy rows plus ties. Ties are
+counted before the window, so few of a group's rows are ever ranked, however many quantiles are wanted.
 """
 
 from __future__ import annotations
@@ -54,52 +54,59 @@ def exact_quantiles(
         F.min("_x").alias("_min"),
         F.max("_x").alias("_max"),
     )
-    # Widest bracket over all wanted quantiles (the sketch's ends are the exact extremes);
-    # rows below it are only counted.
-    stats = stats.select(
-        *groups, "_n",
-        F.when(F.lit(min(lo_probs)) == 0, F.col("_min")).otherwise(F.array_min("_lo")).alias("_blo"),
-        F.when(F.lit(max(hi_probs)) == 1, F.col("_max")).otherwise(F.array_max("_hi")).alias("_bhi"),
-    )
-    tagged = clean.join(stats, groups, "inner")
-    # Counts below and through the bracket, and the nearest value on each side of it: the rank
+    # The sketch's ends are the exact extremes.
+    brackets = [
+        F.struct(
+            F.lit(i).alias("q"),
+            (F.col("_min") if lo_probs[i] == 0 else F.col("_lo")[i]).alias("lo"),
+            (F.col("_max") if hi_probs[i] == 1 else F.col("_hi")[i]).alias("hi"),
+        )
+        for i in range(len(probs))
+    ]
+    stats = stats.select(*groups, "_n", F.array(*brackets).alias("_brackets"))
+    # Without groups the statistics are a single row.
+    tagged = clean.join(stats if group_cols else F.broadcast(stats), groups, "inner")
+    # Counts below and through each bracket, and the nearest value on each side of it: the rank
     # the interpolation needs can lie one step outside the sketch's bracket (small groups).
     x_ = F.col("_x")
+    lo, hi = [F.col("_brackets")[i]["lo"] for i in range(len(probs))], [F.col("_brackets")[i]["hi"] for i in range(len(probs))]
     sides = tagged.groupBy(*groups).agg(
-        F.count_if(x_ < F.col("_blo")).alias("_below"),
-        F.count_if(x_ <= F.col("_bhi")).alias("_through"),
-        F.max(F.when(x_ < F.col("_blo"), x_)).alias("_prev"),
-        F.min(F.when(x_ > F.col("_bhi"), x_)).alias("_next"),
-    )
-    bracket = (
-        tagged.where((x_ >= F.col("_blo")) & (x_ <= F.col("_bhi")))
-        .groupBy(*groups, "_x")
-        .agg(F.count("*").alias("_c"))
-    )
-    order = Window.partitionBy(*groups).orderBy("_x")
-    ranked = bracket.join(sides.select(*groups, "_below"), groups, "inner")
+        F.first("_n").alias("_n"),
+        F.array(*[
+            F.struct(
+                F.lit(i).alias("_q"),
+                F.count_if(x_ < lo[i]).alias("_below"),
+                F.count_if(x_ <= hi[i]).alias("_through"),
+                F.max(F.when(x_ < lo[i], x_)).alias("_prev"),
+                F.min(F.when(x_ > hi[i], x_)).alias("_next"),
+            )
+            for i in range(len(probs))
+        ]).alias("_sides"),
+    ).select(*groups, "_n", F.inline("_sides"))
+    keys = [*groups, "_q"]
+    held = F.filter("_brackets", lambda b: (x_ >= b["lo"]) & (x_ <= b["hi"]))
+    bracket = tagged.select(*groups, "_x", F.explode(held["q"]).alias("_q")).groupBy(*keys, "_x").agg(F.count("*").alias("_c"))
+    order = Window.partitionBy(*keys).orderBy("_x")
+    ranked = bracket.join(sides.select(*keys, "_below"), keys, "inner")
     ranked = ranked.withColumn("_upto", F.col("_below") + F.sum("_c").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    ranked = ranked.select(*groups, "_x", (F.col("_upto") - F.col("_c") + 1).alias("_from"), "_upto")
+    ranked = ranked.select(*keys, "_x", (F.col("_upto") - F.col("_c") + 1).alias("_from"), "_upto")
     before = sides.where(F.col("_prev").isNotNull()).select(
-        *groups, F.col("_prev").alias("_x"), F.col("_below").alias("_from"), F.col("_below").alias("_upto")
+        *keys, F.col("_prev").alias("_x"), F.col("_below").alias("_from"), F.col("_below").alias("_upto")
     )
     after = sides.where(F.col("_next").isNotNull()).select(
-        *groups, F.col("_next").alias("_x"), (F.col("_through") + 1).alias("_from"), (F.col("_through") + 1).alias("_upto")
+        *keys, F.col("_next").alias("_x"), (F.col("_through") + 1).alias("_from"), (F.col("_through") + 1).alias("_upto")
     )
     ranked = ranked.unionByName(before).unionByName(after)
-    ranked = ranked.join(stats.select(*groups, "_n"), groups, "inner")
+    ranked = ranked.join(sides.select(*keys, "_n"), keys, "inner")
     aggs: list[Column] = []
     for i, p in enumerate(probs):
         h = (F.col("_n") - 1) * F.lit(p) + 1
         f = F.floor(h)
         f2 = F.least(f + 1, F.col("_n"))
-        at_f = F.first(F.when((F.col("_from") <= f) & (f <= F.col("_upto")), F.col("_x")), ignorenulls=True)
-        at_f2 = F.first(F.when((F.col("_from") <= f2) & (f2 <= F.col("_upto")), F.col("_x")), ignorenulls=True)
+        own = F.col("_q") == i
+        at_f = F.first(F.when(own & (F.col("_from") <= f) & (f <= F.col("_upto")), x_), ignorenulls=True)
+        at_f2 = F.first(F.when(own & (F.col("_from") <= f2) & (f2 <= F.col("_upto")), x_), ignorenulls=True)
         frac = F.first(h - f)
-        aggs.append(
-            F.when(frac == 0, at_f).otherwise(at_f + frac * (at_f2 - at_f)).alias(f"q_{i}")
-        )
+        aggs.append(F.when(frac == 0, at_f).otherwise(at_f + frac * (at_f2 - at_f)).alias(f"q_{i}"))
     result = ranked.groupBy(*groups).agg(F.first("_n").alias("n"), *aggs)
-    if group_cols:
-        return result
-    return result.drop("_all")
+    return result if group_cols else result.drop("_all")

@@ -32,6 +32,15 @@ def test_exact_quantile_definition(spark, xs, p):
     assert row["q_0"] == pytest.approx(float(np.percentile(np.array(xs), p * 100)), rel=1e-12, abs=1e-9)
 
 
+def test_quartiles_of_large_and_small_groups(spark):
+    big, small = [float(i * i % 20011) for i in range(20000)], [3.0, 1.0, 1.0]
+    rows = [("big", x) for x in big] + [("small", x) for x in small] + [("none", None)]
+    found = exact_quantiles(spark.createDataFrame(rows, "g string, x double"), "x", [0.25, 0.5, 0.75], ["g"]).collect()
+    assert {r["g"]: (r["n"], r["q_0"], r["q_1"], r["q_2"]) for r in found} == {
+        "big": (20000, *np.percentile(big, [25, 50, 75])), "small": (3, 1.0, 1.0, 2.0),
+    }
+
+
 def test_lag_table_round_trips_to_long_history(spark):
     tables = os.path.join(os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set"), "sf0.01")
     inputs = Inputs(spark, tables)
