@@ -19,6 +19,7 @@ from __future__ import annotations
 import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel
@@ -89,17 +90,18 @@ class FittedValuation:
         return model.transform(encoded).select(*keep, F.col("_estimate").alias(output))
 
 
-def _partitions(spark: SparkSession, rows: int) -> int:
+def _partitions(spark: SparkSession, rows: int, fits: int = 1) -> int:
     by_size = math.ceil(rows / ROWS_PER_PARTITION)
-    by_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_ROWS_PER_TASK))
+    by_cores = min(spark.sparkContext.defaultParallelism // fits, math.ceil(rows / MIN_ROWS_PER_TASK))
     return max(1, by_size, by_cores)
 
 
-def _materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+def _materialise(spark: SparkSession, df: DataFrame, path: str, fits: int = 1) -> DataFrame:
+    """``df`` written at ``path`` and cached in as many partitions as ``fits`` that run at once can use."""
     df.write.mode("errorifexists").parquet(path)
     out = spark.read.parquet(path)
     n = out.count()
-    return out.repartition(_partitions(spark, n)).cache()
+    return out.repartition(_partitions(spark, n, fits)).cache()
 
 
 def prepare(table: DataFrame, label: str = LABEL) -> tuple[Preparation, DataFrame]:
@@ -118,33 +120,87 @@ def _leaf_table(spark: SparkSession, refit: B.Refit, model: int = 0) -> DataFram
     return spark.createDataFrame(rows, "round int, leaf int, rows bigint, value double")
 
 
-def fit(
+def _fit_models(
+    spark: SparkSession, encoded: DataFrame, models: list[int], params: B.BoostParams, label: str, folder: str, parallelism: int | None = None
+) -> tuple[dict[int, str], B.Refit]:
+    """Grow all ``models`` at once and refit their leaves together; returns the grown trees' paths and the refit.
+
+    Model m learns from the rows of ``encoded`` whose ``fold`` is not m. The fits run as concurrent
+    Spark jobs, since one fit on few rows leaves most cores idle. The refit is one grouped
+    aggregation per round for all models; its per-leaf sums also give every model's errors.
+    """
+
+    def grow(m: int) -> tuple[int, str]:
+        part = encoded.where(F.col("fold") != m).select(F.col(label).alias("label"), "features")
+        return m, B.grow_trees(part, params, f"{folder}/grown-{m}")
+
+    workers = parallelism or min(len(models), max(1, spark.sparkContext.defaultParallelism))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        grown = dict(pool.map(grow, models))
+    parts = [
+        B.with_leaves(grown[m], encoded).select(F.lit(m).alias("model"), (F.col("fold") != m).alias("is_train"), F.col(label).alias("label"), "leaves")
+        for m in models
+    ]
+    leafed = _materialise(spark, reduce(DataFrame.unionByName, parts), f"{folder}/row_leaves")
+    refit = B.refit(leafed, params)
+    leafed.unpersist()
+    return grown, refit
+
+
+def _fold_errors(spark: SparkSession, refit: B.Refit, folds: int) -> DataFrame:
+    # One row per (fold, round, side): bounded by folds x rounds x 2.
+    return spark.createDataFrame(
+        [(m, r, train, n, B.rmse(e, n)) for m, r, train, n, e in refit.errors if m < folds],
+        "fold int, round int, is_train boolean, rows bigint, rmse double",
+    )
+
+
+def fit_and_validate(
     spark: SparkSession,
     table: DataFrame,
     params: B.BoostParams = B.BoostParams(),
     keys: list[str] = ["player", "year_signed"],
     label: str = LABEL,
     folder: str | None = None,
-) -> tuple[FittedValuation, DataFrame]:
-    """Fit preparation and model on ``table``'s training rows; save both under ``folder``.
+    folds: int = CV_FOLDS,
+    fold_keys: list[str] = ["player", "year_signed"],
+) -> tuple[FittedValuation, DataFrame, DataFrame]:
+    """Fit preparation and model on ``table``'s training rows, and cross-validate it in the same pool of fits.
 
-    Returns the fitted valuation and the training rows with their in-sample ``prediction``.
+    Returns the fitted valuation saved under ``folder``, the training rows with their in-sample
+    ``prediction``, and the folds' errors as ``cross_validate`` gives them (none for 0 folds).
     """
     folder = folder or f"{output_root(spark)}/valuation-{run_id()}"
     prep, train = prepare(table, label)
     keep = [k for k in keys if k in table.columns] + [label]
-    encoded = _materialise(spark, prep.encode(train, keep), f"{folder}/training_matrix")
-    grown = B.grow_trees(encoded.select(F.col(label).alias("label"), "features"), params, f"{folder}/grown")
-    rows = B.with_leaves(grown, encoded).select(
-        F.lit(0).alias("model"), F.lit(True).alias("is_train"), F.col(label).alias("label"), "leaves"
-    )
-    refit = B.refit(rows, params)
-    B.write_penalised_model(spark, grown, f"{folder}/model", refit.base[0], refit.values[0])
-    _leaf_table(spark, refit).write.mode("errorifexists").parquet(f"{folder}/leaves")
+    by = [k for k in fold_keys if k in table.columns] or list(table.columns)
+    fold = fold_of(by, folds, params.seed) if folds else F.lit(-1)
+    encoded = _materialise(spark, prep.encode(train.withColumn("fold", fold), [*keep, "fold"]), f"{folder}/training_matrix", folds + 1)
+    # No row has the fold number ``folds``, so that model learns from all of them.
+    grown, refit = _fit_models(spark, encoded, [*range(folds), folds], params, label, folder)
+    encoded.unpersist()
+    B.write_penalised_model(spark, grown[folds], f"{folder}/model", refit.base[folds], refit.values[folds])
+    _leaf_table(spark, refit, folds).write.mode("errorifexists").parquet(f"{folder}/leaves")
     B.save_json(spark, prep.to_json(), f"{folder}/preparation")
     fitted = FittedValuation(prep, folder)
     model = GBTRegressionModel.load(fitted.model_path).setPredictionCol("prediction")
-    in_sample = model.transform(encoded).select(*keep, "prediction")
+    in_sample = model.transform(spark.read.parquet(f"{folder}/training_matrix")).select(*keep, "prediction")
+    return fitted, in_sample, _fold_errors(spark, refit, folds)
+
+
+def fit(
+    spark: SparkSession,
+    table: DataFrame,
+    params: B.BoostParams = B.BoostParams(),
+    keys: list[str] = ["player", "year_signed"],
+    label: str = LABEL,
+    folder: str | None = None,
+) -> tuple[FittedValuation, DataFrame]:
+    """Fit preparation and model on ``table``'s training rows; save both under ``folder``.
+
+    Returns the fitted valuation and the training rows with their in-sample ``prediction``.
+    """
+    fitted, in_sample, _ = fit_and_validate(spark, table, params, keys, label, folder, folds=0)
     return fitted, in_sample
 
 
@@ -183,41 +239,15 @@ def cross_validate(
     folder: str | None = None,
     parallelism: int | None = None,
 ) -> DataFrame:
-    """Per fold, round and side (train/test): rows and RMSE of the fold's model.
-
-    Each fold's trees are grown by its own MLlib fit; the fits run as concurrent Spark jobs.
-    Leaf values of all folds are then refitted together, one grouped aggregation per round,
-    whose per-leaf sums also give each fold's errors after the round.
-    """
+    """Per fold, round and side (train/test): rows and RMSE of the fold's model."""
     folder = folder or f"{output_root(spark)}/cv-{run_id()}"
     prep, train = prepare(table, label)
     keys = [k for k in fold_keys if k in table.columns] or list(table.columns)
-    encoded = _materialise(
-        spark,
-        prep.encode(train.withColumn("fold", fold_of(keys, folds, params.seed)), ["fold", label]),
-        f"{folder}/training_matrix",
-    )
-
-    def grow(f: int) -> tuple[int, str]:
-        part = encoded.where(F.col("fold") != f).select(F.col(label).alias("label"), "features")
-        return f, B.grow_trees(part, params, f"{folder}/grown-{f}")
-
-    workers = parallelism or min(folds, max(1, spark.sparkContext.defaultParallelism))
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        grown = dict(pool.map(grow, range(folds)))
-    rows = None
-    for f in range(folds):
-        part = B.with_leaves(grown[f], encoded).select(
-            F.lit(f).alias("model"), (F.col("fold") != f).alias("is_train"), F.col(label).alias("label"), "leaves"
-        )
-        rows = part if rows is None else rows.unionByName(part)
-    leafed = _materialise(spark, rows, f"{folder}/leaves")
-    refit = B.refit(leafed, params)
-    # One row per (fold, round, side): bounded by folds x rounds x 2.
-    return spark.createDataFrame(
-        [(m, r, train, n, B.rmse(e, n)) for m, r, train, n, e in refit.errors],
-        "fold int, round int, is_train boolean, rows bigint, rmse double",
-    )
+    rows = prep.encode(train.withColumn("fold", fold_of(keys, folds, params.seed)), ["fold", label])
+    encoded = _materialise(spark, rows, f"{folder}/training_matrix", folds)
+    _, refit = _fit_models(spark, encoded, list(range(folds)), params, label, folder, parallelism)
+    encoded.unpersist()
+    return _fold_errors(spark, refit, folds)
 
 
 def cv_curve(errors: DataFrame) -> DataFrame:

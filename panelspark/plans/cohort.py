@@ -330,13 +330,13 @@ LABEL_MEDIAN_BY_POSITION_SQL = (
 )
 
 
-def label_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct contracts with their position coded 0..k-1 in sorted order."""
+def label_encode(spark: SparkSession, tables_dir: str, column: str = "position") -> DataFrame:
+    """Distinct contracts with a text column coded 0..k-1 in sorted order."""
     from panelspark.ml.prepare import LabelCodes
 
     contracts = C.distinct_contracts(Inputs(spark, tables_dir).contracts)
-    codes = LabelCodes.fit(contracts, "position")
-    return codes.transform(contracts, "code").select("otc_id", "year_signed", F.col("position").alias("value"), "code")
+    codes = LabelCodes.fit(contracts, column)
+    return codes.transform(contracts, "code").select("otc_id", "year_signed", F.col(column).alias("value"), "code")
 
 
 LABEL_ENCODE_SQL = (

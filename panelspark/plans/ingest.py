@@ -32,9 +32,9 @@ def clean_family(spark: SparkSession, tables_dir: str, family: str = "rushing_su
     return read_latest(spark, f"{root}/{family}")
 
 
-def snapshot_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean rushing player-seasons (latest export per player-season), published by season."""
-    clean = clean_family(spark, tables_dir, "rushing_summary")
+def snapshot_ingest(spark: SparkSession, tables_dir: str, family: str = "rushing_summary") -> DataFrame:
+    """Clean player-seasons of a family (latest export per player-season), published by season."""
+    clean = clean_family(spark, tables_dir, family)
     return clean.select("player", "player_id", "position", "team_name", "season", "pulled_at")
 
 
@@ -43,10 +43,10 @@ SNAPSHOT_INGEST_SQL = (
 )
 
 
-def season_from_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every raw rushing row tagged with the season of its export file (null if unreadable)."""
-    raw = Inputs(spark, tables_dir).raw("rushing_summary")
-    return S.with_season(raw, STEMS["rushing_summary"]).select("player_id", "source_file", "pulled_at", "season")
+def season_from_file(spark: SparkSession, tables_dir: str, family: str = "rushing_summary") -> DataFrame:
+    """Every raw row of a family tagged with the season of its export file (null if unreadable)."""
+    raw = Inputs(spark, tables_dir).raw(family)
+    return S.with_season(raw, STEMS[family]).select("player_id", "source_file", "pulled_at", "season")
 
 
 SEASON_FROM_FILE_SQL = f"SELECT player_id, source_file, pulled_at, season FROM {Q.tagged_sql('rushing_summary')}"
@@ -69,10 +69,9 @@ STACKED_FAMILIES_SQL = " UNION ALL ".join(
 )
 
 
-def restatement_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rushing player-seasons exported more than once, and whether the last export changed."""
-    raw = Inputs(spark, tables_dir).raw("rushing_summary")
-    return S.restatements(raw, STEMS["rushing_summary"])
+def restatement_audit(spark: SparkSession, tables_dir: str, family: str = "rushing_summary") -> DataFrame:
+    """Player-seasons of a family exported more than once, and whether the last export changed."""
+    return S.restatements(Inputs(spark, tables_dir).raw(family), STEMS[family])
 
 
 def _restatement_sql(family: str) -> str:

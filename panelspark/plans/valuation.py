@@ -14,6 +14,7 @@ from pyspark import StorageLevel
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelspark.functions.labels import is_valid_label
 from panelspark.ml import booster as B
@@ -208,10 +209,6 @@ def feature_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None
     return back.select("year_signed", LABEL, "draft_year", "draft_overall", "lag1_attempts")
 
 
-def valid_training_labels(df: DataFrame) -> DataFrame:
-    return df.where(is_valid_label(LABEL))
-
-
 class MissingLabel(ValueError):
     """Raised when a feature file lacks the label column."""
 
@@ -240,10 +237,11 @@ def model_stage(
         holdout.withColumn("holdout", F.lit(True)), allowMissingColumns=True
     )
     key_cols = [k for k in keys if k in table.columns]
-    fitted, in_sample = V.fit(spark, table, params, key_cols, folder=f"{out_dir}/model")
+    folds = key_cols if "player" in key_cols else []
+    fitted, in_sample, errors = V.fit_and_validate(
+        spark, table, params, key_cols, folder=f"{out_dir}/model", folds=V.CV_FOLDS if cross_validation else 0, fold_keys=folds
+    )
     if cross_validation:
-        folds = key_cols if "player" in key_cols else []
-        errors = V.cross_validate(spark, table, params, fold_keys=folds, folder=f"{out_dir}/cv")
         V.cv_curve(errors).write.mode("errorifexists").parquet(f"{out_dir}/cv_curve")
         curve = spark.read.parquet(f"{out_dir}/cv_curve")
         V.cv_summary(curve).write.mode("errorifexists").parquet(f"{out_dir}/cv_summary")
@@ -265,20 +263,33 @@ def write_feature_files(table: DataFrame, out_dir: str) -> tuple[str, str]:
     return write_csv(train, f"{out_dir}/training"), write_csv(holdout, f"{out_dir}/holdout")
 
 
-def fit_from_files(spark: SparkSession, train_path: str, holdout_path: str, out_dir: str, params: B.BoostParams = B.BoostParams()) -> DataFrame:
-    """The model stage on written feature files: headed CSVs with NA as missing, read by column
-    name (types inferred from the values)."""
-    train = read_csv(spark, train_path)
-    holdout = read_csv(spark, holdout_path)
-    return model_stage(spark, train, holdout, out_dir, params, keys=["year_signed"])
+def same_types(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """``rows`` with text columns cast to the type that ``other`` gives them: a column without any value is read as text."""
+    types = {f.name: f.dataType.simpleString() for f in other.schema}
+    return rows.select(*[
+        F.expr(f"try_cast(`{c}` AS {types[c]})").alias(c) if kind == "string" and types.get(c, "string") != "string" else F.col(f"`{c}`")
+        for c, kind in rows.dtypes
+    ])
+
+
+def fit_from_files(
+    spark: SparkSession, train_path: str, holdout_path: str, out_dir: str, params: B.BoostParams = B.BoostParams(), schema: StructType | None = None
+) -> DataFrame:
+    """The model stage on written feature files: headed CSVs with NA as missing, read by column name.
+
+    Without a ``schema``, types are inferred from the values of both files.
+    """
+    train, holdout = read_csv(spark, train_path, schema), read_csv(spark, holdout_path, schema)
+    return model_stage(spark, same_types(train, holdout), same_types(holdout, train), out_dir, params, keys=["year_signed"])
 
 
 def fit_from_feature_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the training and holdout feature files of the tables, then run the model stage on
     the files alone: estimates for the holdout rows, diagnostics written beside them."""
     root = f"{output_root(spark)}/feature-files-{run_id()}"
-    train_path, holdout_path = write_feature_files(lag_table(spark, tables_dir), root)
-    out = fit_from_files(spark, train_path, holdout_path, f"{root}/model-stage")
+    table = lag_table(spark, tables_dir)
+    train_path, holdout_path = write_feature_files(table, root)
+    out = fit_from_files(spark, train_path, holdout_path, f"{root}/model-stage", schema=table.drop("player", "holdout").schema)
     return out.select("year_signed", LABEL, "estimated_apy_cap_pct", "estimated_apy_millions")
 
 
