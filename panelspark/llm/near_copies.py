@@ -5,7 +5,7 @@ nearly all pairs of texts are at distance 1, where no pivot tells them apart. Re
 formed around shingles, rarest first: texts within the distance limit differ in so few shingles that
 they must share one among the first n - ceil(SIMILAR * n) + 1 of each (n: shingles of the text). A
 text is replicated into the regions of those shingles only, and one with too few shingles in any
-other text enters no region at all.
+other text enters no region at all. Of regions with the same texts only one is kept.
 
 In each region one text is the pivot. All others are measured against it exactly, and those within the
 limit are linked. Regions that still hold several components are joined again around other pivots.
@@ -30,9 +30,6 @@ from panelspark.llm.totals import corpus_totals, grouped, with_answers
 SHINGLE = 5
 #: Percent of the union that two sets must share.
 SIMILAR = 75
-#: Most regions a text enters, those of lowest hash. Two linked texts share most of theirs, so that they
-#: miss each other in all of so many is less likely than one in a million even if half of what they differ in is rare.
-REGIONS = 60
 #: Further pivots tried in regions that still hold several components before the rest is compared.
 TURNS = 2
 #: Bits of a set's parity sketch.
@@ -83,7 +80,7 @@ def described(block: tb.Block, totals: np.ndarray) -> pa.Table:
         window = len(part) - -(-SIMILAR * len(part) // 100) + 1
         order = np.lexsort((part, often))[:window]
         sets[i] = np.unique((part >> np.uint64(32)).astype(np.uint32)).tobytes()
-        regions[i] = np.sort(tb.mix(part[order][often[order] > 1]))[:REGIONS].view(np.int64)
+        regions[i] = tb.mix(part[order][often[order] > 1]).view(np.int64)
         sketches[i] = np.packbits(np.bincount((part & np.uint64(SKETCH - 1)).astype(np.int64), minlength=SKETCH).astype(np.uint8) & 1).view(np.int64)
     return pa.table({
         "doc_id": block.rows.column("doc_id"), "size": pa.array(size, pa.int64()), "class": pa.array(same),
@@ -139,6 +136,12 @@ def joined_by(links: DataFrame, known: DataFrame) -> DataFrame:
     return stored(renamed.union(wider).distinct(), "components")
 
 
+def distinct_regions(regions: DataFrame) -> DataFrame:
+    """``region`` and ``pivot``, its smallest class, of one region for every set of two or more classes that share any."""
+    members = regions.groupBy("region").agg(F.min("class").alias("pivot"), F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("class")).alias("members"))
+    return members.where("n > 1").groupBy("pivot", "n", "members").agg(F.min("region").alias("region")).select("region", "pivot")
+
+
 def mixed(regions: DataFrame, components: DataFrame) -> DataFrame:
     """Regions whose texts are of different components, with a column ``component``."""
     members = regions.select("region", "class", "size", "distance").join(components, "class", "left").withColumn("component", F.coalesce("component", "class"))
@@ -167,8 +170,7 @@ def linked(docs: DataFrame) -> DataFrame:
     known = stored(with_answers(docs, [(totals, np.uint16)], described, f"doc_id {kind}, size long, class long, shingles binary, regions array<long>, sketch array<long>"), "shingles")
     sets = known.where("shingles is not null").groupBy("class").agg(F.first("size").alias("size"), F.first("shingles").alias("shingles"))
     regions = known.where("regions is not null").select("class", "size", "regions").dropDuplicates(["class"]).select("class", "size", F.explode("regions").alias("region"))
-    shared = regions.groupBy("region").agg(F.min("class").alias("pivot"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    regions = stored(regions.join(shared, "region"), "regions")
+    regions = stored(regions.join(distinct_regions(regions), "region"), "regions")
     stars = stored(measured(regions.where("class != pivot").select(F.col("class").alias("a"), F.col("pivot").alias("b")).distinct(), sets), "measured")
     final = components(stars.where("linked").select("a", "b"))
     away = stars.select(F.col("a").alias("class"), F.col("b").alias("pivot"), "distance")
