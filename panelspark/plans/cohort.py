@@ -12,7 +12,7 @@ from panelspark.operators import history as H
 from panelspark.operators.lags import long_history
 from panelspark.operators.panel import LAG_MEASURES, PANEL_MEASURES
 from panelspark.plans import sqltext as Q
-from panelspark.plans.common import Inputs, default_holdout
+from panelspark.plans.common import Inputs
 
 _PANEL = Q.panel_sql(PANEL_MEASURES)
 _COHORT = Q.cohort_sql(PANEL_MEASURES)
@@ -306,11 +306,13 @@ VALID_LABEL_FILTER_SQL = f"SELECT otc_id, year_signed, position, apy_cap_pct FRO
 def holdout_split(spark: SparkSession, tables_dir: str, holdout_players: list[str] | None = None) -> DataFrame:
     """Distinct contracts tagged 'holdout' (listed players) or 'train' (other named players).
 
-    Without a list, the held-out player is the one the valuation holds out by default.
+    Without a list, the player with the most contracts is held out, the first by name among equals.
     """
-    inputs = Inputs(spark, tables_dir)
-    names = default_holdout(inputs) if holdout_players is None else holdout_players
-    contracts = C.distinct_contracts(inputs.contracts)
+    contracts = C.distinct_contracts(Inputs(spark, tables_dir).contracts)
+    names = holdout_players
+    if names is None:
+        most = contracts.where("player is not null").groupBy("player").count().orderBy(F.desc("count"), "player").first()
+        names = [most["player"]] if most else []
     return C.holdout_parts(contracts, names).select("otc_id", "player", "year_signed", "apy_cap_pct", "part")
 
 
