@@ -1,16 +1,17 @@
 """Benchmark questions found in documents, also with other numbers, names or units.
 
 Texts are cut into tokens and turned into templates: numbers, capitalised words within a sentence and
-units after a number become typed placeholders. Windows of ``WINDOW`` template tokens are hashed and
-looked up among those of the benchmark. A question counts as leaked if the share of its windows found
-in one document reaches ``SIMILAR`` and its slots are consistent: along one alignment, a value of the
-question always stands for the same value in the document, and the other way round. That is what a
-question with new parameters looks like, and what a chance mix of placeholders does not.
+units after a number become typed placeholders. Windows of ``WINDOW`` tokens are hashed and looked up
+among those of the benchmark, once as they stand and once as templates. A question counts as leaked if
+the share of its own windows found in one document reaches ``SIMILAR``, or that of its template windows
+with consistent slots: along one alignment, a value of the question always stands for the same value in
+the document. That is what a question with new parameters looks like, and what a chance mix of
+placeholders does not.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -84,64 +85,116 @@ def tokens(block: tb.Block) -> Tokens:
 
 
 def windows(found: Tokens) -> tuple[np.ndarray, np.ndarray]:
-    """First token and hash of every window that lies in one document and has enough literal tokens."""
-    hashes = tb.window_hashes(found.template, WINDOW)
+    """First token and hash of every template window that lies in one document and has enough literal tokens."""
+    first, hashes = own_windows(found.doc, found.template)
     slots = np.concatenate([[0], np.cumsum(found.slot)])
-    first = np.flatnonzero((found.doc[: len(hashes)] == found.doc[WINDOW - 1 :]) & (slots[WINDOW:] - slots[:-WINDOW] <= WINDOW - LITERAL)) if len(hashes) else np.zeros(0, np.int64)
+    usable = slots[first + WINDOW] - slots[first] <= WINDOW - LITERAL
+    return first[usable], hashes[usable]
+
+
+def own_windows(doc: np.ndarray, items: np.ndarray, length: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
+    """First token and hash of every window of ``length`` items that lies in one document."""
+    hashes = tb.window_hashes(items, length)
+    first = np.flatnonzero(doc[: len(hashes)] == doc[length - 1 :]) if len(hashes) else np.zeros(0, np.int64)
     return first, hashes[first]
 
 
+class Index(NamedTuple):
+    """Windows of the questions by hash: their first token, their question, distinct windows by question, and a coarse filter."""
+
+    hashes: np.ndarray
+    first: np.ndarray
+    item: np.ndarray
+    total: np.ndarray
+    seen: np.ndarray
+
+
+def index(doc: np.ndarray, first: np.ndarray, hashes: np.ndarray, questions: int) -> Index:
+    order = np.lexsort((doc[first], hashes))
+    first, hashes = first[order], hashes[order]
+    item = doc[first]
+    new = np.ones(len(first), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (item[1:] != item[:-1])
+    seen = np.zeros(1 << 24, bool)
+    seen[hashes >> np.uint64(40)] = True
+    return Index(hashes, first, item, np.bincount(item[new], minlength=questions), seen)
+
+
+def hits(known: Index, doc: np.ndarray, at: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Document, question, matched entries of the index and their places in the text, where enough windows match."""
+    near = known.seen[keys >> np.uint64(40)]
+    at, keys = at[near], keys[near]
+    low = np.searchsorted(known.hashes, keys)
+    count = np.searchsorted(known.hashes, keys, "right") - low
+    match = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+    there = np.repeat(at, count)
+    if not len(there):
+        return
+    pair = doc[there] * len(known.total) + known.item[match]
+    order = np.argsort(pair, kind="stable")
+    begins = np.flatnonzero(np.diff(pair[order], prepend=-1))
+    ends = np.append(begins[1:], len(order))
+    enough = ends - begins >= SIMILAR * known.total[known.item[match[order[begins]]]]
+    for begin, end in zip(begins[enough].tolist(), ends[enough].tolist()):
+        members = order[begin:end]
+        yield int(doc[there[members[0]]]), int(known.item[match[members[0]]]), match[members], there[members]
+
+
 def consistent(question: Tokens, text: Tokens, at: np.ndarray, there: np.ndarray) -> np.ndarray:
-    """Which matched windows (token in the question, token in the text) lie on an alignment with consistent slots."""
-    good = np.zeros(len(at), bool)
+    """Which matched windows (token in the question, token in the text) hold no slot with conflicting values.
+
+    A slot conflicts if its value in the question stands for several values along one alignment.
+    Several values of the question may become the same one.
+    """
+    good = np.ones(len(at), bool)
     for shift in np.unique(there - at):
         on = np.flatnonzero(there - at == shift)
-        covered = np.unique((at[on][:, None] + np.arange(WINDOW)).ravel())
-        covered = covered[question.slot[covered]]
-        pairs = set(zip(question.value[covered].tolist(), text.value[covered + shift].tolist()))
-        good[on] = len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs})
+        spots = at[on][:, None] + np.arange(WINDOW)
+        slot, value = question.slot[spots], question.value[spots]
+        pairs = set(zip(value[slot].tolist(), text.value[spots + shift][slot].tolist()))
+        times = Counter(a for a, _ in pairs)
+        several = np.array([a for a, n in times.items() if n > 1], np.uint64)
+        good[on] = ~(slot & np.isin(value, several)).any(axis=1)
     return good
 
 
+def differing(question: Tokens, text: Tokens, at: np.ndarray, there: np.ndarray) -> int:
+    """Tokens of a question that stand unchanged on none of the alignments on which its windows match."""
+    spots = np.arange(np.searchsorted(question.doc, question.doc[at[0]]), np.searchsorted(question.doc, question.doc[at[0]], "right"))
+    begin, end = np.searchsorted(text.doc, text.doc[there[0]]), np.searchsorted(text.doc, text.doc[there[0]], "right")
+    same = np.zeros(len(spots), bool)
+    for shift in np.unique(there - at):
+        inside = (spots + shift >= begin) & (spots + shift < end)
+        same[inside] |= question.value[spots[inside]] == text.value[spots[inside] + shift]
+    return int((~same).sum())
+
+
 def found_in(docs: DataFrame, questions: pa.RecordBatch) -> DataFrame:
-    """Leaks of a bounded set of questions (item_id, text): doc_id, item_id, share of windows found, changed slots."""
+    """Leaks of a bounded set of questions (item_id, text): doc_id, item_id, share of windows found, changed tokens."""
     ids = questions.column("item_id").to_pylist()
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked = tokens(next(tb.blocks([questions], size=1 << 62)))
-        first, hashes = windows(asked)
-        order = np.argsort(hashes, kind="stable")
-        first, hashes = first[order], hashes[order]
-        item = asked.doc[first]
-        total = np.zeros(len(ids), np.int64)
-        np.add.at(total, np.unique(np.stack([item, hashes.view(np.int64)]), axis=1)[0], 1)
-        seen = np.zeros(1 << 24, bool)
-        seen[hashes >> np.uint64(40)] = True
+        templates = index(asked.doc, *windows(asked), len(ids))
+        copies = index(asked.doc, *own_windows(asked.doc, asked.value), len(ids))
         for block in tb.blocks(batches):
             text = tokens(block)
-            at, keys = windows(text)
-            near = seen[keys >> np.uint64(40)]
-            at, keys = at[near], keys[near]
-            low, high = np.searchsorted(hashes, keys), np.searchsorted(hashes, keys, "right")
-            count = high - low
-            match = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-            groups = defaultdict(list)
-            for i, (d, q) in enumerate(zip(np.repeat(text.doc[at], count).tolist(), item[match].tolist())):
-                groups[d, q].append(i)
-            there, rows = np.repeat(at, count), []
-            for (d, q), members in groups.items():
-                if len(members) < SIMILAR * total[q]:
+            found = {}
+            for d, q, match, there in hits(copies, text.doc, *own_windows(text.doc, text.value)):
+                share = len(np.unique(copies.hashes[match])) / copies.total[q]
+                if share >= SIMILAR:
+                    found[d, q] = share, differing(asked, text, copies.first[match], there)
+            for d, q, match, there in hits(templates, text.doc, *windows(text)):
+                if (d, q) in found:
                     continue
-                members = np.array(members)
-                kept = members[consistent(asked, text, first[match[members]], there[members])]
-                share = len(np.unique(hashes[match[kept]])) / total[q]
+                kept = consistent(asked, text, templates.first[match], there)
+                share = len(np.unique(templates.hashes[match[kept]])) / templates.total[q]
                 if share >= SIMILAR:
-                    span = (first[match[kept]][:, None] + np.arange(WINDOW)).ravel()
-                    other = (there[kept][:, None] + np.arange(WINDOW)).ravel()
-                    rows.append((d, ids[q], share, int(len(np.unique(span[asked.value[span] != text.value[other]])))))
-            if rows:
-                doc, question, share, changed = zip(*rows)
-                yield pa.RecordBatch.from_arrays([block.rows.column("doc_id").take(pa.array(doc)), pa.array(question, questions.schema.field("item_id").type), pa.array(share, pa.float64()), pa.array(changed, pa.int64())], ["doc_id", "item_id", "share", "changed"])
+                    found[d, q] = share, differing(asked, text, templates.first[match[kept]], there[kept])
+            if found:
+                doc, question = zip(*found)
+                share, changed = zip(*found.values())
+                yield pa.RecordBatch.from_arrays([block.rows.column("doc_id").take(pa.array(doc)), pa.array([ids[q] for q in question], questions.schema.field("item_id").type), pa.array(share, pa.float64()), pa.array(changed, pa.int64())], ["doc_id", "item_id", "share", "changed"])
 
     types = {**dict(docs.dtypes), "item_id": "long" if pa.types.is_integer(questions.schema.field("item_id").type) else "string"}
     return docs.select("doc_id", "text").mapInArrow(search, f"doc_id {types['doc_id']}, item_id {types['item_id']}, share double, changed long")

@@ -115,6 +115,15 @@ def test_leaks_with_new_parameters_but_not_with_mixed_slots(spark, empty):
     assert leaks.leaks(empty, asked).count() == 0 and leaks.leaks(df, asked.limit(0)).count() == 0
 
 
+def test_leaks_whose_values_become_equal_or_differ_once(spark):
+    # Questions made up for the test.
+    apples = "Tell me how many apples are left when a boy picks 3 apples from one tree and then 5 apples from the other tree"
+    walk = "The path by the lake is 40 long and the path by the wood is also 40 long so how far does a walker get who takes first the one and then the other path"
+    df = spark.createDataFrame([(1, apples.replace("3", "4").replace("5", "4")), (2, walk.replace("40", "70", 1))], "doc_id long, text string")
+    asked = spark.createDataFrame([(1, apples), (2, walk)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.changed) for r in leaks.leaks(df, asked).collect()} == {(1, 1, 2), (2, 2, 1)}
+
+
 def test_packing_keeps_every_word_and_no_conflict(docs):
     rows = packing.packed(docs, packing.word_count(), F.xxhash64("text"), room=128, group=20, per_source=3).toPandas()
     words = {i: len(re.findall(WORD, t or "")) for i, t in texts().items()}
