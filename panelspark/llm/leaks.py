@@ -1,7 +1,7 @@
 """Benchmark questions found in documents, also with other numbers, names or units.
 
-Texts are cut into tokens and turned into templates: numbers, capitalised words within a sentence and
-units after a number become typed placeholders. Windows of ``WINDOW`` tokens are hashed and looked up
+Texts are cut into tokens and turned into templates: numbers, names (runs of capitalised words within a
+sentence) and units after a number become typed placeholders. Windows of ``WINDOW`` tokens are hashed and looked up
 among those of the benchmark, once as they stand and once as templates. A question counts as leaked if
 the share of its own windows found in one document reaches ``SIMILAR``, or that of its template windows
 with consistent slots: along one alignment, a value of the question always stands for the same value in
@@ -35,6 +35,8 @@ UNITS = (
     "s sec seconds min minutes h hours days weeks months years kmh mph usd eur dollars euros cents percent pounds"
 ).split()
 
+#: Template hashes of placeholders.
+NUMBER, UNIT, NAME = np.uint64(1), np.uint64(2), np.uint64(3)
 LETTER, DIGIT, MARK = 1, 2, 4
 KIND = np.array([
     DIGIT if 48 <= b <= 57 else LETTER if b >= 128 or 65 <= b <= 90 or 97 <= b <= 122 else MARK if b in b".!?:\n" else 0 for b in range(256)
@@ -80,7 +82,7 @@ def tokens(block: tb.Block) -> Tokens:
     unit = np.zeros(len(starts), bool)
     after = np.flatnonzero(number[:-1]) + 1
     unit[after] = (doc[after] == doc[after - 1]) & np.isin(value[after], UNIT_HASHES)
-    template = np.where(number, np.uint64(1), np.where(unit, np.uint64(2), np.where(name, np.uint64(3), value)))
+    template = np.where(number, NUMBER, np.where(unit, UNIT, np.where(name, NAME, value)))
     return Tokens(doc, template, value, number | unit | name)
 
 
@@ -92,6 +94,19 @@ def windows(found: Tokens) -> tuple[np.ndarray, np.ndarray]:
     return first[usable], hashes[usable]
 
 
+def names_joined(found: Tokens) -> Tokens:
+    """Tokens with every run of adjacent names as one, so that a name may give way to a longer or shorter one."""
+    name = found.template == NAME
+    joined = np.zeros(len(name), bool)
+    joined[1:] = name[1:] & name[:-1] & (found.doc[1:] == found.doc[:-1])
+    if not joined.any():
+        return found
+    first = np.flatnonzero(~joined)
+    place = np.arange(len(name)) - np.repeat(first, np.diff(first, append=len(name)))
+    part = np.where(joined, tb.mix(found.value + place.astype(np.uint64) * tb.WINDOW_BASE), found.value)
+    return Tokens(found.doc[first], found.template[first], np.add.reduceat(part, first), found.slot[first])
+
+
 def own_windows(doc: np.ndarray, items: np.ndarray, length: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
     """First token and hash of every window of ``length`` items that lies in one document."""
     hashes = tb.window_hashes(items, length)
@@ -175,7 +190,8 @@ def found_in(docs: DataFrame, questions: pa.RecordBatch) -> DataFrame:
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked = tokens(next(tb.blocks([questions], size=1 << 62)))
-        templates = index(asked.doc, *windows(asked), len(ids))
+        model = names_joined(asked)
+        templates = index(model.doc, *windows(model), len(ids))
         copies = index(asked.doc, *own_windows(asked.doc, asked.value), len(ids))
         for block in tb.blocks(batches):
             text = tokens(block)
@@ -184,13 +200,14 @@ def found_in(docs: DataFrame, questions: pa.RecordBatch) -> DataFrame:
                 share = len(np.unique(copies.hashes[match])) / copies.total[q]
                 if share >= SIMILAR:
                     found[d, q] = share, differing(asked, text, copies.first[match], there)
+            text = names_joined(text)
             for d, q, match, there in hits(templates, text.doc, *windows(text)):
                 if (d, q) in found:
                     continue
-                kept = consistent(asked, text, templates.first[match], there)
+                kept = consistent(model, text, templates.first[match], there)
                 share = len(np.unique(templates.hashes[match[kept]])) / templates.total[q]
                 if share >= SIMILAR:
-                    found[d, q] = share, differing(asked, text, templates.first[match[kept]], there[kept])
+                    found[d, q] = share, differing(model, text, templates.first[match[kept]], there[kept])
             if found:
                 doc, question = zip(*found)
                 share, changed = zip(*found.values())

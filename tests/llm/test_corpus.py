@@ -124,6 +124,16 @@ def test_leaks_whose_values_become_equal_or_differ_once(spark):
     assert {(r.doc_id, r.item_id, r.changed) for r in leaks.leaks(df, asked).collect()} == {(1, 1, 2), (2, 2, 1)}
 
 
+def test_leaks_with_longer_and_shorter_names(spark):
+    # Questions made up for the test.
+    train = "A train leaves Rome at 9 and covers 300 km in 3 hours"
+    trip = "On the way from New York to Oslo the driver Ann Lee stops twice and then in San Juan del Sur once more"
+    longer = trip.replace("New York", "Bern").replace("Oslo", "Los Angeles").replace("Ann Lee", "Bo")
+    df = spark.createDataFrame([(1, train.replace("Rome", "New York")), (2, longer)], "doc_id long, text string")
+    asked = spark.createDataFrame([(1, train), (2, trip)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.changed) for r in leaks.leaks(df, asked).collect()} == {(1, 1, 1), (2, 2, 3)}
+
+
 def test_packing_keeps_every_word_and_no_conflict(docs):
     rows = packing.packed(docs, packing.word_count(), F.xxhash64("text"), room=128, group=20, per_source=3).toPandas()
     words = {i: len(re.findall(WORD, t or "")) for i, t in texts().items()}
