@@ -4,7 +4,8 @@ Texts are cut into tokens and turned into templates: numbers, names (runs of cap
 sentence) and units after a number become typed placeholders. Windows of ``WINDOW`` tokens are hashed and looked up
 among those of the benchmark, once as they stand and once as templates. A question counts as leaked if
 the share of its own windows found in one document reaches ``SIMILAR``, or that of its template windows
-with consistent slots: along one alignment, a value of the question always stands for the same value in
+with consistent slots. Questions shorter than a window count if all their tokens stand in a row.
+Slots are consistent if, along one alignment, a value of the question always stands for the same value in
 the document. That is what a question with new parameters looks like, and what a chance mix of
 placeholders does not.
 """
@@ -43,6 +44,12 @@ KIND = np.array([
 ], np.uint8)
 
 
+#: Code points of scripts written without spaces, first and last: Thai to Tibetan, Burmese, Khmer, Han and kana.
+UNSPACED = np.array([(0x0E00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x2E80, 0x312F), (0x31A0, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF)])
+#: Code points of the marks between their sentences and words, and of full-width ones.
+BREAKS = np.array([(0x3000, 0x3004), (0x3008, 0x3020), (0x3030, 0x3030), (0x30FB, 0x30FB), (0xFF01, 0xFF0F), (0xFF1A, 0xFF20), (0xFF3B, 0xFF40), (0xFF5B, 0xFF65)])
+
+
 class Tokens(NamedTuple):
     """Tokens of a block: their document, template hash, own hash, and whether a placeholder stands for them."""
 
@@ -61,15 +68,42 @@ def hashed(words: Iterable[str]) -> np.ndarray:
 UNIT_HASHES = hashed(UNITS)
 
 
+def within(codes: np.ndarray, ranges: np.ndarray) -> np.ndarray:
+    """Which code points lie in one of the ascending ranges."""
+    place = np.searchsorted(ranges[:, 0], codes, "right") - 1
+    return (place >= 0) & (codes <= ranges[place, 1])
+
+
+def long_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, length in bytes and code point of every character of three or four bytes."""
+    at = np.flatnonzero(data >= 0xE0)
+    four = data[at] >= 0xF0
+    part = np.append(data, np.zeros(3, np.uint8))[at[:, None] + np.arange(4)].astype(np.int64) & 63
+    code = (part[:, 0] & 15) << 12 | part[:, 1] << 6 | part[:, 2]
+    return at, 3 + four, np.where(four, (part[:, 0] & 7) << 18 | part[:, 1] << 12 | part[:, 2] << 6 | part[:, 3], code)
+
+
 def tokens(block: tb.Block) -> Tokens:
-    """Cut texts at everything but letters and digits; points and commas within numbers stay."""
+    """Cut texts at everything but letters and digits; points and commas within numbers stay.
+
+    Every character of a script without spaces is a token.
+    """
     kind = KIND[block.data]
     inside = (kind & (LETTER | DIGIT)) > 0
     digit = kind == DIGIT
     point = (block.data == 44) | (block.data == 46)
     if len(point) > 2:
         inside[1:-1] |= point[1:-1] & digit[:-2] & digit[2:]
-    starts, ends, doc = tb.runs(inside, block.offsets)
+    at, length, code = long_characters(block.data)
+    if len(at):
+        mark, alone = within(code, BREAKS), within(code, UNSPACED)
+        for step in range(3):
+            inside[at[mark] + step] = False
+        cuts = np.unique(np.concatenate([block.offsets, at[alone], (at + length)[alone]]))
+        starts, ends, _ = tb.runs(inside, cuts)
+        doc = np.searchsorted(block.offsets, starts, "right") - 1
+    else:
+        starts, ends, doc = tb.runs(inside, block.offsets)
     value = tb.word_hashes(tb.LOWER[block.data], starts, ends)
     if not len(starts):
         return Tokens(doc, value, value, np.zeros(0, bool))
@@ -192,14 +226,20 @@ def found_in(docs: DataFrame, questions: pa.RecordBatch) -> DataFrame:
         asked = tokens(next(tb.blocks([questions], size=1 << 62)))
         model = names_joined(asked)
         templates = index(model.doc, *windows(model), len(ids))
-        copies = index(asked.doc, *own_windows(asked.doc, asked.value), len(ids))
+        sizes = np.minimum(np.bincount(asked.doc, minlength=len(ids)), WINDOW)
+        copies = {}
+        for length in np.unique(sizes[sizes > 0]).tolist():
+            first, hashes = own_windows(asked.doc, asked.value, length)
+            whole = sizes[asked.doc[first]] == length
+            copies[length] = index(asked.doc, first[whole], hashes[whole], len(ids))
         for block in tb.blocks(batches):
             text = tokens(block)
             found = {}
-            for d, q, match, there in hits(copies, text.doc, *own_windows(text.doc, text.value)):
-                share = len(np.unique(copies.hashes[match])) / copies.total[q]
-                if share >= SIMILAR:
-                    found[d, q] = share, differing(asked, text, copies.first[match], there)
+            for length, known in copies.items():
+                for d, q, match, there in hits(known, text.doc, *own_windows(text.doc, text.value, length)):
+                    share = len(np.unique(known.hashes[match])) / known.total[q]
+                    if share >= SIMILAR:
+                        found[d, q] = share, differing(asked, text, known.first[match], there)
             text = names_joined(text)
             for d, q, match, there in hits(templates, text.doc, *windows(text)):
                 if (d, q) in found:
@@ -221,7 +261,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, at_once: int = ITEMS_AT_ONCE) -
     """One row for each document and benchmark question that it holds: doc_id, item_id, share, changed.
 
     ``changed`` counts tokens that differ from the question's, so 0 means a copy. Questions of fewer
-    than ``WINDOW`` tokens, null texts and empty texts match nothing. The benchmark goes through in
+    than ``WINDOW`` tokens are found as exact copies only; null and empty texts match nothing. The benchmark goes through in
     passes of ``at_once`` questions, so its size does not bear on a task's memory.
     """
     asked = benchmark.where("text is not null").select("item_id", "text").distinct()

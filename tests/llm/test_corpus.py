@@ -134,6 +134,16 @@ def test_leaks_with_longer_and_shorter_names(spark):
     assert {(r.doc_id, r.item_id, r.changed) for r in leaks.leaks(df, asked).collect()} == {(1, 1, 1), (2, 2, 3)}
 
 
+def test_leaks_of_short_numeric_and_unspaced_questions(spark):
+    # Questions made up for the test.
+    asked = {1: "What is 15 + 12?", 2: "12 + 15 + 17 + 19 - 21 * 3 = ?", 3: "小明有3个苹果，又买了5个苹果，现在一共有多少个苹果？", 4: "りんごは何個？", 5: "!?"}
+    held = {i: f"Intro, {text} And more." for i, text in asked.items()}
+    held |= {6: "前文。" + asked[3].replace("3", "14").replace("5", "9") + "后文", 7: "What is 15 + 13?", 8: "小明有书", 9: "这里。りんごは何個。あと"}
+    df = spark.createDataFrame(list(held.items()), "doc_id long, text string").coalesce(1)
+    found = leaks.leaks(df, spark.createDataFrame(list(asked.items()), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.changed) for r in found} == {(1, 1, 0), (2, 2, 0), (3, 3, 0), (4, 4, 0), (6, 3, 2), (9, 4, 0)}
+
+
 def test_packing_keeps_every_word_and_no_conflict(docs):
     rows = packing.packed(docs, packing.word_count(), F.xxhash64("text"), room=128, group=20, per_source=3).toPandas()
     words = {i: len(re.findall(WORD, t or "")) for i, t in texts().items()}
