@@ -2,9 +2,9 @@
 
 A term enters the lexicon if the share of documents that hold it lies in a band: words of every
 document say nothing about one, and words of a single document are often typing errors. Each of
-``slots`` random rankings thins the lexicon again and again until one more step would leave the
-document no term; the term that is left gives the slot's hash. Two documents agree on a slot about as
-often as a lexicon term of either is a term of both, so the share of equal slots is the likeness.
+``slots`` fixed random subsets of the lexicon gives one hash: that of all the document's terms in the
+subset, sorted. Two documents agree on a slot if they hold the same terms of its subset, so the share
+of equal slots is their likeness; an edit changes only the slots whose subsets hold a changed term.
 
 Only DataFrame functions run here: words are exploded and folded back into one row per document
 before any shuffle, and the lexicon is broadcast. Its size has a bound that does not grow with the
@@ -21,6 +21,8 @@ from panelspark.llm.documents import WORD_BREAK, row_key, stored, table
 #: Shares of documents between which a term counts.
 BAND = (0.001, 0.05)
 SLOTS = 24
+#: Each subset holds about one in so many terms of the lexicon.
+ONE_IN = 32
 #: Ranges of doc_id within which documents are put in order; bounds a driver-side list.
 RANGES = 200
 
@@ -38,21 +40,25 @@ def lexicon(docs: DataFrame, band: tuple[float, float] = BAND) -> DataFrame:
     return held.join(F.broadcast(total)).where(share.between(*band)).select("term")
 
 
-def fingerprints(texts: DataFrame, lexicon: DataFrame, slots: int = SLOTS) -> DataFrame:
+def fingerprints(texts: DataFrame, lexicon: DataFrame, slots: int = SLOTS, one_in: int = ONE_IN) -> DataFrame:
     """One row per ``key``, from columns ``key`` and ``text``: the key and ``slots``, an array of 32-bit hashes.
 
-    Documents without any lexicon term fall back on all their terms, so equal texts, empty ones
-    too, always have equal fingerprints.
+    A slot whose subset holds none of a document's terms falls back on all the terms of its text, so
+    equal texts, empty ones too, always have equal fingerprints, and others do not agree by lack of terms.
     """
-    words = texts.select("key", F.explode(terms(F.col("text"))).alias("word")).select("key", F.xxhash64("word").alias("term"))
+    split = texts.select("key", terms(F.col("text")).alias("words"))
+    # The null at the end keeps documents without lexicon terms.
+    words = split.select("key", F.xxhash64(F.sort_array("words")).alias("all"), F.explode(F.concat("words", F.array(F.lit(None).cast("string")))).alias("word"))
+    hashed = words.select("key", "all", F.when(F.col("word").isNotNull(), F.xxhash64("word")).alias("term"))
     listed = F.broadcast(lexicon.select("term", F.lit(True).alias("listed")))
+    held = hashed.join(listed, "term", "left").where("listed or term is null")
+    held = held.groupBy("key").agg(F.min("all").alias("all"), F.sort_array(F.collect_set("term")).alias("terms"))
 
-    def rank(slot: int) -> Column:
-        drawn = F.shiftrightunsigned(F.xxhash64("term", F.lit(slot)), 1)
-        return F.when(F.col("listed"), -drawn - 1).otherwise(drawn)  # below zero: lexicon terms come first
+    def drawn(slot: int) -> Column:
+        return F.filter("terms", lambda term: F.pmod(F.xxhash64(term, F.lit(slot)), F.lit(one_in)) == 0)
 
-    lowest = words.join(listed, "term", "left").groupBy("key").agg(*(F.min(rank(slot)).alias(f"low{slot}") for slot in range(slots)))
-    return lowest.select("key", F.array(*(F.hash(f"low{slot}") for slot in range(slots))).alias("slots"))
+    subsets = held.select("key", "all", *(drawn(slot).alias(f"subset{slot}") for slot in range(slots)))
+    return subsets.select("key", F.array(*(F.when(F.size(f"subset{slot}") > 0, F.hash(f"subset{slot}")).otherwise(F.hash("all")) for slot in range(slots))).alias("slots"))
 
 
 def likeness(left: Column, right: Column, slots: int = SLOTS) -> Column:

@@ -185,3 +185,11 @@ def test_fingerprints_of_equal_texts_are_equal(docs):
     assert found[3] == found[43] and found[40] == found[41] and set(found) == set(texts())
     alike = [sum(a == b for a, b in zip(found[x], found[y])) for x, y in ((3, 44), (3, 9))]
     assert alike[0] > alike[1]
+
+
+def test_fingerprints_hold_every_term_of_their_subset(spark):
+    rows = [(1, "a b c d"), (2, "d c  b a a"), (3, "a b c e"), (4, "x"), (5, "y")]
+    df = spark.createDataFrame(rows, "key long, text string")
+    terms = spark.createDataFrame([(w,) for w in "abcde"], "word string").select(F.xxhash64("word").alias("term"))
+    found = {r.key: r.slots for r in imatch.fingerprints(df, terms, slots=8, one_in=1).collect()}
+    assert found[1] == found[2] and not set(found[1]) & set(found[3]) and not set(found[4]) & set(found[5])
