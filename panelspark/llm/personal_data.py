@@ -5,7 +5,7 @@ that the strict patterns miss, such as phone numbers without a country prefix. A
 classifier learns from a bounded sample of candidates, confirmed where a strict match overlaps them,
 by their format (digits, groups, separators) and context (what stands before and after), never by the
 strict patterns themselves. A candidate joins the result if it scores as high as all but
-``MISSED`` of the confirmed held-out candidates of its kind.
+``MISSED`` of the confirmed held-out candidates of its generator, and 0.5 at least.
 
 Only DataFrame functions and Spark ML run here. Patterns use possessive runs and look back one
 character, so a long run of letters or digits is read once.
@@ -13,6 +13,8 @@ character, so a long run of letters or digits is read once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -35,7 +37,7 @@ LOOSE = {
     "number": r"(?<![A-Za-z0-9.+-])[+(]?[0-9][\x20().0-9-]{5,40}[0-9](?![A-Za-z0-9])",
 }
 FEATURES = ["digits", "length", "spaces", "dashes", "dots", "brackets", "groups", "longest", "check_digit", "after_word", "after_mark", "before_mark"]
-#: Candidates the classifier may learn from.
+#: Candidates of each generator that the classifier may learn from.
 SAMPLE = 20_000
 #: Share of confirmed held-out candidates that may score below the threshold.
 MISSED = 0.1
@@ -125,20 +127,27 @@ def described(found: DataFrame) -> DataFrame:
 
 
 def chosen(candidates: DataFrame, sample: int = SAMPLE, missed: float = MISSED) -> DataFrame:
-    """Candidates outside strict spans that the boosted trees take for personal data."""
+    """Candidates outside strict spans that the boosted trees take for personal data.
+
+    Each generator has a sample of its own to learn from, so a frequent one does not crowd out a rare
+    one. Thresholds come from all held-out candidates.
+    """
     draw = F.xxhash64("key", "start", "maker")
-    learn = stored(candidates.orderBy(draw).limit(sample).withColumn("held_out", F.pmod(F.xxhash64("start", "key"), F.lit(4)) == 0), "sample")
+    held_out = F.pmod(F.xxhash64("start", "key"), F.lit(4)) == 0
+    samples = [candidates.where((F.col("maker") == maker) & ~held_out).orderBy(draw).limit(sample) for maker in LOOSE]
+    learn = stored(reduce(DataFrame.unionByName, samples), "sample")
     none = candidates.where("label = 0").select("key", "maker", "start", "end", "digits")
-    if learn.where("not held_out").agg(F.count_distinct("label")).first()[0] < 2:
+    if learn.agg(F.count_distinct("label")).first()[0] < 2:
         return none.limit(0)
     vector = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    trees = GBTClassifier(maxIter=8, maxDepth=4, seed=7).fit(vector.transform(learn.where("not held_out")))
+    trees = GBTClassifier(maxIter=8, maxDepth=4, seed=7).fit(vector.transform(learn))
 
     def scored(rows: DataFrame) -> DataFrame:
         return trees.transform(vector.transform(rows)).withColumn("score", vector_to_array("probability")[1])
 
-    least = scored(learn.where("held_out and label = 1")).groupBy("maker").agg(F.percentile_approx("score", missed).alias("least"))
-    return scored(candidates.where("label = 0")).join(F.broadcast(least), "maker").where("score >= greatest(least, 0.5)").select(none.columns)
+    least = scored(candidates.where(held_out & (F.col("label") == 1))).groupBy("maker").agg(F.percentile_approx("score", missed).alias("least"))
+    ranked = scored(candidates.where("label = 0")).join(F.broadcast(least), "maker", "left")
+    return ranked.where("score >= greatest(coalesce(least, 0.5), 0.5)").select(none.columns)
 
 
 def find(docs: DataFrame) -> DataFrame:

@@ -104,6 +104,15 @@ def test_personal_data(spark):
     assert clean[1].startswith("é <email>, ") and "010-9999" not in clean[1] and clean[2] is None
 
 
+def test_rare_candidates_are_not_crowded_out(spark):
+    # Made-up candidates: 20,000 numbers, of which those with dashes are confirmed, and 42 addresses, all but two confirmed.
+    rows = spark.range(20_042).selectExpr("id as key", "id >= 20000 as rare", "id % 2 as odd").selectExpr(
+        "key", "if(rare, 'email', 'number') as maker", "0 as start", "9 as end", "cast(if(rare, key >= 20002, odd = 1) as double) as label",
+        "if(rare, 0D, 9D) as digits", "if(rare, 0D, cast(odd as double)) as dashes",
+        *(f"0D as {name}" for name in personal_data.FEATURES if name not in ("digits", "dashes")))
+    assert {r.key for r in personal_data.chosen(rows, sample=300).collect()} == {20_000, 20_001}
+
+
 def test_leaks_with_new_parameters_but_not_with_mixed_slots(spark, empty):
     question = "A train leaves Rome at 9 and covers 300 km in 3 hours while another train covers 300 km before noon"
     changed = question.replace("300", "450").replace("Rome", "Oslo")
