@@ -4,7 +4,7 @@ Texts are cut at punctuation into pieces and those into words. Phrases of two to
 counted in three scans, so that no rare phrase is ever written out:
 
 1. every word and pair of words gets a Rabin-Karp fingerprint, cut out of one polynomial over all word
-   hashes before it (``prefix_polynomial``), and fingerprints are summed;
+   hashes before it (``textblocks.prefix_polynomial``), and fingerprints are summed;
 2. the same for longer phrases, but only where each pair in them is frequent;
 3. what is left is looked up in the texts: equal fingerprints are checked word by word, and the phrase
    itself is the key of the last sum. Two phrases with one fingerprint can therefore not mix counts.
@@ -42,9 +42,6 @@ BITS = 26
 BLOCK_BYTES = 8 << 20
 
 BREAKS = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
-#: Odd base of the polynomial, and its inverse modulo 2**64.
-BASE = np.uint64(0x9E3779B97F4A7C15)
-INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
 
 class Words:
@@ -57,7 +54,7 @@ class Words:
         self.hashes = tb.word_hashes(self.data, self.starts, self.ends)
         self.piece = np.cumsum(breaks)[self.starts] + doc * (len(self.data) + 1) if len(doc) else doc
         self.lang = block.rows.column("lang_key").to_numpy().view(np.uint64)[doc]
-        self.prefix, self.back = prefix_polynomial(self.hashes)
+        self.prefix, self.back = tb.prefix_polynomial(self.hashes)
 
     def fingerprints(self, length: int) -> np.ndarray:
         """Of each run of ``length`` words, by its first word; runs that leave their piece have one too, see ``whole``."""
@@ -73,12 +70,6 @@ class Words:
         return self.piece[:last] == self.piece[length - 1 :]
 
 
-def prefix_polynomial(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sums of hash * BASE**place up to each place, and the powers of INVERSE that move a difference of two back to place 0."""
-    weight = np.cumprod(np.full(len(hashes), BASE))
-    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * weight)]), np.cumprod(np.full(len(hashes), INVERSE))
-
-
 def listed(bits: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
     """Whether the bit of each fingerprint is set."""
     place = fingerprints >> np.uint64(64 - BITS)

@@ -20,6 +20,8 @@ MIX = np.uint64(0xBF58476D1CE4E5B9)
 MIX2 = np.uint64(0x94D049BB133111EB)
 #: Odd base of the word-window polynomial.
 WINDOW_BASE = np.uint64(0x9E3779B97F4A7C15)
+#: Its inverse modulo 2**64.
+WINDOW_INVERSE = np.uint64(pow(int(WINDOW_BASE), -1, 1 << 64))
 
 
 class Block(NamedTuple):
@@ -126,3 +128,9 @@ def window_hashes(items: np.ndarray, length: int) -> np.ndarray:
             return mix(out)
         power = power[: len(power) - width] * base + power[width:]
         base, width = np.multiply(base, base, dtype=np.uint64), width * 2
+
+
+def prefix_polynomial(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of hash * WINDOW_BASE**place up to each place, and the inverse powers that move a difference of two back to place 0."""
+    weight = np.cumprod(np.full(len(hashes), WINDOW_BASE))
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * weight)]), np.cumprod(np.full(len(hashes), WINDOW_INVERSE))
