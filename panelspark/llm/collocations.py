@@ -38,8 +38,6 @@ TOP = 2000
 SCALE = 2_000_000
 #: log2 of the bits in the table of frequent fingerprints (8 MB).
 BITS = 26
-#: Text that is hashed and counted at once; bounds a task's memory.
-BLOCK_BYTES = 8 << 20
 
 BREAKS = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
 
@@ -52,7 +50,7 @@ class Words:
         breaks = BREAKS[self.data]
         self.starts, self.ends, doc = tb.runs(~breaks & (self.data != 32) & (self.data != 9), block.offsets)
         self.hashes = tb.word_hashes(self.data, self.starts, self.ends)
-        self.piece = np.cumsum(breaks)[self.starts] + doc * (len(self.data) + 1) if len(doc) else doc
+        self.piece = np.cumsum(breaks, dtype=np.int32)[self.starts] + doc * (len(self.data) + 1) if len(doc) else doc
         self.lang = block.rows.column("lang_key").to_numpy().view(np.uint64)[doc]
         self.prefix, self.back = tb.prefix_polynomial(self.hashes)
 
@@ -90,7 +88,7 @@ def frequent(docs: DataFrame, lengths: Iterable[int], at_least: int, known: Broa
     """Column ``fingerprint``: of all phrases with one of ``lengths`` that occur ``at_least`` times in a language."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in tb.blocks(batches, size=BLOCK_BYTES):
+        for block in tb.blocks(batches):
             words = Words(block)
             for length in lengths:
                 at = candidates(words, length, known.value if known else None)
@@ -180,7 +178,7 @@ def phrase_counts(docs: DataFrame, at_least: int = AT_LEAST, longest: int = LONG
         known = spark.sparkContext.broadcast(known.value | bit_table(longer))
 
     def write_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in tb.blocks(batches, size=BLOCK_BYTES):
+        for block in tb.blocks(batches):
             yield from phrases_of(block, known.value, longest)
 
     rows = docs.select("lang_key", "text").mapInArrow(write_out, "lang_key long, words int, phrase string, n long")
