@@ -1,44 +1,53 @@
-"""Boosted regression trees with L1/L2-penalised leaf values, fitted with Spark MLlib.
+"""Boosted regression trees with L1/L2 penalties, grown for many models at once.
 
-MLlib's ``GBTRegressor`` grows the trees: it bins the training rows once and fits each round's
-tree to the residuals with its distributed histogram aggregation. It has no leaf penalties, so
-the leaf values are then re-estimated round by round the way a penalised booster sets them:
+Every round adds one tree to each model, fitted to the residuals of its training rows. A node is worth
 
-    value = eta * sign(R) * max(|R| - alpha, 0) / (n + lambda)
+    score = max(|R| - alpha, 0)**2 / (n + lambda)
+
+with R the sum of the residuals of its n training rows, and is split where the scores of its two sides exceed
+its own by most, so the penalties take part in the choice of splits. A leaf adds
 
-where R is the sum of the current residuals of the n training rows in the leaf, starting from the
-training label mean. The penalties change leaf values but not which splits were chosen.
+    value = eta * sign(R) * max(|R| - alpha, 0) / (n + lambda)
 
-Each row's leaf in every tree comes from MLlib itself (``leafCol``), so no tree is ever rebuilt
-as an expression. The refit is one small grouped aggregation per round over the rows' leaf
-indices; the same per-leaf sums also give every round's training and test error, so a
-cross-validation curve needs no per-row prediction history. The penalised values are finally
-written back into a copy of the MLlib model (the label mean folded into the first tree, every
-tree weight 1), so scoring is a plain ``GBTRegressionModel.transform`` on the executors.
+Each split learns on which side rows without a value do better. Sums over rows are taken of present values only;
+what is missing follows from the node's total.
 
-Several models that share rows (the folds of a cross-validation) are refitted together: each
-round is one aggregation grouped by (model, train/test, leaf), whatever the number of models.
+All models (the folds of a cross-validation, the years of a backtest) grow together: a level of their trees is
+one job, whose sums are keyed by model, node, feature and bin. Rows stay where they are as packed blocks, and
+the sums of each chunk of features meet in one task that finds its best splits; only those reach the session's
+own process. Few rows (``FEW``) are copied to a task for each chunk of features instead, which saves the exchange
+of sums at every level and changes no result.
+Residuals are summed as whole numbers, so trees depend neither on the order nor on the partitioning of rows.
+A model that finds no further split and no leaf to correct is complete, whatever rounds are left.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from dataclasses import dataclass
-
-from pyspark import StorageLevel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The refit cuts the plan of the running predictions (a reliable checkpoint) this often.
-CHECKPOINT_EVERY = 10
+# Rounds after which the rows' estimates are brought up to date and kept anew.
+KEEP_EVERY = 8
+# Sums that one task may hold for a job; more nodes than that allows are split in several jobs.
+ROOM = 1 << 24
+# Cells up to which every task can hold all rows.
+FEW = 1 << 23
+# Smallest improvement that counts as one.
+MIN_GAIN = 1e-6
 
 
 @dataclass(frozen=True)
 class BoostParams:
-    """Squared-error boosting: rounds, tree depth, learning rate, L1 and L2 leaf penalties."""
+    """Squared-error boosting: rounds, tree depth, learning rate, L1 and L2 leaf penalties, bins per feature."""
 
     rounds: int = 100
     depth: int = 6
@@ -48,183 +57,420 @@ class BoostParams:
     bins: int = 256
     seed: int = 42
 
-    @property
-    def max_leaves(self) -> int:
-        return 2 ** self.depth
-
 
 def leaf_value(resid_sum: float, n: int, p: BoostParams) -> float:
     """Penalised leaf value from the residual sum and row count of a leaf."""
     shrunk = max(abs(resid_sum) - p.alpha, 0.0)
-    sign = 1.0 if resid_sum > 0 else -1.0
-    return p.eta * sign * shrunk / (n + p.lam)
+    return p.eta * (shrunk if resid_sum > 0 else 0.0 - shrunk) / (n + p.lam)
 
 
-def grow_trees(train: DataFrame, p: BoostParams, path: str, label: str = "label", features: str = "features") -> str:
-    """Fit MLlib's GBT on the vector column, save it at ``path`` and return the path.
+@dataclass
+class Trees:
+    """One tree for each model, as arrays (model, node); node i leads to 2i + 1 (left) and 2i + 2.
 
-    MLlib moves later trees by 2 * stepSize of the residual, so stepSize = eta / 2 grows the
-    structure a learning rate of eta would.
+    ``feature`` is -1 in a leaf. A row goes left if its bin is below ``upto``, or, without a value, if
+    ``missing_left``. ``value`` is what a leaf adds, and in other nodes the mean of it over the ``rows`` that
+    pass through.
     """
-    gbt = GBTRegressor(
-        maxIter=p.rounds, maxDepth=p.depth, maxBins=p.bins, stepSize=p.eta / 2, lossType="squared",
-        labelCol=label, featuresCol=features, seed=p.seed,
-    )
-    gbt.fit(train).write().save(path)
-    return path
+
+    feature: np.ndarray
+    upto: np.ndarray
+    missing_left: np.ndarray
+    value: np.ndarray
+    rows: np.ndarray
+
+    @classmethod
+    def empty(cls, models: int, depth: int) -> "Trees":
+        shape = (models, 2 ** (depth + 1) - 1)
+        return cls(np.full(shape, -1, np.int32), np.zeros(shape, np.int32), np.zeros(shape, bool), np.zeros(shape), np.zeros(shape, np.int64))
+
+    def leaves(self, bins: np.ndarray) -> np.ndarray:
+        """The node (row, model) in which each row of ``bins`` ends up in each model's tree."""
+        model, row = np.arange(len(self.feature)), np.arange(len(bins))[:, None]
+        node = np.zeros((len(bins), len(self.feature)), np.int64)
+        while True:
+            feature = self.feature[model, node]
+            inner = feature >= 0
+            if not inner.any():
+                return node
+            bin = bins[row, np.maximum(feature, 0)]
+            left = np.where(bin < 0, self.missing_left[model, node], bin < self.upto[model, node])
+            node = np.where(inner, 2 * node + 2 - left, node)
+
+    def added(self, bins: np.ndarray) -> np.ndarray:
+        return self.value[np.arange(len(self.feature)), self.leaves(bins)]
+
+
+@dataclass
+class Block:
+    """Some rows: bin of every feature (-1: no value), label, which models learn from and which are tested on a row, estimates.
+
+    ``cell`` and ``row`` list the present values by their bin among all bins of all features. A copied block is there
+    for one ``chunk`` of features only.
+    """
+
+    bins: np.ndarray
+    label: np.ndarray
+    trains: np.ndarray
+    tests: np.ndarray
+    estimate: np.ndarray
+    cell: np.ndarray
+    row: np.ndarray
+    chunk: int | None = None
+
+    def after(self, trees: list[Trees]) -> "Block":
+        return replace(self, estimate=self.estimate + sum(t.added(self.bins) for t in trees)) if trees else self
+
+
+#: Rising keys with row counts and sums.
+Sums = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def with_leaves(model_path: str, rows: DataFrame, features: str = "features", output: str = "leaves") -> DataFrame:
-    """``rows`` plus an int array: each row's leaf (left-to-right index) in every tree."""
-    model = GBTRegressionModel.load(model_path)
-    model.setLeafCol("_leafvec").setPredictionCol("_gbt_pred")
-    scored = model.transform(rows)
-    return scored.withColumn(output, vector_to_array("_leafvec").cast("array<int>")).drop("_leafvec", "_gbt_pred")
+def summed(keys: np.ndarray, rows: np.ndarray, values: np.ndarray) -> Sums:
+    """Rows and values added up for each distinct key."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    if not len(starts):
+        return keys, rows, values
+    return keys[starts], np.add.reduceat(rows[order], starts), np.add.reduceat(values[order], starts)
+
+
+def merged(one: Sums, other: Sums) -> Sums:
+    return summed(*(np.concatenate(both) for both in zip(one, other)))
 
 
 @dataclass
-class Refit:
-    """Result of a penalised refit of one or more models.
+class Level:
+    """What a job needs to know: trees not yet in the rows' estimates, the growing trees, and the nodes to split.
 
-    ``base[m]``: starting prediction (training label mean) of model m.
-    ``values[m][t]``: leaf index -> penalised value of round t.
-    ``leaf_rows[m][t]``: leaf index -> training rows in that leaf.
-    ``errors``: (model, round 1..R, is_train, rows, sum of squared errors after the round).
+    ``nodes`` (model, node) numbers the nodes to split, -1 for all others; ``offsets`` is where each feature's
+    bins begin among all bins, ``unit`` the whole number that stands for a residual of 1 in each model.
     """
 
-    base: dict[int, float]
-    values: dict[int, list[dict[int, float]]]
-    leaf_rows: dict[int, list[dict[int, int]]]
+    trees: list[Trees]
+    growing: Trees
+    nodes: np.ndarray
+    offsets: np.ndarray
+    unit: np.ndarray
+    chunks: int
+    params: BoostParams
+
+    @property
+    def width(self) -> int:
+        return int(self.offsets[-1]) + 1
+
+    def sums(self, block: Block) -> Iterator[tuple[int, Sums]]:
+        """For each chunk of features: sums keyed by node and bin, and every node's totals behind its last bin."""
+        block = block.after(self.trees)
+        rest = np.rint((block.label[:, None] - block.estimate) * self.unit)
+        model = np.arange(len(self.nodes))
+        place = np.where(block.trains, self.nodes[model, self.growing.leaves(block.bins)], -1)
+        features = len(self.offsets) - 1
+        bounds = np.searchsorted(block.cell, self.offsets[[i * features // self.chunks for i in range(self.chunks + 1)]])
+        for chunk in range(self.chunks) if block.chunk is None else [block.chunk]:
+            a, b = bounds[chunk : chunk + 2]
+            parts = []
+            for m in model[(place >= 0).any(0)]:
+                inside = np.flatnonzero(place[:, m] >= 0)
+                parts.append((place[inside, m] * self.width + self.width - 1, np.ones(len(inside)), rest[inside, m]))
+                # A model's nodes have numbers in a row, few enough for the fast sort of short integers.
+                first = place[inside, m].min()
+                node = np.where(place[:, m] >= 0, place[:, m] - first, -1).astype(np.int16)[block.row[a:b]]
+                order = np.argsort(node, kind="stable")[np.count_nonzero(node < 0) :]
+                parts.append((((node[order] + first) * self.width + block.cell[a:b][order]), np.ones(len(order)), rest[block.row[a:b][order], m]))
+            if parts:
+                yield chunk, summed(*(np.concatenate(x) for x in zip(*parts)))
+
+    def split(self, blocks: RDD, copied: bool) -> list[tuple]:
+        """The best split of every node in each chunk of features."""
+        if copied:
+            return blocks.mapPartitions(lambda part: self.best(reduce(merged, (x for block in part for _, x in self.sums(block))))).collect()
+        return blocks.flatMap(self.sums).reduceByKey(merged, self.chunks).flatMap(lambda x: self.best(x[1])).collect()
+
+    def best(self, sums: Sums) -> list[tuple]:
+        """The best split of each node among the features of one chunk, with the sums of the node and of its left side."""
+        keys, rows, values = sums
+        node, cell = np.divmod(keys, self.width)
+        last = cell == self.width - 1
+        names, all_rows, all_values = node[last], rows[last], values[last]
+        node, cell, rows, values = node[~last], cell[~last], rows[~last], values[~last]
+        found = {int(n): (int(n), 0.0, -1, 0, False, r, v, 0.0, 0.0) for n, r, v in zip(names, all_rows, all_values)}
+        if not len(node):
+            return list(found.values())
+        feature = np.searchsorted(self.offsets, cell, "right") - 1
+        ends = np.append(np.flatnonzero((np.diff(node) != 0) | (np.diff(feature) != 0)), len(node) - 1)
+        segment = np.searchsorted(ends, np.arange(len(node)))
+        whole = np.searchsorted(names, node)
+
+        def within(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            upto = np.cumsum(x)
+            before = np.concatenate([[0.0], upto[ends[:-1]]])
+            return upto - before[segment], (upto[ends] - before)[segment]
+
+        (left_rows, present_rows), (left, present) = within(rows), within(values)
+        # A split lies before the next bin that holds a row, or behind all bins.
+        upto = np.append(cell[1:], 0) - self.offsets[feature]
+        upto[ends] = (self.offsets[1:] - self.offsets[:-1])[feature[ends]]
+        total_rows, total, unit = all_rows[whole], all_values[whole], self.unit[self.model_of(node)]
+
+        def score(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
+            return np.maximum(np.abs(values) / unit - self.params.alpha, 0) ** 2 / (rows + self.params.lam)
+
+        gains = []
+        for lost_rows, lost in ((0, 0), (total_rows - present_rows, total - present)):
+            l_rows, l = left_rows + lost_rows, left + lost
+            gain = score(l, l_rows) + score(total - l, total_rows - l_rows) - score(total, total_rows)
+            gains.append((np.where(l_rows < total_rows, gain, 0.0), l_rows, l))
+        missing_left = gains[1][0] > gains[0][0]
+        gain, l_rows, l = (np.where(missing_left, b, a) for a, b in zip(*gains))
+        order = np.lexsort((np.arange(len(node)), -gain, node))
+        for i in order[np.append(True, np.diff(node[order]) != 0)].tolist():
+            found[int(node[i])] = (int(node[i]), gain[i], int(feature[i]), int(upto[i]), bool(missing_left[i]), total_rows[i], total[i], l_rows[i], l[i])
+        return list(found.values())
+
+    def model_of(self, node: np.ndarray) -> np.ndarray:
+        model, place = np.nonzero(self.nodes >= 0)
+        owner = np.zeros(self.nodes.max() + 1, np.int64)
+        owner[self.nodes[model, place]] = model
+        return owner[node]
+
+
+def edges(rows: DataFrame, features: int, bins: int) -> list[np.ndarray]:
+    """For each feature, the rising values at which a new bin begins: quantiles of its present values, or all if few."""
+    steps = F.lit([i / (bins - 1) for i in range(bins)])
+    cells = rows.select(F.posexplode("features").alias("feature", "value")).where("value is not null")
+    found = cells.groupBy("feature").agg(F.percentile_approx("value", steps, 20 * bins).alias("at")).collect()
+    at = {r["feature"]: np.unique(r["at"]) for r in found}
+    return [at.get(i, np.zeros(0)) for i in range(features)]
+
+
+def binned(values: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
+    """Bin of every cell of ``values`` (NaN: -1); a value below the first edge is in the first bin."""
+    out = np.full(values.shape, -1, np.int16)
+    for i, at in enumerate(edges):
+        present = ~np.isnan(values[:, i])
+        out[present, i] = np.maximum(np.searchsorted(at, values[present, i], "right") - 1, 0)
+    return out
+
+
+def matrix(column: pa.Array, width: int) -> np.ndarray:
+    """A column of equally long arrays as one matrix, nulls as NaN."""
+    return column.flatten().cast(pa.float64()).to_numpy(zero_copy_only=False).reshape(len(column), width)
+
+
+def bin_offsets(edges: list[np.ndarray]) -> np.ndarray:
+    """Where each feature's bins begin among all bins, and their number."""
+    return np.concatenate([[0], np.cumsum([len(x) for x in edges])]).astype(np.int64)
+
+
+NAMES = ["bins", "label", "trains", "tests", "cell", "row"]
+
+
+def packed(rows: DataFrame, edges: list[np.ndarray], base: np.ndarray) -> RDD:
+    """The rows as blocks, one for each Arrow batch."""
+    offsets = bin_offsets(edges)
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bins = binned(matrix(batch.column("features"), len(edges)), edges)
+            sides = [matrix(batch.column(name), len(base)).astype(bool) for name in ("trains", "tests")]
+            row, feature = np.nonzero(bins >= 0)
+            cell = offsets[feature] + bins[row, feature]
+            order = np.argsort(cell, kind="stable")
+            arrays = [bins, batch.column("label").to_numpy(), *sides, cell[order], row[order]]
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), *(pa.array([a.tobytes()], pa.binary()) for a in arrays)], ["n", *NAMES])
+
+    def unpack(row) -> Block:
+        sides = [np.frombuffer(row[name], bool).reshape(row["n"], -1) for name in ("trains", "tests")]
+        return Block(np.frombuffer(row["bins"], np.int16).reshape(row["n"], -1), np.frombuffer(row["label"]), *sides, np.tile(base, (row["n"], 1)), np.frombuffer(row["cell"], np.int64), np.frombuffer(row["row"], np.int64))
+
+    blocks = rows.select("features", "label", "trains", "tests").mapInArrow(pack, ", ".join(["n long", *(f"{name} binary" for name in NAMES)]))
+    return blocks.rdd.map(unpack)
+
+
+@dataclass
+class Grown:
+    """Result of growing: ``base`` estimate of each model, one ``Trees`` for each round that changed any model, and
+    ``errors``: (model, round, is_train, rows, sum of squared errors after the round)."""
+
+    base: np.ndarray
+    rounds: list[Trees]
     errors: list[tuple[int, int, bool, int, float]]
 
 
-def _lookup(values: dict[int, dict[int, float]], width: int) -> Column:
-    """Leaf value of the current row for one round, as an array literal indexed by model and leaf.
+def errors_of(blocks: RDD, trees: list[Trees], first: int) -> list[tuple[int, int, bool, int, float]]:
+    """Rows and squared error of each model's training and test side after every one of ``trees``, rounds ``first`` and on."""
 
-    The array is passed as one JSON text that Catalyst folds into a single constant, so the
-    projection stays small whatever the number of models and leaves.
-    """
-    size = (max(values) + 1) * width if values else width
-    flat = [0.0] * size
-    for m, by_leaf in values.items():
-        for leaf, v in by_leaf.items():
-            flat[m * width + leaf] = v
-    table = F.from_json(F.lit(json.dumps(flat)), "array<double>")
-    index = F.col("model") * F.lit(width) + F.col("_leaf") + F.lit(1)
-    return F.coalesce(F.try_element_at(table, index), F.lit(0.0))
-
-
-def refit(rows: DataFrame, p: BoostParams, label: str = "label") -> Refit:
-    """Penalised leaf values for every model in ``rows``, and their error after every round.
-
-    ``rows`` carries ``model`` (int), ``is_train`` (bool), ``label`` and ``leaves`` (int array,
-    one entry per round); a source row may appear once per model. One aggregation per round,
-    collecting at most models x 2 x 2^depth small rows.
+    def squares(block: Block) -> np.ndarray:
+        found = []
+        for tree in trees:
+            block = block.after([tree])
+            rest = (block.label[:, None] - block.estimate) ** 2
+            found.append([[side.sum(0), (rest * side).sum(0)] for side in (block.trains, block.tests)])
+        return np.array(found)
+
+    found = blocks.filter(lambda block: not block.chunk).map(squares).treeReduce(np.add)
+    return [(m, first + i, side == 0, int(found[i, side, 0, m]), float(found[i, side, 1, m])) for i, side, m in np.ndindex(len(trees), 2, found.shape[3]) if found[i, side, 0, m]]
+
+
+def grow(rows: DataFrame, features: int, params: BoostParams = BoostParams(), with_errors: bool = True) -> tuple[Grown, list[np.ndarray]]:
+    """Grow all models on ``rows``; returns them and the bins' edges.
+
+    ``rows`` has ``features`` (array of doubles, null where missing), ``label``, and the arrays of booleans
+    ``trains`` and ``tests`` with one entry for each model. Models without training rows estimate 0.
     """
-    width = p.max_leaves
-    base_rows = rows.where(F.col("is_train")).groupBy("model").agg(F.avg(label).alias("b")).collect()
-    base = {int(r["model"]): float(r["b"]) for r in base_rows}
-    models = sorted(base)
-    base_table = F.from_json(F.lit(json.dumps([base.get(m, 0.0) for m in range(max(models) + 1)])), "array<double>")
-    current = rows.select(
-        "model", "is_train", F.col(label).alias("_y"), "leaves",
-        F.try_element_at(base_table, F.col("model") + 1).alias("_pred"),
-    )
-    current = current.persist(StorageLevel.MEMORY_AND_DISK)
-    n_rounds = current.select(F.max(F.size("leaves"))).first()[0] or 0
-    values: dict[int, list[dict[int, float]]] = {m: [] for m in models}
-    leaf_rows: dict[int, list[dict[int, int]]] = {m: [] for m in models}
+    learned = rows.select("label", F.posexplode("trains").alias("model", "trains"))
+    sides = learned.groupBy("model").agg(F.count_if("trains").alias("n"), F.max(F.when(F.col("trains"), F.abs("label"))).alias("most")).orderBy("model").collect()
+    if not sides:
+        return Grown(np.zeros(0), [], []), [np.zeros(0)] * features
+    # Whole numbers below 2**52 are exact in doubles, and so are their sums.
+    unit = np.array([2.0 ** (50 - math.ceil(math.log2(r["n"] + 1)) - math.ceil(math.log2(2 * r["most"]))) if r["most"] else 1.0 for r in sides])
+    whole = F.rint(F.col("label") * F.element_at(F.lit(unit.tolist()), F.col("model") + 1))
+    sums = {r["model"]: r["sum"] for r in learned.where("trains").groupBy("model").agg(F.sum(whole).alias("sum")).collect()}
+    base = np.array([sums.get(m, 0.0) / unit[m] / max(r["n"], 1) for m, r in enumerate(sides)])
+    at = edges(rows, features, params.bins)
+    offsets = bin_offsets(at)
+    models, cores = len(base), rows.sparkSession.sparkContext.defaultParallelism
+    copied = features * rows.count() <= FEW
+    chunks = max(1, min(features, cores))
+    blocks = packed(rows, at, base)
+    if copied:
+        blocks = blocks.flatMap(lambda block: [(i, replace(block, chunk=i)) for i in range(chunks)]).partitionBy(chunks, int).values()
+    blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    most_cells = features * blocks.map(lambda b: len(b.label)).max()
+    room = max(1, ROOM // max(min(int(offsets[-1]), most_cells), 1)) if models * most_cells > ROOM else 1 << 30
+    rounds: list[Trees] = []
+    pending: list[Trees] = []
     errors: list[tuple[int, int, bool, int, float]] = []
-    held = [current]
-    for t in range(n_rounds):
-        resid = F.col("_y") - F.col("_pred")
-        stats = (
-            current.withColumn("_leaf", F.col("leaves")[t])
-            .groupBy("model", "is_train", "_leaf")
-            .agg(F.sum(resid).alias("s1"), F.sum(resid * resid).alias("s2"), F.count("*").alias("n"))
-            .collect()
-        )
-        round_values: dict[int, dict[int, float]] = {m: {} for m in models}
-        round_rows: dict[int, dict[int, int]] = {m: {} for m in models}
-        for r in stats:
-            if r["is_train"]:
-                m, leaf = int(r["model"]), int(r["_leaf"])
-                round_values[m][leaf] = leaf_value(float(r["s1"]), int(r["n"]), p)
-                round_rows[m][leaf] = int(r["n"])
-        sse: dict[tuple[int, bool], list[float]] = {}
-        for r in stats:
-            m, train = int(r["model"]), bool(r["is_train"])
-            v = round_values.get(m, {}).get(int(r["_leaf"]), 0.0)
-            acc = sse.setdefault((m, train), [0, 0.0])
-            acc[0] += int(r["n"])
-            acc[1] += float(r["s2"]) - 2.0 * v * float(r["s1"]) + int(r["n"]) * v * v
-        for (m, train), (n, e) in sorted(sse.items()):
-            errors.append((m, t + 1, train, n, max(e, 0.0)))
-        for m in models:
-            values[m].append(round_values[m])
-            leaf_rows[m].append(round_rows[m])
-        current = current.withColumn("_leaf", F.col("leaves")[t]).withColumn(
-            "_pred", F.col("_pred") + _lookup(round_values, width)
-        ).drop("_leaf")
-        if (t + 1) % CHECKPOINT_EVERY == 0 and t + 1 < n_rounds:
-            current = current.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
-            for old in held:
-                old.unpersist()
-            held = [current]
-    for old in held:
-        old.unpersist()
-    return Refit(base, values, leaf_rows, errors)
-
-
-def write_penalised_model(
-    spark: SparkSession, grown_path: str, out_path: str, base: float, values: list[dict[int, float]]
-) -> str:
-    """Copy the grown MLlib model to ``out_path`` with penalised leaf values and unit tree weights.
-
-    The first tree's leaves also carry the starting prediction, so the copy's ``transform`` gives
-    base + sum of penalised leaf values. The node table has at most rounds x (2^(depth+1) - 1)
-    rows; leaves are numbered left to right, which in MLlib's pre-order node ids is id order.
-    """
-    nodes = spark.read.parquet(f"{grown_path}/data")
-    is_leaf = F.col("nodeData.leftChild") < 0
-    leaf_order = Window.partitionBy("treeID").orderBy(F.col("nodeData.id"))
-    leaves = nodes.where(is_leaf).select(
-        "treeID", F.col("nodeData.id").alias("_id"), (F.row_number().over(leaf_order) - 1).alias("_leaf")
-    )
-    table = spark.createDataFrame(
-        [(t, leaf, v + (base if t == 0 else 0.0)) for t, by_leaf in enumerate(values) for leaf, v in by_leaf.items()],
-        "treeID int, _leaf int, _value double",
-    )
-    # Leaves no training row reached (possible only for an unseen split region) keep value 0,
-    # plus the base in the first tree.
-    placed = leaves.join(table, ["treeID", "_leaf"], "left").select(
-        F.col("treeID").alias("_tree"), "_id",
-        F.coalesce("_value", F.when(F.col("treeID") == 0, F.lit(base)).otherwise(F.lit(0.0))).alias("_value"),
-    )
-    rewritten = nodes.join(
-        placed, (F.col("treeID") == F.col("_tree")) & (F.col("nodeData.id") == F.col("_id")), "left"
-    ).select(
-        "treeID",
-        F.col("nodeData").withField(
-            "prediction", F.when(F.col("_value").isNotNull(), F.col("_value")).otherwise(F.col("nodeData.prediction"))
-        ).alias("nodeData"),
-    )
-    rewritten.repartition(1).write.mode("errorifexists").parquet(f"{out_path}/data")
-    meta = spark.read.parquet(f"{grown_path}/treesMetadata")
-    weight_col = meta.columns[-1]
-    meta.withColumn(weight_col, F.lit(1.0)).repartition(1).write.mode("errorifexists").parquet(f"{out_path}/treesMetadata")
-    spark.read.text(f"{grown_path}/metadata").repartition(1).write.mode("errorifexists").text(f"{out_path}/metadata")
-    return out_path
-
-
-def split_counts(spark: SparkSession, model_path: str) -> DataFrame:
-    """(slot, splits): internal nodes of all trees splitting on each encoded feature slot."""
-    nodes = spark.read.parquet(f"{model_path}/data")
-    return (
-        nodes.where(F.col("nodeData.leftChild") >= 0)
-        .groupBy(F.col("nodeData.split.featureIndex").alias("slot"))
-        .agg(F.count("*").alias("splits"))
-    )
+    open_models = np.array([r["n"] > 0 for r in sides])
+    for number in range(1, params.rounds + 1):
+        if open_models.any():
+            trees = Trees.empty(models, params.depth)
+            sums: dict[tuple[int, int], tuple[float, float]] = {}
+            active = [(m, 0) for m in np.flatnonzero(open_models).tolist()]
+            for depth in range(params.depth):
+                following = []
+                for first in range(0, len(active), room):
+                    group = active[first : first + room]
+                    nodes = np.full(trees.feature.shape, -1, np.int64)
+                    nodes[tuple(zip(*group))] = np.arange(len(group))
+                    level = Level(pending, trees, nodes, offsets, unit, chunks, params)
+                    best: dict[int, tuple] = {}
+                    for split in level.split(blocks, copied):
+                        if split[0] not in best or (-split[1], split[2]) < (-best[split[0]][1], best[split[0]][2]):
+                            best[split[0]] = split
+                    for place, gain, feature, upto, missing_left, n, total, left_n, left in best.values():
+                        m, node = group[place]
+                        sums[m, node] = (n, total / unit[m])
+                        if gain > MIN_GAIN:
+                            trees.feature[m, node], trees.upto[m, node], trees.missing_left[m, node] = feature, upto, missing_left
+                            sums[m, 2 * node + 1], sums[m, 2 * node + 2] = (left_n, left / unit[m]), (n - left_n, (total - left) / unit[m])
+                            following += [(m, 2 * node + 1), (m, 2 * node + 2)]
+                active = sorted(following)
+                if not active:
+                    break
+            for (m, node), (n, total) in sorted(sums.items(), reverse=True):
+                trees.rows[m, node] = n
+                if trees.feature[m, node] < 0:
+                    trees.value[m, node] = leaf_value(total, int(n), params)
+                else:
+                    both = [2 * node + 1, 2 * node + 2]
+                    trees.value[m, node] = trees.value[m, both] @ trees.rows[m, both] / n
+            open_models &= (trees.feature[:, 0] >= 0) | (trees.value[:, 0] != 0)
+            rounds.append(trees)
+            pending = [*pending, trees]
+            if with_errors and (len(pending) == KEEP_EVERY or number == params.rounds or not open_models.any()):
+                errors += errors_of(blocks, pending, number + 1 - len(pending))
+            if len(pending) == KEEP_EVERY:
+                older, done = blocks, pending
+                blocks, pending = older.map(lambda block, done=done: block.after(done)).persist(StorageLevel.MEMORY_AND_DISK), []
+                blocks.count()
+                older.unpersist()
+        else:  # nothing changes any more
+            errors += [(m, number, train, n, e) for m, last, train, n, e in errors if last == len(rounds)]
+    blocks.unpersist()
+    return Grown(base, rounds, errors), at
+
+
+@dataclass
+class Model:
+    """A fitted model as arrays (round, node), see ``Trees``; rows below ``threshold`` go left."""
+
+    base: float
+    feature: np.ndarray
+    threshold: np.ndarray
+    missing_left: np.ndarray
+    value: np.ndarray
+    rows: np.ndarray
+
+    @classmethod
+    def of(cls, grown: Grown, edges: list[np.ndarray], model: int) -> "Model":
+        trees = [t for t in grown.rounds if t.rows[model, 0]]
+        shape = (len(trees), grown.rounds[0].feature.shape[1] if grown.rounds else 1)
+        feature, upto, missing_left, value, rows = (
+            np.array([getattr(t, name)[model] for t in trees]).reshape(shape) for name in ("feature", "upto", "missing_left", "value", "rows"))
+        threshold = np.full(shape, np.inf)
+        for place in zip(*np.nonzero(feature >= 0)):
+            at = edges[int(feature[place])]
+            threshold[place] = at[int(upto[place])] if upto[place] < len(at) else np.inf
+        return cls(float(grown.base[model]), feature.astype(np.int32), threshold, missing_left.astype(bool), value.astype(float), rows.astype(np.int64))
+
+    def steps(self, values: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Every level of all trees at once: nodes (row, round) before and after, and the feature that decided (-1: none)."""
+        if not len(self.feature):
+            return
+        tree, row = np.arange(len(self.feature)), np.arange(len(values))[:, None]
+        node = np.zeros((len(values), len(self.feature)), np.int64)
+        while True:
+            feature = self.feature[tree, node]
+            inner = feature >= 0
+            if not inner.any():
+                return
+            value = values[row, np.maximum(feature, 0)]
+            left = np.where(np.isnan(value), self.missing_left[tree, node], value < self.threshold[tree, node])
+            after = np.where(inner, 2 * node + 2 - left, node)
+            yield node, after, feature
+            node = after
+
+    def estimate(self, values: np.ndarray) -> np.ndarray:
+        """Estimates for a matrix of feature values, NaN where missing."""
+        out = np.full(len(values), self.base + (self.value[:, 0].sum() if len(self.value) else 0.0))
+        tree = np.arange(len(self.feature))
+        for before, after, _ in self.steps(values):
+            out += (self.value[tree, after] - self.value[tree, before]).sum(1)
+        return out
+
+    def contributions(self, values: np.ndarray) -> np.ndarray:
+        """What each feature adds to each row's estimate: the steps that its splits make along the row's paths."""
+        out = np.zeros(values.shape)
+        tree, row = np.arange(len(self.feature)), np.arange(len(values))[:, None]
+        for before, after, feature in self.steps(values):
+            moved = np.where(feature >= 0, self.value[tree, after] - self.value[tree, before], 0.0)
+            np.add.at(out, (np.broadcast_to(row, feature.shape), np.maximum(feature, 0)), moved)
+        return out
+
+    def nodes(self, spark: SparkSession, names: list[str]) -> DataFrame:
+        """The trees as a table with a row for each node that holds training rows."""
+        rows = [
+            (int(t) + 1, int(i), names[self.feature[t, i]] if self.feature[t, i] >= 0 else None, float(self.threshold[t, i]) if self.feature[t, i] >= 0 else None,
+             bool(self.missing_left[t, i]), float(self.value[t, i]), int(self.rows[t, i]))
+            for t, i in zip(*np.nonzero(self.rows))
+        ]
+        return spark.createDataFrame(rows, "round int, node int, feature string, threshold double, missing_left boolean, value double, rows bigint")
+
+    @classmethod
+    def load(cls, nodes: DataFrame, names: list[str], base: float) -> "Model":
+        """A model from its table; at most rounds x 2^(depth + 1) rows are read."""
+        rows, index = nodes.collect(), {name: i for i, name in enumerate(names)}
+        shape = (max((r["round"] for r in rows), default=0), max((r["node"] for r in rows), default=0) + 1)
+        model = cls(base, np.full(shape, -1, np.int32), np.full(shape, np.inf), np.zeros(shape, bool), np.zeros(shape), np.zeros(shape, np.int64))
+        for r in rows:
+            at = r["round"] - 1, r["node"]
+            model.value[at], model.rows[at], model.missing_left[at] = r["value"], r["rows"], r["missing_left"]
+            if r["feature"] is not None:
+                model.feature[at], model.threshold[at] = index[r["feature"]], r["threshold"]
+        return model
 
 
 def save_json(spark: SparkSession, text: str, path: str) -> None:
@@ -232,8 +478,8 @@ def save_json(spark: SparkSession, text: str, path: str) -> None:
     spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("errorifexists").text(path)
 
 
-def load_json(spark: SparkSession, path: str) -> str:
-    return spark.read.text(path).first()["value"]
+def load_json(spark: SparkSession, path: str) -> dict:
+    return json.loads(spark.read.text(path).first()["value"])
 
 
 def rmse(sse: float, n: int) -> float:

@@ -1,4 +1,4 @@
-"""Model input preparation: label checks, category codes, scaling and missing-value encoding.
+"""Model input preparation: label checks, category codes and scaling.
 
 Fitted state (category codes, per-feature mean and scale) is small and bounded by the schema, so
 it lives on the driver and is saved as JSON beside the model. Every transformation is a single
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,10 +19,6 @@ from panelspark.functions.labels import is_valid_label
 
 LABEL = "apy_cap_pct"
 NON_FEATURES = ("player", "holdout", LABEL)
-# Fill values that place a missing cell below or above every scaled value, so a tree split can
-# send missing rows either way (each nullable feature is offered once with each fill).
-LOW_FILL = -1.0e30
-HIGH_FILL = 1.0e30
 
 
 class UnseenCategory(ValueError):
@@ -92,14 +88,12 @@ class Scaling:
     """Per-feature mean and population standard deviation of the training rows' present values.
 
     A feature with deviation 0 gets scale 1; a feature with no training value stays missing.
-    ``nullable`` lists features that had a missing training value, which get two encoded copies.
     All per-row work is one array expression, so the plan stays small however wide the table is.
     """
 
     features: list[str]
     mean: dict[str, float | None]
     scale: dict[str, float | None]
-    nullable: list[str] = field(default_factory=list)
 
     @classmethod
     def fit(cls, train: DataFrame, features: list[str]) -> "Scaling":
@@ -109,19 +103,17 @@ class Scaling:
         v = _clean(F.col("raw"))
         stats = (
             cells.groupBy("i")
-            .agg(F.avg(v).alias("m"), F.stddev_pop(v).alias("s"), F.count_if(v.isNull()).alias("n"))
+            .agg(F.avg(v).alias("m"), F.stddev_pop(v).alias("s"))
             .collect()
         )
         by_index = {r["i"]: r for r in stats}
-        mean, scale, nullable = {}, {}, []
+        mean, scale = {}, {}
         for i, c in enumerate(features):
             r = by_index.get(i)
-            m, s, n_missing = (r["m"], r["s"], r["n"]) if r else (None, None, 0)
+            m, s = (r["m"], r["s"]) if r else (None, None)
             mean[c] = m
             scale[c] = None if m is None else (1.0 if (s is None or s == 0 or math.isnan(s)) else s)
-            if n_missing > 0 or m is None:
-                nullable.append(c)
-        return cls(list(features), mean, scale, nullable)
+        return cls(list(features), mean, scale)
 
     def scaled_array(self, df: DataFrame) -> Column:
         """Scaled features in training order; missing (or unusable) cells stay null."""
@@ -133,12 +125,12 @@ class Scaling:
         )
 
     def to_json(self) -> str:
-        return json.dumps({"features": self.features, "mean": self.mean, "scale": self.scale, "nullable": self.nullable})
+        return json.dumps({"features": self.features, "mean": self.mean, "scale": self.scale})
 
     @classmethod
     def from_json(cls, text: str) -> "Scaling":
         d = json.loads(text)
-        return cls(d["features"], d["mean"], d["scale"], d["nullable"])
+        return cls(d["features"], d["mean"], d["scale"])
 
 
 def float32(c: Column) -> Column:

@@ -1,40 +1,35 @@
-"""Fit, validate and apply the contract valuation model on the wide lag-feature table.
+"""Fit, validate, apply and explain the contract valuation model on the wide lag-feature table.
 
 Steps, all on Spark:
 
 1. training rows: not held out, with a usable label;
-2. preparation: per-feature mean and population deviation of the training rows (``Scaling``),
-   then the encoded feature vector in which a missing cell stays recognisable;
-3. model: MLlib boosted trees with penalised leaf values (``booster``), saved under the run
-   folder as a standard ``GBTRegressionModel`` beside the preparation;
+2. preparation: per-feature mean and population deviation of the training rows (``Scaling``); missing
+   cells stay missing;
+3. model: boosted trees with penalised leaves (``booster``), saved under the run folder as a table of
+   nodes beside the preparation;
 4. scoring: the same preparation and model applied to any rows, aligned by column name.
 
-The encoded training rows are written once as Parquet under the run folder and read back: the
-tree fit scans them once per level and round, and the written table cuts the plan that built
-them (a lost executor recomputes from the file, not from the raw exports).
+The folds of a cross-validation, and the years of a backtest, are models that grow together with the final
+one over the same rows. The encoded training rows are written once as Parquet under the run folder and read
+back, so a lost executor recomputes from the file, not from the raw exports.
 """
 
 from __future__ import annotations
 
-import math
-from concurrent.futures import ThreadPoolExecutor
+import json
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.labels import cap_millions
 from panelspark.ml import booster as B
-from panelspark.ml.prepare import HIGH_FILL, LABEL, LOW_FILL, Scaling, feature_columns, float32, training_rows
+from panelspark.ml.prepare import LABEL, Scaling, feature_columns, float32, training_rows
 from panelspark.session import output_root, run_id
 
-# An encoded row holds about a thousand doubles (~9 KB): 10,000 rows make a ~90 MB partition.
-# Smaller tables still spread over every core once each task gets at least MIN_ROWS_PER_TASK.
-ROWS_PER_PARTITION = 10_000
-MIN_ROWS_PER_TASK = 500
 CV_FOLDS = 10
 
 
@@ -48,60 +43,65 @@ class Preparation:
     def features(self) -> list[str]:
         return self.scaling.features
 
-    def slots(self) -> list[str]:
-        """Original feature behind each encoded slot (nullable features fill two slots)."""
-        return list(self.scaling.features) + list(self.scaling.nullable)
-
     def encode(self, df: DataFrame, keep: list[str], output: str = "features") -> DataFrame:
-        """``keep`` columns plus a vector: scaled single-precision features, each missing cell
-        filled below every value, and again above every value for features that can be missing."""
+        """``keep`` columns plus an array of scaled single-precision features, null where missing."""
         scaled = F.transform(self.scaling.scaled_array(df), lambda v: float32(v))
-        index = {c: i for i, c in enumerate(self.scaling.features)}
-        nullable = F.array(*[F.lit(index[c] + 1) for c in self.scaling.nullable]).cast("array<int>")
-        low = F.transform(F.col("_scaled"), lambda v: F.coalesce(v, F.lit(LOW_FILL)))
-        high = F.transform(nullable, lambda j: F.coalesce(F.element_at(F.col("_scaled"), j), F.lit(HIGH_FILL)))
-        return df.select(*[F.col(k) for k in keep if k in df.columns], scaled.alias("_scaled")).select(
-            *[F.col(k) for k in keep if k in df.columns], array_to_vector(F.concat(low, high)).alias(output)
-        )
+        return df.select(*[F.col(k) for k in keep if k in df.columns], scaled.alias(output))
+
+
+def apply_model(encoded: DataFrame, width: int, work: Callable[[np.ndarray, pa.RecordBatch], pa.Array], output: str, kind: str) -> DataFrame:
+    """``encoded`` with the column ``features`` (``width`` entries) replaced by what ``work`` makes of its matrix."""
+    rest = [c for c in encoded.columns if c != "features"]
 
-    def to_json(self) -> str:
-        return self.scaling.to_json()
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = work(B.matrix(batch.column("features"), width), batch)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in rest), found], [*rest, output])
 
-    @classmethod
-    def from_json(cls, text: str) -> "Preparation":
-        return cls(Scaling.from_json(text))
+    return encoded.mapInArrow(run, ", ".join([*(f"`{c}` {encoded.schema[c].dataType.simpleString()}" for c in rest), f"`{output}` {kind}"]))
 
 
 @dataclass
 class FittedValuation:
-    """A saved preparation and penalised model under ``folder``."""
+    """A preparation and penalised model, saved under ``folder``."""
 
     prep: Preparation
+    model: B.Model
     folder: str
 
-    @property
-    def model_path(self) -> str:
-        return f"{self.folder}/model"
-
     def score(self, df: DataFrame, keep: list[str], output: str = "prediction") -> DataFrame:
         """Rows' ``keep`` columns and the model's estimate; no state is refitted."""
-        model = GBTRegressionModel.load(self.model_path).setPredictionCol("_estimate")
-        encoded = self.prep.encode(df, keep)
-        return model.transform(encoded).select(*keep, F.col("_estimate").alias(output))
+        return self.score_encoded(self.prep.encode(df, keep), output)
+
+    def score_encoded(self, encoded: DataFrame, output: str = "prediction") -> DataFrame:
+        model = self.model
+        return apply_model(encoded, len(self.prep.features), lambda values, _: pa.array(model.estimate(values)), output, "double")
 
+    def explain(self, df: DataFrame, keep: list[str]) -> DataFrame:
+        """A row for each row of ``df`` and feature that any split uses: what the feature adds to the estimate.
 
-def _partitions(spark: SparkSession, rows: int, fits: int = 1) -> int:
-    by_size = math.ceil(rows / ROWS_PER_PARTITION)
-    by_cores = min(spark.sparkContext.defaultParallelism // fits, math.ceil(rows / MIN_ROWS_PER_TASK))
-    return max(1, by_size, by_cores)
+        Columns: ``keep``, feature, contribution, base (the mean estimate of the training rows) and estimate.
+        A split credits its feature with the mean of what follows on the side taken, less the mean at the split.
+        """
+        model, names = self.model, self.prep.features
+        used = np.unique(model.feature[model.feature >= 0]).tolist()
+        base = model.base + float(model.value[:, 0].sum())
 
+        def work(values: np.ndarray, _: pa.RecordBatch) -> pa.Array:
+            parts = model.contributions(values)[:, used]
+            return pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1, dtype=np.int32) * len(used)), pa.array(parts.ravel()))
 
-def _materialise(spark: SparkSession, df: DataFrame, path: str, fits: int = 1) -> DataFrame:
-    """``df`` written at ``path`` and cached in as many partitions as ``fits`` that run at once can use."""
+        parts = apply_model(self.prep.encode(df, keep), len(names), work, "_parts", "array<double>")
+        total = F.aggregate("_parts", F.lit(base), lambda sum, part: sum + part)
+        features = F.lit([names[i] for i in used]) if used else F.array().cast("array<string>")
+        cells = F.arrays_zip(features.alias("feature"), F.col("_parts").alias("contribution"))
+        rows = parts.select(*keep, total.alias("estimate"), F.inline(cells).alias("feature", "contribution"))
+        return rows.select(*keep, "feature", "contribution", F.lit(base).alias("base"), "estimate")
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
-    out = spark.read.parquet(path)
-    n = out.count()
-    return out.repartition(_partitions(spark, n, fits)).cache()
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def prepare(table: DataFrame, label: str = LABEL) -> tuple[Preparation, DataFrame]:
@@ -110,51 +110,23 @@ def prepare(table: DataFrame, label: str = LABEL) -> tuple[Preparation, DataFram
     return Preparation(Scaling.fit(train, feature_columns(table))), train
 
 
-def _leaf_table(spark: SparkSession, refit: B.Refit, model: int = 0) -> DataFrame:
-    # One row per (round, leaf): bounded by rounds x 2^depth.
-    rows = [
-        (t + 1, leaf, refit.leaf_rows[model][t].get(leaf, 0), v)
-        for t, by_leaf in enumerate(refit.values[model])
-        for leaf, v in sorted(by_leaf.items())
-    ]
-    return spark.createDataFrame(rows, "round int, leaf int, rows bigint, value double")
-
-
-def _fit_models(
-    spark: SparkSession, encoded: DataFrame, models: list[int], params: B.BoostParams, label: str, folder: str, parallelism: int | None = None
-) -> tuple[dict[int, str], B.Refit]:
-    """Grow all ``models`` at once and refit their leaves together; returns the grown trees' paths and the refit.
-
-    Model m learns from the rows of ``encoded`` whose ``fold`` is not m. The fits run as concurrent
-    Spark jobs, since one fit on few rows leaves most cores idle. The refit is one grouped
-    aggregation per round for all models; its per-leaf sums also give every model's errors.
-    """
-
-    def grow(m: int) -> tuple[int, str]:
-        part = encoded.where(F.col("fold") != m).select(F.col(label).alias("label"), "features")
-        return m, B.grow_trees(part, params, f"{folder}/grown-{m}")
-
-    workers = parallelism or min(len(models), max(1, spark.sparkContext.defaultParallelism))
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        grown = dict(pool.map(grow, models))
-    parts = [
-        B.with_leaves(grown[m], encoded).select(F.lit(m).alias("model"), (F.col("fold") != m).alias("is_train"), F.col(label).alias("label"), "leaves")
-        for m in models
-    ]
-    leafed = _materialise(spark, reduce(DataFrame.unionByName, parts), f"{folder}/row_leaves")
-    refit = B.refit(leafed, params)
-    leafed.unpersist()
-    return grown, refit
-
-
-def _fold_errors(spark: SparkSession, refit: B.Refit, folds: int) -> DataFrame:
+def _fold_errors(spark: SparkSession, grown: B.Grown, folds: int) -> DataFrame:
     # One row per (fold, round, side): bounded by folds x rounds x 2.
     return spark.createDataFrame(
-        [(m, r, train, n, B.rmse(e, n)) for m, r, train, n, e in refit.errors if m < folds],
+        [(m, r, train, n, B.rmse(e, n)) for m, r, train, n, e in grown.errors if m < folds],
         "fold int, round int, is_train boolean, rows bigint, rmse double",
     )
 
 
+def _grow_folds(encoded: DataFrame, width: int, folds: int, extra: int, label: str, params: B.BoostParams) -> tuple[B.Grown, list[np.ndarray]]:
+    """A model without each of the ``folds`` (column ``fold``), and ``extra`` models that learn from all rows."""
+    models = F.sequence(F.lit(0), F.lit(folds + extra - 1))
+    rows = encoded.select(
+        "features", F.col(label).cast("double").alias("label"),
+        F.transform(models, lambda m: F.col("fold") != m).alias("trains"), F.transform(models, lambda m: F.col("fold") == m).alias("tests"))
+    return B.grow(rows, width, params, with_errors=folds > 0)
+
+
 def fit_and_validate(
     spark: SparkSession,
     table: DataFrame,
@@ -165,7 +137,7 @@ def fit_and_validate(
     folds: int = CV_FOLDS,
     fold_keys: list[str] = ["player", "year_signed"],
 ) -> tuple[FittedValuation, DataFrame, DataFrame]:
-    """Fit preparation and model on ``table``'s training rows, and cross-validate it in the same pool of fits.
+    """Fit preparation and model on ``table``'s training rows, and cross-validate it in the same pass.
 
     Returns the fitted valuation saved under ``folder``, the training rows with their in-sample
     ``prediction``, and the folds' errors as ``cross_validate`` gives them (none for 0 folds).
@@ -175,17 +147,12 @@ def fit_and_validate(
     keep = [k for k in keys if k in table.columns] + [label]
     by = [k for k in fold_keys if k in table.columns] or list(table.columns)
     fold = fold_of(by, folds, params.seed) if folds else F.lit(-1)
-    encoded = _materialise(spark, prep.encode(train.withColumn("fold", fold), [*keep, "fold"]), f"{folder}/training_matrix", folds + 1)
-    # No row has the fold number ``folds``, so that model learns from all of them.
-    grown, refit = _fit_models(spark, encoded, [*range(folds), folds], params, label, folder)
-    encoded.unpersist()
-    B.write_penalised_model(spark, grown[folds], f"{folder}/model", refit.base[folds], refit.values[folds])
-    _leaf_table(spark, refit, folds).write.mode("errorifexists").parquet(f"{folder}/leaves")
-    B.save_json(spark, prep.to_json(), f"{folder}/preparation")
-    fitted = FittedValuation(prep, folder)
-    model = GBTRegressionModel.load(fitted.model_path).setPredictionCol("prediction")
-    in_sample = model.transform(spark.read.parquet(f"{folder}/training_matrix")).select(*keep, "prediction")
-    return fitted, in_sample, _fold_errors(spark, refit, folds)
+    encoded = _stored(prep.encode(train.withColumn("fold", fold), [*keep, "fold"]), f"{folder}/training_matrix")
+    grown, edges = _grow_folds(encoded, len(prep.features), folds, 1, label, params)
+    fitted = FittedValuation(prep, B.Model.of(grown, edges, folds) if len(grown.base) else B.Model.of(B.Grown(np.zeros(1), [], []), edges, 0), folder)
+    fitted.model.nodes(spark, prep.features).write.mode("errorifexists").parquet(f"{folder}/model")
+    B.save_json(spark, json.dumps({"base": fitted.model.base, "scaling": prep.scaling.to_json()}), f"{folder}/preparation")
+    return fitted, fitted.score_encoded(encoded.drop("fold")), _fold_errors(spark, grown, folds)
 
 
 def fit(
@@ -205,14 +172,15 @@ def fit(
 
 
 def load(spark: SparkSession, folder: str) -> FittedValuation:
-    """Read back a saved preparation; scoring with it and the saved model needs no refit."""
-    prep = Preparation.from_json(B.load_json(spark, f"{folder}/preparation"))
-    return FittedValuation(prep, folder)
+    """Read back a saved preparation and model; scoring with them needs no refit."""
+    saved = B.load_json(spark, f"{folder}/preparation")
+    prep = Preparation(Scaling.from_json(saved["scaling"]))
+    return FittedValuation(prep, B.Model.load(spark.read.parquet(f"{folder}/model"), prep.features, saved["base"]), folder)
 
 
 def leaf_values(spark: SparkSession, fitted: FittedValuation) -> DataFrame:
     """(round, leaf, rows, value): training rows and penalised value of every leaf."""
-    return spark.read.parquet(f"{fitted.folder}/leaves")
+    return spark.read.parquet(f"{fitted.folder}/model").where("feature is null").select("round", F.col("node").alias("leaf"), "rows", "value")
 
 
 def estimates(fitted: FittedValuation, rows: DataFrame, keys: list[str] = ["player", "year_signed"], label: str = LABEL) -> DataFrame:
@@ -237,17 +205,85 @@ def cross_validate(
     fold_keys: list[str] = ["player", "year_signed"],
     label: str = LABEL,
     folder: str | None = None,
-    parallelism: int | None = None,
 ) -> DataFrame:
     """Per fold, round and side (train/test): rows and RMSE of the fold's model."""
     folder = folder or f"{output_root(spark)}/cv-{run_id()}"
     prep, train = prepare(table, label)
     keys = [k for k in fold_keys if k in table.columns] or list(table.columns)
-    rows = prep.encode(train.withColumn("fold", fold_of(keys, folds, params.seed)), ["fold", label])
-    encoded = _materialise(spark, rows, f"{folder}/training_matrix", folds)
-    _, refit = _fit_models(spark, encoded, list(range(folds)), params, label, folder, parallelism)
-    encoded.unpersist()
-    return _fold_errors(spark, refit, folds)
+    encoded = _stored(prep.encode(train.withColumn("fold", fold_of(keys, folds, params.seed)), ["fold", label]), f"{folder}/training_matrix")
+    return _fold_errors(spark, _grow_folds(encoded, len(prep.features), folds, 0, label, params)[0], folds)
+
+
+def _by_own_model(encoded: DataFrame, width: int, models: dict[int, B.Model], column: str) -> DataFrame:
+    """``encoded`` with the column ``estimate``: that of the model that ``column`` names."""
+
+    def work(values: np.ndarray, batch: pa.RecordBatch) -> pa.Array:
+        own, out = batch.column(column).to_numpy(zero_copy_only=False), np.zeros(len(values))
+        for name in set(own.tolist()):
+            out[own == name] = models[name].estimate(values[own == name])
+        return pa.array(out)
+
+    return apply_model(encoded, width, work, "estimate", "double")
+
+
+def unseen_estimates(
+    spark: SparkSession,
+    table: DataFrame,
+    params: B.BoostParams = B.BoostParams(),
+    groups: int = CV_FOLDS,
+    group_keys: list[str] = ["player"],
+    keys: list[str] = ["player", "year_signed"],
+    label: str = LABEL,
+    folder: str | None = None,
+) -> DataFrame:
+    """Estimate every training row with a model that saw no row of its group, and holdout rows with one that saw all.
+
+    Rows with equal ``group_keys`` share one of the ``groups``. Columns: ``keys``, holdout, ``label`` and estimate.
+    """
+    folder = folder or f"{output_root(spark)}/unseen-{run_id()}"
+    prep, train = prepare(table, label)
+    keep = [*keys, "holdout", label, "fold"]
+    learned = prep.encode(train.withColumn("fold", fold_of(group_keys, groups, params.seed)), keep)
+    held = prep.encode(table.where("holdout").withColumn("fold", F.lit(groups)), keep)
+    encoded = _stored(learned.unionByName(held), f"{folder}/rows")
+    grown, edges = _grow_folds(encoded.where("not holdout"), len(prep.features), groups, 1, label, params)
+    models = {i: B.Model.of(grown, edges, i) for i in range(len(grown.base))}
+    return _by_own_model(encoded, len(prep.features), models, "fold").drop("fold")
+
+
+def backtest(
+    spark: SparkSession,
+    table: DataFrame,
+    params: B.BoostParams = B.BoostParams(),
+    period: str = "year_signed",
+    keys: list[str] = ["player", "year_signed"],
+    label: str = LABEL,
+    folder: str | None = None,
+) -> DataFrame:
+    """Estimate the rows of each period with a model that learned from all earlier periods only.
+
+    Columns: ``keys``, ``label``, train_rows and estimate, for the rows with a usable label of every period but
+    the first. The models grow together, one for each period. Features are not scaled here: trees split the same
+    rows with and without it, and one scaling for all periods would show a model later rows.
+    """
+    folder = folder or f"{output_root(spark)}/backtest-{run_id()}"
+    rows = training_rows(table.drop("holdout"), label)
+    features = feature_columns(table)
+    plain = Preparation(Scaling(features, {c: 0.0 for c in features}, {c: 1.0 for c in features}))
+    encoded = _stored(plain.encode(rows, [*dict.fromkeys([*keys, label, period])]), f"{folder}/rows")
+    # One row per period.
+    counts = encoded.groupBy(period).count().orderBy(period).collect()
+    periods, before = [r[0] for r in counts[1:]], np.cumsum([r[1] for r in counts])[:-1]
+    if not periods:
+        return encoded.limit(0).select(*keys, label, F.lit(0).cast("long").alias("train_rows"), F.lit(0.0).alias("estimate"))
+    each = F.lit(periods)
+    sides = [F.transform(each, lambda p: F.col(period) < p).alias("trains"), F.transform(each, lambda p: F.col(period) == p).alias("tests")]
+    grown, edges = B.grow(encoded.select("features", F.col(label).cast("double").alias("label"), *sides), len(features), params, with_errors=False)
+    models = {p: B.Model.of(grown, edges, i) for i, p in enumerate(periods)}
+
+    estimated = _by_own_model(encoded.where(F.col(period) > counts[0][0]), len(features), models, period)
+    known = F.element_at(F.lit(before.tolist()), F.array_position(each, F.col(period)).cast("int")).cast("long")
+    return estimated.select(*keys, label, known.alias("train_rows"), "estimate")
 
 
 def cv_curve(errors: DataFrame) -> DataFrame:
@@ -279,11 +315,8 @@ def cv_summary(curve: DataFrame, money_per_share: float = 255.4) -> DataFrame:
 
 
 def split_importance(spark: SparkSession, fitted: FittedValuation) -> DataFrame:
-    """Splits per original feature over all trees (both encoded copies counted together), ranked."""
-    # One row per encoded slot: bounded by the table's width.
-    names = spark.createDataFrame(list(enumerate(fitted.prep.slots())), "slot int, feature string")
-    per_slot = B.split_counts(spark, fitted.model_path)
-    ranked = per_slot.join(names, "slot").groupBy("feature").agg(F.sum("splits").cast("bigint").alias("splits"))
+    """Splits per feature over all trees, ranked."""
+    ranked = spark.read.parquet(f"{fitted.folder}/model").where("feature is not null").groupBy("feature").agg(F.count("*").alias("splits"))
     # The window orders at most one row per feature column.
     return ranked.select("feature", "splits", F.rank().over(Window.orderBy(F.col("splits").desc())).alias("rank"))
 

@@ -46,6 +46,7 @@ def enriched_panel(
     position: str = PANEL_POSITION,
     min_attempts: int = MIN_ATTEMPTS,
     codes: dict[str, str] = OFFENSE_CODES,
+    context: list[str] = CONTEXT_RATINGS,
 ) -> DataFrame:
     """Qualifying rushing seasons with pass, run-block and opposition ratings attached.
 
@@ -55,9 +56,9 @@ def enriched_panel(
     """
     rush = filter_min_volume(filter_position(current_rushing, position), min_attempts)
     rush = recode(rush, codes, ["team_name"])
-    ctx = team_ratings.select("team_name", "season", *CONTEXT_RATINGS)
+    ctx = team_ratings.select("team_name", "season", *context)
     return rush.join(ctx, ["team_name", "season"], "left").select(
-        "player", "player_id", "season", *PANEL_MEASURES, *CONTEXT_RATINGS
+        "player", "player_id", "season", *PANEL_MEASURES, *context
     )
 
 

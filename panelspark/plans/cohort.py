@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from panelspark.functions.labels import is_valid_label
 from panelspark.operators import approx as A
 from panelspark.operators import contracts as C
+from panelspark.operators import editions as E
 from panelspark.operators import history as H
 from panelspark.operators.lags import long_history
 from panelspark.operators.panel import LAG_MEASURES, PANEL_MEASURES
 from panelspark.plans import sqltext as Q
 from panelspark.plans.common import Inputs
+from panelspark.sources.tables import STEMS
 
 _PANEL = Q.panel_sql(PANEL_MEASURES)
 _COHORT = Q.cohort_sql(PANEL_MEASURES)
@@ -78,6 +80,19 @@ CONTRACT_PRIOR_SEASONS_SQL = (
 )
 
 
+def features_known_at_signing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each cohort contract with its player's earlier seasons as they stood in the signing year.
+
+    Grades restated by later exports, and team ratings that follow from them, stay out.
+    """
+    inputs = Inputs(spark, tables_dir)
+    families = [E.taken(inputs.raw(name), STEMS[name]) for name in ("rushing_summary", "passing_summary", "run_blocking", "run_defense_summary")]
+    rows = E.known_seasons(inputs.cohort.select("otc_id", "player", "year_signed", "position"), E.panel_by_edition(*families, inputs.schedules))
+    return rows.select(
+        "otc_id", "player", "year_signed", "position", "player_id", "season", "attempts", "grades_offense", "grades_run",
+        "pass_grade", "run_block_grade", "run_def_score")
+
+
 def contracts_with_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cohort contracts with at least one earlier panel season, with count and span."""
     inputs = Inputs(spark, tables_dir)

@@ -15,8 +15,9 @@ from panelspark.operators import panel as P
 from panelspark.operators import snapshots as S
 from panelspark.plans import sqltext as Q
 from panelspark.plans.common import Inputs
+from panelspark.sources.exports import read_exports
 from panelspark.sources.publish import publish, read_latest
-from panelspark.sources.tables import STAT_FAMILIES, STEMS
+from panelspark.sources.tables import STAT_FAMILIES, STEMS, schema_of
 from panelspark.session import output_root
 
 
@@ -32,6 +33,11 @@ def clean_family(spark: SparkSession, tables_dir: str, family: str = "rushing_su
     return read_latest(spark, f"{root}/{family}")
 
 
+def load_yearly_exports(spark: SparkSession, folder: str, family: str = "passing_summary") -> DataFrame:
+    """A family's original numbered CSV files as one table with the season of each row; nothing is cleaned."""
+    return S.with_season(read_exports(spark, folder, STEMS[family], schema_of(family)), STEMS[family])
+
+
 def snapshot_ingest(spark: SparkSession, tables_dir: str, family: str = "rushing_summary") -> DataFrame:
     """Clean player-seasons of a family (latest export per player-season), published by season."""
     clean = clean_family(spark, tables_dir, family)

@@ -21,6 +21,21 @@ def test_exports_match_columns_by_name_and_take_the_season_from_the_file(spark,
     assert sorted(map(tuple, got), key=str) == [(2021, 1, "A", 7, None), (2021, 3, "C", None, None), (2023, 1, "A", 10, None), (2023, 2, "B", None, None)]
 
 
+def test_exports_keep_quoted_text_and_their_own_times(spark, tmp_path):
+    # Text made up to break a reader.
+    (tmp_path / "runs.csv").write_text('player,pulled_at,player_id,rate,yards\n"Smith, ""Jo""\nJr.",2024-02-03 04:05:06.123456,1,NaN,\n" na ","",2,"NA",""\n"",NA,3,1e2,x\n')
+    (tmp_path / "runs (10).csv").write_text("yards,rate\n")
+    (tmp_path / "runs (11).csv").write_text("player\nnobody\n")
+    (tmp_path / "runs (3).csv").write_text("yards,player\n5,É é\n5,É é\n")
+    schema = "player string, player_id bigint, yards int, rate double, source_file string, pulled_at timestamp"
+    rows = with_season(read_exports(spark, str(tmp_path), "runs", spark.createDataFrame([], schema).schema), "runs")
+    got = rows.select("season", "player", "player_id", "yards", F.col("rate").cast("string"), F.col("pulled_at").cast("string")).where("season = 2023").collect()
+    assert sorted(map(tuple, got), key=lambda r: r[2]) == [
+        (2023, 'Smith, "Jo"\nJr.', 1, None, "NaN", "2024-02-03 04:05:06.123456"), (2023, " na ", 2, None, None, None), (2023, None, 3, None, "100.0", None)]
+    other = rows.where("season <> 2023").collect()
+    assert [(r.season, r.player, r.yards, r.player_id) for r in other] == [(2020, "É é", 5, None)] * 2 and all(r.pulled_at for r in other)
+
+
 def test_parts_are_read_in_one_scan_and_the_latest_version_counts(spark, tmp_path):
     table = str(tmp_path / "table")
     for value in range(5):

@@ -1,10 +1,12 @@
-"""Model stage: penalised refit arithmetic, a planted signal, save/load parity, folds, codes and
+"""Model stage: trees against an exhaustive search, a planted signal, save/load parity, folds, codes and
 the CSV round trip, on rows built here (made up for the tests)."""
 
 from __future__ import annotations
 
+import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,25 +24,53 @@ def test_leaf_value_shrinks_and_zeroes():
     assert B.leaf_value(-1.1, 8, p) == pytest.approx(-0.3 * 1.0 / 10)
 
 
-def test_refit_by_hand(spark):
-    # One model, two rounds; leaf ids are chosen by hand.
-    rows = [(0, True, 1.0, [0, 0]), (0, True, 3.0, [1, 0]), (0, True, 5.0, [1, 1]), (0, False, 4.0, [1, 1])]
-    df = spark.createDataFrame(rows, "model int, is_train boolean, label double, leaves array<int>")
-    p = B.BoostParams(alpha=0.1, lam=2.0, eta=0.3)
-    r = B.refit(df, p)
-    base = 3.0
-    assert r.base[0] == pytest.approx(base)
-    v00 = B.leaf_value(1.0 - base, 1, p)
-    v01 = B.leaf_value((3.0 - base) + (5.0 - base), 2, p)
-    assert r.values[0][0] == pytest.approx({0: v00, 1: v01})
-    pred = [base + v00, base + v01, base + v01]
-    v10 = B.leaf_value((1.0 - pred[0]) + (3.0 - pred[1]), 2, p)
-    v11 = B.leaf_value(5.0 - pred[2], 1, p)
-    assert r.values[0][1] == pytest.approx({0: v10, 1: v11})
-    test_after_1 = (4.0 - (base + v01)) ** 2
-    errs = {(m, rnd, t): (n, e) for m, rnd, t, n, e in r.errors}
-    assert errs[(0, 1, False)] == (1, pytest.approx(test_after_1))
-    assert errs[(0, 2, True)][1] <= errs[(0, 1, True)][1] + 1e-12
+def _score(total, n, p):
+    return max(abs(total) - p.alpha, 0) ** 2 / (n + p.lam)
+
+
+def _tree(rows, p, depth):
+    """The value of each row's leaf, by trying every split. ``rows``: (number, feature values, residual)."""
+    total, best = sum(r for *_, r in rows), (B.MIN_GAIN, None)
+    for f in range(len(rows[0][1])) if depth else ():
+        present = sorted({x[f] for _, x, _ in rows if x[f] is not None})
+        for at in [*present[1:], math.inf]:
+            for missing_left in (False, True):
+                left = [r for r in rows if (missing_left if r[1][f] is None else r[1][f] < at)]
+                if 0 < len(left) < len(rows):
+                    part = sum(r for *_, r in left)
+                    gain = _score(part, len(left), p) + _score(total - part, len(rows) - len(left), p) - _score(total, len(rows), p)
+                    if gain > best[0] + 1e-12:
+                        best = gain, left
+    if best[1] is None:
+        return {i: B.leaf_value(total, len(rows), p) for i, *_ in rows}
+    inside = {i for i, *_ in best[1]}
+    return _tree(best[1], p, depth - 1) | _tree([r for r in rows if r[0] not in inside], p, depth - 1)
+
+
+def test_trees_equal_an_exhaustive_search(spark, monkeypatch):
+    draw = random.Random(5)
+    x = [[round(draw.uniform(0, 9), 1) if draw.random() > 0.3 else None for _ in range(4)] + [None, 1.0] for _ in range(60)]
+    y = [(v[0] or 12) * 0.3 + (v[1] or 0) ** 2 / 20 + draw.gauss(0, 0.3) for v in x]
+    p = B.BoostParams(rounds=3, depth=3)
+    rows = [(v, t, [i % 3 != 0, True, False], [i % 3 == 0, False, False]) for i, (v, t) in enumerate(zip(x, y))]
+    df = spark.createDataFrame(rows, "features array<double>, label double, trains array<boolean>, tests array<boolean>").repartition(3)
+    grown, edges = B.grow(df, 6, p)
+    values = np.array(x, float)
+    for m, learned in enumerate(([i for i in range(60) if i % 3], range(60))):
+        base = sum(y[i] for i in learned) / len(learned)
+        estimate = {i: base for i in learned}
+        for _ in range(p.rounds):
+            added = _tree([(i, x[i], y[i] - estimate[i]) for i in learned], p, p.depth)
+            estimate = {i: estimate[i] + added[i] for i in learned}
+        found = B.Model.of(grown, edges, m).estimate(values)
+        assert all(found[i] == pytest.approx(estimate[i], abs=1e-9) for i in learned)
+        squares = sum((y[i] - estimate[i]) ** 2 for i in learned)
+        assert (m, 3, True, len(learned), pytest.approx(squares)) in grown.errors
+    assert set(B.Model.of(grown, edges, 2).estimate(values)) == {0.0}  # learned from nothing
+    monkeypatch.setattr(B, "FEW", 0)  # sums are exchanged instead of rows
+    monkeypatch.setattr(B, "ROOM", 50)
+    other, _ = B.grow(df.repartition(5), 6, p)
+    assert all((getattr(a, name) == getattr(b, name)).all() for a, b in zip(grown.rounds, other.rounds) for name in ("feature", "upto", "missing_left", "value"))
 
 
 def _planted(spark, n=320, seed=11):
@@ -83,6 +113,11 @@ def test_planted_signal_beats_the_mean_and_reloads(spark, tmp_path):
     alone = reloaded.score(held.where(F.col("player") == one["player"]), ["player"]).first()["prediction"]
     assert alone == pytest.approx(one["estimated_apy_cap_pct"], abs=1e-12)
 
+    parts = fitted.explain(held, ["player"]).toPandas()
+    sums = parts.groupby("player").contribution.sum() + parts.base[0]
+    assert all(sums[r["player"]] == pytest.approx(r["estimated_apy_cap_pct"], abs=1e-9) for r in scored)
+    assert parts.base[0] == pytest.approx(sum(r["prediction"] for r in train.values()) / len(train))
+
     importance = V.split_importance(spark, fitted).collect()
     assert len({r["feature"] for r in importance}) == len(importance)
     assert all(r["splits"] >= 1 for r in importance)
@@ -100,6 +135,18 @@ def test_cross_validation_curve_laws(spark, tmp_path):
     assert {r["n"] for r in rows} == {150}  # the test folds cover every training row once
 
 
+def test_later_labels_change_no_earlier_estimate(spark, tmp_path):
+    table = _planted(spark, n=150).withColumn("missing", F.lit(None).cast("double"))
+    params = B.BoostParams(rounds=6, depth=3)
+    one = {r["player"]: r for r in V.backtest(spark, table, params, folder=str(tmp_path / "a")).collect()}
+    changed = table.withColumn("apy_cap_pct", F.when(F.col("year_signed") >= 2019, F.rand(1) * 1000).otherwise(F.col("apy_cap_pct")))
+    other = {r["player"]: r for r in V.backtest(spark, changed, params, folder=str(tmp_path / "b")).collect()}
+    assert len(one) == len(other) == table.where("year_signed > 2015").count()
+    assert all(other[k]["estimate"] == r["estimate"] for k, r in one.items() if r["year_signed"] <= 2019)
+    assert all(r["train_rows"] == sum((2015 + i % 9) < r["year_signed"] for i in range(150)) for r in one.values())
+    assert V.backtest(spark, table.where("year_signed = 2015"), params, folder=str(tmp_path / "c")).count() == 0
+
+
 def test_cv_summary_example(spark):
     curve = spark.createDataFrame([(1, 3.0, 0.1), (2, 1.0, 0.5), (3, 2.0, 0.3)], "round int, test_rmse_mean double, test_rmse_std double")
     row = V.cv_summary(curve).first()
