@@ -1,14 +1,15 @@
 """Document fingerprints after I-Match: hashes of rare-enough terms under several random lexicons.
 
 A term enters the lexicon if the share of documents that hold it lies in a band: words of every
-document say nothing about one, and words of a single document are often typing errors. Each of
-``slots`` fixed random subsets of the lexicon gives one hash: that of all the document's terms in the
-subset, sorted. Two documents agree on a slot if they hold the same terms of its subset, so the share
-of equal slots is their likeness; an edit changes only the slots whose subsets hold a changed term.
+document say nothing about one, and words of a single document are often typing errors. The lexicon is
+dealt at random into ``SLOTS`` subsets. Each gives one hash: that of all the document's distinct terms in the
+subset, sorted. Two documents agree on a slot if they hold the same terms of its subset; their likeness is the
+share of such slots among those in which either holds any. An edit changes only the slots of changed terms.
 
 Only DataFrame functions run here: words are exploded and folded back into one row per document
 before any shuffle, and the lexicon is broadcast. Its size has a bound that does not grow with the
-corpus: at most (mean distinct terms of a document) / ``band[0]`` terms.
+corpus: at most (mean distinct terms of a document) / ``band[0]`` terms. One shuffle by document serves the
+hashes of its slots and the fingerprint.
 """
 
 from __future__ import annotations
@@ -20,9 +21,7 @@ from panelspark.llm.documents import WORD_BREAK, row_key, stored, table
 
 #: Shares of documents between which a term counts.
 BAND = (0.001, 0.05)
-SLOTS = 24
-#: Each subset holds about one in so many terms of the lexicon.
-ONE_IN = 32
+SLOTS = 128
 #: Ranges of doc_id within which documents are put in order; bounds a driver-side list.
 RANGES = 200
 
@@ -40,35 +39,38 @@ def lexicon(docs: DataFrame, band: tuple[float, float] = BAND) -> DataFrame:
     return held.join(F.broadcast(total)).where(share.between(*band)).select("term")
 
 
-def fingerprints(texts: DataFrame, lexicon: DataFrame, slots: int = SLOTS, one_in: int = ONE_IN) -> DataFrame:
-    """One row per ``key``, from columns ``key`` and ``text``: the key and ``slots``, an array of 32-bit hashes.
+def fingerprints(texts: DataFrame, lexicon: DataFrame, slots: int = SLOTS) -> DataFrame:
+    """One row per ``key``, from columns ``key`` and ``text``: the key and ``slots``, a sorted array.
 
-    A slot whose subset holds none of a document's terms falls back on all the terms of its text, so
-    equal texts, empty ones too, always have equal fingerprints, and others do not agree by lack of terms.
+    Each entry holds the number of a slot (high 32 bits) and the hash of its terms. A document without any
+    lexicon term has the hash of its whole text as its only entry, so equal texts, empty ones too, always have
+    equal fingerprints, and others do not agree by lack of terms.
     """
     split = texts.select("key", terms(F.col("text")).alias("words"))
+    # A step of its own: beside explode, the hash would be computed for every word.
+    split = split.select("key", "words", F.hash(F.sort_array("words")).alias("all"))
     # The null at the end keeps documents without lexicon terms.
-    words = split.select("key", F.xxhash64(F.sort_array("words")).alias("all"), F.explode(F.concat("words", F.array(F.lit(None).cast("string")))).alias("word"))
+    words = split.select("key", "all", F.explode(F.concat("words", F.array(F.lit(None).cast("string")))).alias("word"))
     hashed = words.select("key", "all", F.when(F.col("word").isNotNull(), F.xxhash64("word")).alias("term"))
     listed = F.broadcast(lexicon.select("term", F.lit(True).alias("listed")))
     held = hashed.join(listed, "term", "left").where("listed or term is null")
-    held = held.groupBy("key").agg(F.min("all").alias("all"), F.sort_array(F.collect_set("term")).alias("terms"))
+    held = held.groupBy("key").agg(F.min("all").alias("all"), F.collect_set("term").alias("terms"))
+    # Rows of a document are together already, so neither of these steps shuffles.
+    each = held.select("key", "all", F.explode_outer("terms").alias("term")).withColumn("slot", F.pmod(F.xxhash64("term", F.lit(slots)), F.lit(slots)))
+    hashes = each.groupBy("key", "all", F.when(F.col("term").isNotNull(), F.col("slot")).alias("slot")).agg(F.hash(F.sort_array(F.collect_list("term"))).alias("hash"))
+    entry = F.shiftleft(F.coalesce("slot", F.lit(slots)).cast("long"), 32) + F.when(F.col("slot").isNull(), F.col("all")).otherwise(F.col("hash")).cast("long").bitwiseAND(F.lit(0xFFFFFFFF))
+    return hashes.groupBy("key").agg(F.sort_array(F.collect_list(entry)).alias("slots"))
 
-    def drawn(slot: int) -> Column:
-        return F.filter("terms", lambda term: F.pmod(F.xxhash64(term, F.lit(slot)), F.lit(one_in)) == 0)
 
-    subsets = held.select("key", "all", *(drawn(slot).alias(f"subset{slot}") for slot in range(slots)))
-    return subsets.select("key", F.array(*(F.when(F.size(f"subset{slot}") > 0, F.hash(f"subset{slot}")).otherwise(F.hash("all")) for slot in range(slots))).alias("slots"))
-
-
-def likeness(left: Column, right: Column, slots: int = SLOTS) -> Column:
-    """Share of slots on which two fingerprints agree, 0 to 1."""
-    return F.aggregate(F.zip_with(left, right, lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, same: n + same) / F.lit(float(slots))
+def likeness(left: Column, right: Column) -> Column:
+    """Share of slots on which two fingerprints agree among those that either has, 0 to 1."""
+    used = [F.transform(side, lambda entry: F.shiftright(entry, 32)) for side in (left, right)]
+    return F.size(F.array_intersect(left, right)) / F.size(F.array_union(*used))
 
 
 def as_text(slots: Column) -> Column:
-    """A fingerprint as lowercase hex, eight digits a slot."""
-    return F.array_join(F.transform(slots, lambda s: F.lpad(F.lower(F.hex(s.cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))), 8, "0")), "")
+    """A fingerprint as lowercase hex, two digits or more for the slot and eight for the hash of each entry."""
+    return F.array_join(F.transform(slots, lambda entry: F.lpad(F.lower(F.hex(entry)), 10, "0")), " ")
 
 
 def followers(documents: DataFrame, ranges: int = RANGES) -> DataFrame:

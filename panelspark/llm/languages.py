@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.llm import textblocks as tb
@@ -61,6 +61,11 @@ def letter_runs(block: tb.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     return (data, *tb.runs(data > 0, block.offsets))
 
 
+def words_only(text: Column) -> Column:
+    """A text with a space for every sign beyond ASCII that is no letter, and for accents that stand on none."""
+    return F.regexp_replace(text, r"[^\p{L}\p{M}\x00-\x7F]|(?<![\p{L}\p{M}])\p{M}+", " ")
+
+
 def learn(texts: DataFrame, sample: int = SAMPLE) -> Model:
     """Fit on at most ``sample`` texts of each language, from ``doc_id``, ``text`` and ``lang``.
 
@@ -88,7 +93,7 @@ def learn(texts: DataFrame, sample: int = SAMPLE) -> Model:
         used = np.argwhere(held)
         yield pa.RecordBatch.from_arrays([pa.array(used[:, 0]), pa.array(used[:, 1]), pa.array(held[used[:, 0], used[:, 1]])], ["lang", "cell", "n"])
 
-    rows = texts.join(F.broadcast(drawn.distinct()), ["doc_id", "lang"]).select("text", "lang").mapInArrow(count, "lang long, cell long, n long")
+    rows = texts.join(F.broadcast(drawn.distinct()), ["doc_id", "lang"]).select(words_only(F.col("text")).alias("text"), "lang").mapInArrow(count, "lang long, cell long, n long")
     rows = rows.groupBy("lang", "cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((len(names), (1 << TABLE_BITS) + 16))
     counts[rows["lang"].to_numpy(), rows["cell"].to_numpy()] = rows["n"].to_numpy()
@@ -185,7 +190,7 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
                 pa.array(letters.max(1) / np.maximum(total, 1)), pa.array(np.bincount(doc[change], minlength=size), pa.int32()),
             ], ["doc_id", "lang_pred", "score", "n_spans"])
 
-    return docs.select("doc_id", "text").mapInArrow(label, f"doc_id {dict(docs.dtypes)['doc_id']}, lang_pred string, score double, n_spans int")
+    return docs.select("doc_id", words_only(F.col("text")).alias("text")).mapInArrow(label, f"doc_id {dict(docs.dtypes)['doc_id']}, lang_pred string, score double, n_spans int")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -174,6 +174,8 @@ def test_languages_of_mixed_text(spark):
     learned = spark.createDataFrame([(i, (first, second)[i % 2], ("en", "de")[i % 2]) for i in range(20)], "doc_id long, text string, lang string")
     model = languages.learn(learned)
     df = spark.createDataFrame([(1, f"{first} {first} {second}"), (2, second), (3, None), (4, "12 %")], "doc_id long, text string")
+    signs = ["€ 12 — …", "👍 100 %", "“12”", "❤️ ½", "\u0301 1", ""]
+    assert {r.lang_pred for r in languages.predict(spark.createDataFrame(list(enumerate(signs)), "doc_id long, text string"), model).collect()} == {"und"}
     found = {r.doc_id: (r.lang_pred, r.n_spans) for r in languages.predict(df, model).collect()}
     assert found == {1: ("en", 2), 2: ("de", 1), 3: ("und", 0), 4: ("und", 0)}
 
@@ -192,7 +194,7 @@ def test_fingerprints_of_equal_texts_are_equal(docs):
     keyed = docs.select(documents.row_key().alias("key"), "text")
     found = {r.key.doc_id: r.slots for r in imatch.fingerprints(keyed, imatch.lexicon(keyed, (0.01, 0.5))).collect()}
     assert found[3] == found[43] and found[40] == found[41] and set(found) == set(texts())
-    alike = [sum(a == b for a, b in zip(found[x], found[y])) for x, y in ((3, 44), (3, 9))]
+    alike = [len(set(found[x]) & set(found[y])) for x, y in ((3, 44), (3, 9))]
     assert alike[0] > alike[1]
 
 
@@ -200,5 +202,22 @@ def test_fingerprints_hold_every_term_of_their_subset(spark):
     rows = [(1, "a b c d"), (2, "d c  b a a"), (3, "a b c e"), (4, "x"), (5, "y")]
     df = spark.createDataFrame(rows, "key long, text string")
     terms = spark.createDataFrame([(w,) for w in "abcde"], "word string").select(F.xxhash64("word").alias("term"))
-    found = {r.key: r.slots for r in imatch.fingerprints(df, terms, slots=8, one_in=1).collect()}
-    assert found[1] == found[2] and not set(found[1]) & set(found[3]) and not set(found[4]) & set(found[5])
+    found = {r.key: r.slots for r in imatch.fingerprints(df, terms, slots=1).collect()}
+    assert found[1] == found[2] and len({*map(tuple, found.values())}) == 4 and all(len(x) == 1 for x in found.values())
+
+
+def test_edited_texts_are_nearer_than_the_next_document(spark, tmp_path):
+    draw = random.Random(2)
+    made = {i * 3: " ".join(draw.choices([f"w{k}" for k in range(900)], k=60)) for i in range(60)} | {500: None, 501: "é", 502: "x y z " * 9000}
+    spark.createDataFrame(list(made.items()), "doc_id long, text string").repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r for r in imatch.document_fingerprints(spark, str(tmp_path)).collect()}
+    order = sorted(made)
+    for i, after in zip(order, order[1:] + order[:1]):
+        text, following = made[i] or "", made[after] or ""
+        quarter = len(text) // 4
+        edited = text[: len(text) - quarter] + following[:quarter]
+        assert (found[i].n_chars, found[i].edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        own, other, changed = (set(x.split()) for x in (found[i].fingerprint, found[after].fingerprint, found[i].edited_fingerprint))
+        for near, side in ((found[i].near_edited, changed), (found[i].near_next, other)):
+            assert near == pytest.approx(len(own & side) / len({x[:-8] for x in own | side}))
+    assert len(found) == len(made) and sum(found[i].near_edited > found[i].near_next for i in order[:60]) == 60
