@@ -251,7 +251,7 @@ def found_in(docs: DataFrame, questions: pa.RecordBatch) -> DataFrame:
             if found:
                 doc, question = zip(*found)
                 share, changed = zip(*found.values())
-                yield pa.RecordBatch.from_arrays([block.rows.column("doc_id").take(pa.array(doc)), pa.array([ids[q] for q in question], questions.schema.field("item_id").type), pa.array(share, pa.float64()), pa.array(changed, pa.int64())], ["doc_id", "item_id", "share", "changed"])
+                yield pa.RecordBatch.from_arrays([tb.ids(block.rows).take(pa.array(doc)), pa.array([ids[q] for q in question], questions.schema.field("item_id").type), pa.array(share, pa.float64()), pa.array(changed, pa.int64())], ["doc_id", "item_id", "share", "changed"])
 
     types = {**dict(docs.dtypes), "item_id": "long" if pa.types.is_integer(questions.schema.field("item_id").type) else "string"}
     return docs.select("doc_id", "text").mapInArrow(search, f"doc_id {types['doc_id']}, item_id {types['item_id']}, share double, changed long")

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.llm import textblocks as tb
-from panelspark.llm.documents import stored, table
+from panelspark.llm.documents import row_key, stored, table
 from panelspark.llm.totals import corpus_totals, grouped, with_answers
 
 SHINGLE = 5
@@ -83,7 +83,7 @@ def described(block: tb.Block, totals: np.ndarray) -> pa.Table:
         regions[i] = tb.mix(part[order][often[order] > 1]).view(np.int64)
         sketches[i] = np.packbits(np.bincount((part & np.uint64(SKETCH - 1)).astype(np.int64), minlength=SKETCH).astype(np.uint8) & 1).view(np.int64)
     return pa.table({
-        "doc_id": block.rows.column("doc_id"), "size": pa.array(size, pa.int64()), "class": pa.array(same),
+        "doc_id": tb.ids(block.rows), "size": pa.array(size, pa.int64()), "class": pa.array(same),
         "shingles": pa.array(sets, pa.binary()), "regions": pa.array(regions, pa.list_(pa.int64())), "sketch": pa.array(sketches, pa.list_(pa.int64())),
     })
 
@@ -206,9 +206,11 @@ def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def one_of_each(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` with the smallest doc_id of their component; rows that repeat doc_id and text stay once.
 
-    Rows without words are linked with nothing and stay. Rows without a doc_id stay as well.
+    Of texts that share the smallest doc_id one stays, and a row without a doc_id only if no other has one.
+    Rows without words are linked with nothing and stay.
     """
-    found = stored(linked(docs), "near-copies").where("component is not null")
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), *(row_key()[name].alias(name) for name in ("doc_id", "digest")))
+    found = stored(linked(docs.select(key.alias("doc_id"), "text")), "near-copies").where("component is not null")
     least = found.groupBy("component").agg(F.min("doc_id").alias("least"))
-    copies = found.join(least, "component").where("doc_id != least").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    copies = found.join(least, "component").where("doc_id != least").select(F.col("doc_id").alias("copy")).distinct()
+    return docs.join(copies, key == F.col("copy"), "left_anti").dropDuplicates(["doc_id", "text"])

@@ -49,6 +49,14 @@ def blocks(batches: Iterable[pa.RecordBatch], text: str = "text", size: int = BL
             first = last
 
 
+def ids(rows: pa.RecordBatch) -> pa.Array:
+    """The column doc_id. Fields of a compound id may be null in what it returns, as Spark expects of results."""
+    column = rows.column("doc_id")
+    if not pa.types.is_struct(column.type):
+        return column
+    return pa.StructArray.from_arrays(column.flatten(), [field.name for field in column.type])
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (splitmix64's finaliser)."""
     values = (values ^ (values >> np.uint64(30))) * MIX

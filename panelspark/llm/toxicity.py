@@ -12,7 +12,7 @@ slur in a long text weighs as much as in a short one.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.llm import textblocks as tb
-from panelspark.llm.documents import table
+from panelspark.llm.documents import stored, table
 
 FEATURE_BITS = 20
 PREFIXES = (4, 5, 6)
@@ -59,22 +59,39 @@ def feature_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([block.rows.column("toxic"), lists], ["toxic", "features"])
 
 
-def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> tuple[np.ndarray, float]:
-    """Weights by feature and bias that minimise the non-negative risk, by Adam over all texts."""
-    size = 1 << FEATURE_BITS
-    weights = np.zeros(size, np.float32)
+def telling(texts: DataFrame, prior: float) -> np.ndarray:
+    """The features, ascending, that toxic texts have often enough to get a weight; counted by Spark."""
+    sizes = texts.agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("rest")).first()
+    if not sizes["toxic"] or not sizes["rest"]:
+        return np.zeros(0, np.int64)
+    counts = texts.select("toxic", F.explode("features").alias("feature")).groupBy("feature").agg(F.count_if("toxic").alias("n"), F.count_if(~F.col("toxic")).alias("rest"))
+    foretold = (F.col("rest") + 0.5) * sizes["toxic"] / sizes["rest"]
+    found = counts.where((F.col("n") - foretold >= LEAST_EXCESS * F.sqrt(foretold)) & (prior * F.col("n") >= LEAST_TOXIC * foretold))
+    return np.sort(found.select("feature").toArrow()["feature"].to_numpy()).astype(np.int64)
+
+
+def only(kept: np.ndarray) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A step that leaves texts the features in ``kept``, as places in it."""
+
+    def step(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = [np.flatnonzero(np.isin(kept, x)) for x in batch.column("features").to_numpy(zero_copy_only=False)]
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(lists, pa.list_(pa.int32()))], ["toxic", "features"])
+
+    return step
+
+
+def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], kept: np.ndarray, prior: float) -> tuple[np.ndarray, float]:
+    """Weights by feature and bias that minimise the non-negative risk, by Adam over all texts.
+
+    Texts list places in ``kept``, the features that get a weight.
+    """
+    weights = np.zeros(1 << FEATURE_BITS, np.float32)
     if not toxic or not unlabelled:
         return weights, float(np.log(max(prior, 1e-3) / (1 - min(prior, 0.999))))
-    of_toxic = np.bincount(np.concatenate(toxic), minlength=size)
-    of_rest = np.bincount(np.concatenate(unlabelled), minlength=size)
-    foretold = (of_rest + 0.5) * len(toxic) / len(unlabelled)
-    kept = np.flatnonzero((of_toxic - foretold >= LEAST_EXCESS * np.sqrt(foretold)) & (prior * of_toxic >= LEAST_TOXIC * foretold))
-    column = np.full(size, -1)
-    column[kept] = np.arange(len(kept))
-    texts = [column[t] for t in (*toxic, *unlabelled)]
+    texts = [*toxic, *unlabelled]
     row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     col = np.concatenate(texts)
-    row, col = row[col >= 0], col[col >= 0]
     positive = np.arange(len(texts)) < len(toxic)
     share = np.where(positive, 1 / len(toxic), 1 / len(unlabelled))
     w = np.zeros(len(kept) + 1)
@@ -117,10 +134,13 @@ def learn(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     toxic = labels.where("toxic = 1").select("doc_id").distinct().orderBy(draw, "doc_id").limit(TOXIC_SAMPLE).withColumn("toxic", F.lit(True))
     rest = docs.select("doc_id").distinct().orderBy(draw, "doc_id").limit(UNLABELLED_SAMPLE).withColumn("toxic", F.lit(False))
     drawn = docs.select("doc_id", "text").join(F.broadcast(toxic.union(rest)), "doc_id").select("toxic", "text")
-    rows = drawn.mapInArrow(feature_sets, "toxic boolean, features array<int>").toArrow()
+    texts = stored(drawn.mapInArrow(feature_sets, "toxic boolean, features array<int>"), "toxicity-sample")
+    prior = min(max(prior or 0.01, 0.001), 0.5)
+    kept = telling(texts, prior)
+    rows = texts.mapInArrow(only(kept), "toxic boolean, features array<int>").toArrow()
     lists = [np.asarray(x.values) for x in rows["features"]]
     flags = rows["toxic"].to_pylist()
-    return fit([x for x, t in zip(lists, flags) if t], [x for x, t in zip(lists, flags) if not t], min(max(prior or 0.01, 0.001), 0.5))
+    return fit([x for x, t in zip(lists, flags) if t], [x for x, t in zip(lists, flags) if not t], kept, prior)
 
 
 def chances(block: tb.Block, dense: np.ndarray, bias: float) -> np.ndarray:
