@@ -4,7 +4,7 @@ Each stage takes the session, the documents that the stage before it kept, and t
 tables. All but the last return documents with the same columns. ``run`` writes every stage's result
 to the shared folder before the next one starts, so a lost executor costs no earlier stage.
 
-Rows with a null doc_id or a null text pass every filter unless their own text speaks against them.
+Every row is judged by its own text, also if its doc_id is null or stands on several rows.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.llm import leaks, near_copies, packing, personal_data, toxicity
-from panelspark.llm.documents import stored, table
+from panelspark.llm.documents import row_key, stored, table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -29,8 +29,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark question."""
-    found = leaks.leaks(docs, table(spark, tables_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    found = leaks.leaks(docs.select(row_key().alias("doc_id"), "text"), table(spark, tables_dir, "benchmark"))
+    return docs.join(found.select(F.col("doc_id").alias("leak")).distinct(), row_key() == F.col("leak"), "left_anti")
 
 
 def redact(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
