@@ -39,38 +39,39 @@ def lexicon(docs: DataFrame, band: tuple[float, float] = BAND) -> DataFrame:
     return held.join(F.broadcast(total)).where(share.between(*band)).select("term")
 
 
-def fingerprints(texts: DataFrame, lexicon: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """One row per ``key``, from columns ``key`` and ``text``: the key and ``slots``, a sorted array.
+def fingerprints(texts: DataFrame, lexicon: DataFrame, slots: int = SLOTS, by: list[str] = ["key"]) -> DataFrame:
+    """One row for each of the columns ``by``, from those and ``text``: the columns and ``slots``, a sorted array.
 
-    Each entry holds the number of a slot (high 32 bits) and the hash of its terms. A document without any
-    lexicon term has the hash of its whole text as its only entry, so equal texts, empty ones too, always have
-    equal fingerprints, and others do not agree by lack of terms.
+    Each entry holds the number of a slot (high 8 bits) and a hash of its terms. A document without any
+    lexicon term has the hash of its whole text as its only entry, below 0, so equal texts, empty ones too,
+    always have equal fingerprints, and others do not agree by lack of terms. ``slots`` is at most 128.
     """
-    split = texts.select("key", terms(F.col("text")).alias("words"))
+    split = texts.select(*by, terms(F.col("text")).alias("words"))
     # A step of its own: beside explode, the hash would be computed for every word.
-    split = split.select("key", "words", F.hash(F.sort_array("words")).alias("all"))
+    split = split.select(*by, "words", F.hash(F.sort_array("words")).alias("all"))
     # The null at the end keeps documents without lexicon terms.
-    words = split.select("key", "all", F.explode(F.concat("words", F.array(F.lit(None).cast("string")))).alias("word"))
-    hashed = words.select("key", "all", F.when(F.col("word").isNotNull(), F.xxhash64("word")).alias("term"))
+    words = split.select(*by, "all", F.explode(F.concat("words", F.array(F.lit(None).cast("string")))).alias("word"))
+    hashed = words.select(*by, "all", F.when(F.col("word").isNotNull(), F.xxhash64("word")).alias("term"))
     listed = F.broadcast(lexicon.select("term", F.lit(True).alias("listed")))
-    held = hashed.join(listed, "term", "left").where("listed or term is null")
-    held = held.groupBy("key").agg(F.min("all").alias("all"), F.collect_set("term").alias("terms"))
+    held = hashed.join(listed, "term", "left").where("listed or term is null").withColumn("term", F.when(F.col("term").isNotNull(), F.hash("term")))
+    held = held.groupBy(*by).agg(F.min("all").alias("all"), F.collect_set("term").alias("terms"))
     # Rows of a document are together already, so neither of these steps shuffles.
-    each = held.select("key", "all", F.explode_outer("terms").alias("term")).withColumn("slot", F.pmod(F.xxhash64("term", F.lit(slots)), F.lit(slots)))
-    hashes = each.groupBy("key", "all", F.when(F.col("term").isNotNull(), F.col("slot")).alias("slot")).agg(F.hash(F.sort_array(F.collect_list("term"))).alias("hash"))
-    entry = F.shiftleft(F.coalesce("slot", F.lit(slots)).cast("long"), 32) + F.when(F.col("slot").isNull(), F.col("all")).otherwise(F.col("hash")).cast("long").bitwiseAND(F.lit(0xFFFFFFFF))
-    return hashes.groupBy("key").agg(F.sort_array(F.collect_list(entry)).alias("slots"))
+    each = held.select(*by, "all", F.explode_outer("terms").alias("term")).withColumn("slot", F.pmod("term", F.lit(slots)))
+    hashes = each.groupBy(*by, "all", "slot").agg(F.hash(F.sort_array(F.collect_list("term"))).alias("hash"))
+    whole = F.col("all").bitwiseOR(F.lit(-(1 << 31)))
+    entry = F.coalesce(F.shiftleft("slot", 24).bitwiseOR(F.col("hash").bitwiseAND(F.lit(0xFFFFFF))), whole)
+    return hashes.groupBy(*by).agg(F.sort_array(F.collect_list(entry)).alias("slots"))
 
 
 def likeness(left: Column, right: Column) -> Column:
     """Share of slots on which two fingerprints agree among those that either has, 0 to 1."""
-    used = [F.transform(side, lambda entry: F.shiftright(entry, 32)) for side in (left, right)]
+    used = [F.transform(side, lambda entry: F.shiftrightunsigned(entry, 24)) for side in (left, right)]
     return F.size(F.array_intersect(left, right)) / F.size(F.array_union(*used))
 
 
 def as_text(slots: Column) -> Column:
-    """A fingerprint as lowercase hex, two digits or more for the slot and eight for the hash of each entry."""
-    return F.array_join(F.transform(slots, lambda entry: F.lpad(F.lower(F.hex(entry)), 10, "0")), " ")
+    """A fingerprint as lowercase hex, two digits for the slot and six for the hash of each entry."""
+    return F.array_join(F.transform(slots, lambda entry: F.lpad(F.lower(F.hex(entry.cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))), 8, "0")), " ")
 
 
 def followers(documents: DataFrame, ranges: int = RANGES) -> DataFrame:
@@ -91,13 +92,13 @@ def followers(documents: DataFrame, ranges: int = RANGES) -> DataFrame:
 
 
 def with_edits(docs: DataFrame, order: DataFrame) -> DataFrame:
-    """Each document's edited text: its last quarter gives way to the start of the next document.
+    """Each document's text and, as ``edited``, a copy whose last quarter gives way to the start of the next document.
 
     ``docs`` has ``key`` and ``text``; ``order`` is what ``followers`` returns.
     """
     quarter = F.floor(F.col("n_chars") / 4).cast("int")
     starts = docs.withColumnRenamed("key", "next").join(order, "next").select("key", F.expr("substring(text, 1, cast(floor(n_chars / 4) as int))").alias("start"), quarter.alias("quarter"))
-    return docs.join(starts, "key").select("key", F.concat(F.expr("substring(text, 1, length(text) - quarter)"), "start").alias("text"))
+    return docs.join(starts, "key").select("key", "text", F.concat(F.expr("substring(text, 1, length(text) - quarter)"), "start").alias("edited"))
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,14 +110,16 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     docs = table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(row_key().alias("key"), "text")
     order = stored(followers(docs.select("key", F.length("text").cast("long").alias("n_chars"))), "order")
-    edited = with_edits(docs, order)
-    both = docs.select(F.struct("key", F.lit(None).cast("string").alias("edited")).alias("key"), "text").unionByName(
-        edited.select(F.struct("key", F.sha2("text", 256).alias("edited")).alias("key"), "text"))
-    found = stored(fingerprints(both, lexicon(docs)).select("key.*", "slots"), "fingerprints")
-    own = found.where("edited is null").select("key", "slots")
-    changed = found.where("edited is not null").select("key", F.col("edited").alias("edited_sha256"), F.col("slots").alias("edited_slots"))
-    following = own.select(F.col("key").alias("next"), F.col("slots").alias("next_slots"))
-    return order.join(own, "key").join(changed, "key").join(following, "next").select(
+    # Keys of one type, or the join would cast them and lose track of where rows are.
+    docs = docs.withColumn("key", F.col("key").cast(order.schema["key"].dataType))
+    # Both texts of a document stand on one row, so their fingerprints need no further shuffle.
+    own, changed = F.struct(F.lit(None).cast("string").alias("sha256"), "text"), F.struct(F.sha2("edited", 256).alias("sha256"), F.col("edited").alias("text"))
+    both = with_edits(docs, order).select("key", F.inline(F.array(own, changed)))
+    found = fingerprints(both, lexicon(docs), by=["key", "sha256"])
+    first, second = F.when(F.col("sha256").isNull(), F.col("slots")), F.when(F.col("sha256").isNotNull(), F.col("slots"))
+    found = stored(found.groupBy("key").agg(F.max("sha256").alias("edited_sha256"), F.max(first).alias("slots"), F.max(second).alias("edited_slots")), "fingerprints")
+    following = found.select(F.col("key").alias("next"), F.col("slots").alias("next_slots"))
+    return order.join(found, "key").join(following, "next").select(
         "key.doc_id", "n_chars", "edited_sha256",
         as_text(F.col("slots")).alias("fingerprint"), as_text(F.col("edited_slots")).alias("edited_fingerprint"),
         likeness(F.col("slots"), F.col("edited_slots")).alias("near_edited"),

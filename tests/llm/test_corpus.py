@@ -219,5 +219,5 @@ def test_edited_texts_are_nearer_than_the_next_document(spark, tmp_path):
         assert (found[i].n_chars, found[i].edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
         own, other, changed = (set(x.split()) for x in (found[i].fingerprint, found[after].fingerprint, found[i].edited_fingerprint))
         for near, side in ((found[i].near_edited, changed), (found[i].near_next, other)):
-            assert near == pytest.approx(len(own & side) / len({x[:-8] for x in own | side}))
+            assert near == pytest.approx(len(own & side) / len({x[:-6] for x in own | side}))
     assert len(found) == len(made) and sum(found[i].near_edited > found[i].near_next for i in order[:60]) == 60
