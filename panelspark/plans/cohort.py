@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from panelspark.operators.lags import long_history
 from panelspark.operators.panel import LAG_MEASURES, PANEL_MEASURES
 from panelspark.plans import sqltext as Q
 from panelspark.plans.common import Inputs
-from panelspark.sources.tables import STEMS
+from panelspark.sources.tables import STAT_FAMILIES, STEMS
 
 _PANEL = Q.panel_sql(PANEL_MEASURES)
 _COHORT = Q.cohort_sql(PANEL_MEASURES)
@@ -80,6 +82,38 @@ CONTRACT_PRIOR_SEASONS_SQL = (
 )
 
 
+def player_key_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The contract site's player keys beside the statistics vendor's, linked by exact name.
+
+    A name that several keys of either side carry is ``ambiguous``: history joined by it mixes players.
+    """
+    inputs = Inputs(spark, tables_dir)
+    families = [inputs.raw(name).select("player", "player_id") for name in STAT_FAMILIES]
+    known = reduce(DataFrame.union, families).groupBy("player").agg(F.count_distinct("player_id").alias("player_ids"), F.min("player_id").alias("only_id"))
+    signed = inputs.contracts.select("otc_id", "player").distinct()
+    keys = signed.groupBy(F.col("player").alias("_name")).agg(F.count_distinct("otc_id").alias("otc_ids"))
+    rows = signed.join(keys, F.col("player").eqNullSafe(F.col("_name"))).join(known, "player", "left")
+    ids = F.coalesce("player_ids", F.lit(0)).cast("long")
+    status = F.when(ids == 0, "missing").when((ids == 1) & (F.col("otc_ids") == 1), "linked").otherwise("ambiguous")
+    return rows.select("otc_id", "player", F.when(status == "linked", F.col("only_id")).alias("player_id"), ids.alias("player_ids"), "otc_ids", status.alias("status"))
+
+
+PLAYER_KEY_CROSSWALK_SQL = """
+WITH stats AS (
+    SELECT player, player_id FROM rushing_summary UNION ALL SELECT player, player_id FROM passing_summary
+    UNION ALL SELECT player, player_id FROM run_blocking UNION ALL SELECT player, player_id FROM run_defense_summary),
+pairs AS (SELECT DISTINCT otc_id, player FROM player_contracts),
+counted AS (
+    SELECT otc_id, player, (SELECT count(DISTINCT s.player_id) FROM stats s WHERE s.player = p.player) AS player_ids,
+           (SELECT count(DISTINCT q.otc_id) FROM pairs q WHERE q.player IS NOT DISTINCT FROM p.player) AS otc_ids,
+           (SELECT min(s.player_id) FROM stats s WHERE s.player = p.player) AS one
+    FROM pairs p)
+SELECT otc_id, player, CASE WHEN player_ids = 1 AND otc_ids = 1 THEN one END AS player_id, player_ids, otc_ids,
+       CASE WHEN player_ids = 0 THEN 'missing' WHEN player_ids = 1 AND otc_ids = 1 THEN 'linked' ELSE 'ambiguous' END AS status
+FROM counted
+"""
+
+
 def features_known_at_signing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each cohort contract with its player's earlier seasons as they stood in the signing year.
 
