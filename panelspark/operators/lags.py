@@ -11,7 +11,7 @@ the 45 measures (42 season statistics and three team ratings) as doubles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.operators.contracts import dedup_per_year
@@ -81,3 +81,24 @@ def lag_feature_table(
     return wide.select(
         "player", "year_signed", "apy_cap_pct", holdout.alias("holdout"), *CONTRACT_FEATURES, *out_cols
     )
+
+
+def _fingerprint(df: DataFrame, columns: list[str]) -> Column:
+    """A hash of the values; sums of doubles may differ in their last digits from run to run, so nine decimals count."""
+    kinds = dict(df.dtypes)
+    # The hash skips nulls, so which columns are null goes in as well.
+    return F.xxhash64(*[F.round(c, 9) if kinds[c] == "double" else F.col(c) for c in columns], *[F.col(c).isNull() for c in columns])
+
+
+def lag_inputs(
+    cohort_contracts: DataFrame, panel: DataFrame, holdout_players: list[str] | None = None, measures: list[str] = LAG_MEASURES
+) -> DataFrame:
+    """(player, year_signed, inputs): for each row of the wide table, a number that changes with anything it is made of."""
+    contracts = dedup_per_year(cohort_contracts)
+    contracts = contracts.select(*KEY_COLUMNS, _fingerprint(contracts, ["apy_cap_pct", *CONTRACT_FEATURES]).alias("_contract"))
+    seasons = one_season_per_name(panel)
+    seasons = seasons.select("player", "season", _fingerprint(seasons, ["season", *measures]).alias("_season"))
+    history = prior_seasons(contracts, seasons).groupBy(*KEY_COLUMNS, "_contract").agg(F.sum(F.col("_season").cast("decimal(38,0)")).alias("_history"))
+    names = list(holdout_players or [])
+    held = F.col("player").isin(names) if names else F.lit(False)
+    return history.select(*KEY_COLUMNS, F.xxhash64("_contract", "_history", held).alias("inputs"))

@@ -10,8 +10,6 @@ from __future__ import annotations
 
 import threading
 
-from pyspark import StorageLevel
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,7 +25,6 @@ from panelspark.plans import sqltext as Q
 from panelspark.plans.common import Inputs, default_holdout
 from panelspark.session import output_root, run_id
 from panelspark.sources.csv import read_csv, write_csv
-from panelspark.sources.parts import read_parts, write_parts
 from panelspark.sources.publish import publish, read_latest
 from panelspark.sources.tables import STAT_FAMILIES, STEMS
 
@@ -334,46 +331,6 @@ class _CleanInputs(Inputs):
         return self._clean[family]
 
 
-LAG_BUCKETS = 64
-
-
-def refresh_lag_features(spark: SparkSession, table_dir: str, fresh: DataFrame, buckets: int = LAG_BUCKETS) -> DataFrame:
-    """Bring the written lag table at ``table_dir`` up to ``fresh`` (the table built from the raw
-    tables now), rewriting only the parts whose rows changed.
-
-    Rows are stored in parts keyed by a hash bucket of the player name, so a player's rows always
-    share a part. Each part's fingerprint (row count and sum of row hashes) is compared between
-    the written and the fresh table; only differing parts are rewritten, in one atomic commit.
-    A rerun finds no difference and writes nothing; a stopped run leaves the old commit in force.
-    """
-    part = "_bucket"
-    # Used for the fingerprint and for the rewrite: computed once.
-    fresh = fresh.withColumn(part, F.pmod(F.xxhash64("player"), F.lit(buckets)).cast("int")).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    cols = fresh.columns
-
-    def fingerprint(df: DataFrame) -> DataFrame:
-        h = F.xxhash64(*[F.col(c) for c in cols], *[F.col(c).isNull() for c in cols]).cast("decimal(38,0)")
-        return df.groupBy(part).agg(F.count("*").alias("n"), F.sum(h).alias("s"))
-
-    written = read_parts(spark, table_dir, part, "int")
-    new_fp = fingerprint(fresh).alias("a")
-    if written is None:
-        changed = [r[0] for r in new_fp.select(part).collect()]
-    else:
-        old_fp = fingerprint(written.select(*cols)).alias("b")
-        diff = new_fp.join(old_fp, part, "full_outer").where(
-            ~(F.col("a.n").eqNullSafe(F.col("b.n")) & F.col("a.s").eqNullSafe(F.col("b.s")))
-        )
-        # At most one row per bucket.
-        changed = [r[0] for r in diff.select(part).collect()]
-    if changed:
-        write_parts(fresh.where(F.col(part).isin(changed)), table_dir, part, sorted(changed))
-    fresh.unpersist()
-    return read_parts(spark, table_dir, part, "int").drop(part)
-
-
 def lag_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wide lag-feature table: one row per cohort (player, year_signed) with earlier panel
     seasons, the label, the holdout flag, draft position, and lag{k}_{measure} for k = 1..12."""
