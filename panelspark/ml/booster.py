@@ -314,11 +314,16 @@ def errors_of(blocks: RDD, trees: list[Trees], first: int) -> list[tuple[int, in
     return [(m, first + i, side == 0, int(found[i, side, 0, m]), float(found[i, side, 1, m])) for i, side, m in np.ndindex(len(trees), 2, found.shape[3]) if found[i, side, 0, m]]
 
 
-def grow(rows: DataFrame, features: int, params: BoostParams = BoostParams(), with_errors: bool = True) -> tuple[Grown, list[np.ndarray]]:
+def grow(
+    rows: DataFrame, features: int, params: BoostParams = BoostParams(), with_errors: bool = True, shapes: list[tuple[int, float]] | None = None,
+    bins_from: DataFrame | None = None,
+) -> tuple[Grown, list[np.ndarray]]:
     """Grow all models on ``rows``; returns them and the bins' edges.
 
     ``rows`` has ``features`` (array of doubles, null where missing), ``label``, and the arrays of booleans
     ``trains`` and ``tests`` with one entry for each model. Models without training rows estimate 0.
+    ``shapes`` gives each model a depth and learning rate of its own. Bins are drawn from the features of
+    ``bins_from``, if given.
     """
     learned = rows.select("label", F.posexplode("trains").alias("model", "trains"))
     sides = learned.groupBy("model").agg(F.count_if("trains").alias("n"), F.max(F.when(F.col("trains"), F.abs("label"))).alias("most")).orderBy("model").collect()
@@ -329,7 +334,7 @@ def grow(rows: DataFrame, features: int, params: BoostParams = BoostParams(), wi
     whole = F.rint(F.col("label") * F.element_at(F.lit(unit.tolist()), F.col("model") + 1))
     sums = {r["model"]: r["sum"] for r in learned.where("trains").groupBy("model").agg(F.sum(whole).alias("sum")).collect()}
     base = np.array([sums.get(m, 0.0) / unit[m] / max(r["n"], 1) for m, r in enumerate(sides)])
-    at = edges(rows, features, params.bins)
+    at = edges(rows if bins_from is None else bins_from, features, params.bins)
     offsets = bin_offsets(at)
     models, cores = len(base), rows.sparkSession.sparkContext.defaultParallelism
     copied = features * rows.count() <= FEW
@@ -340,16 +345,18 @@ def grow(rows: DataFrame, features: int, params: BoostParams = BoostParams(), wi
     blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
     most_cells = features * blocks.map(lambda b: len(b.label)).max()
     room = max(1, ROOM // max(min(int(offsets[-1]), most_cells), 1)) if models * most_cells > ROOM else 1 << 30
+    shapes = shapes or [(params.depth, params.eta)] * models
+    deepest = max(depth for depth, _ in shapes)
     rounds: list[Trees] = []
     pending: list[Trees] = []
     errors: list[tuple[int, int, bool, int, float]] = []
     open_models = np.array([r["n"] > 0 for r in sides])
     for number in range(1, params.rounds + 1):
         if open_models.any():
-            trees = Trees.empty(models, params.depth)
+            trees = Trees.empty(models, deepest)
             sums: dict[tuple[int, int], tuple[float, float]] = {}
             active = [(m, 0) for m in np.flatnonzero(open_models).tolist()]
-            for depth in range(params.depth):
+            for depth in range(deepest):
                 following = []
                 for first in range(0, len(active), room):
                     group = active[first : first + room]
@@ -366,14 +373,15 @@ def grow(rows: DataFrame, features: int, params: BoostParams = BoostParams(), wi
                         if gain > MIN_GAIN:
                             trees.feature[m, node], trees.upto[m, node], trees.missing_left[m, node] = feature, upto, missing_left
                             sums[m, 2 * node + 1], sums[m, 2 * node + 2] = (left_n, left / unit[m]), (n - left_n, (total - left) / unit[m])
-                            following += [(m, 2 * node + 1), (m, 2 * node + 2)]
+                            if depth + 1 < shapes[m][0]:
+                                following += [(m, 2 * node + 1), (m, 2 * node + 2)]
                 active = sorted(following)
                 if not active:
                     break
             for (m, node), (n, total) in sorted(sums.items(), reverse=True):
                 trees.rows[m, node] = n
                 if trees.feature[m, node] < 0:
-                    trees.value[m, node] = leaf_value(total, int(n), params)
+                    trees.value[m, node] = leaf_value(total, int(n), replace(params, eta=shapes[m][1]))
                 else:
                     both = [2 * node + 1, 2 * node + 2]
                     trees.value[m, node] = trees.value[m, both] @ trees.rows[m, both] / n

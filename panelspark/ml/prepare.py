@@ -51,6 +51,28 @@ class LabelCodes:
         return df.join(codes, df[self.column] == codes["_v"], "left").drop("_v")
 
 
+def code_name(column: str) -> str:
+    return f"{column}_code"
+
+
+def category_values(df: DataFrame, columns: list[str]) -> dict[str, list[str]]:
+    """The distinct non-null values of text columns in code point order: a value's place, from 0, is its code.
+
+    A column that serves as a feature has few values, so they are kept beside the scaling.
+    """
+    found = df.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in columns]).first() if columns else {}
+    return {c: found[c] for c in columns}
+
+
+def with_codes(df: DataFrame, categories: dict[str, list[str]]) -> DataFrame:
+    """``df`` with a column ``<name>_code`` for each text column: null stays null, a value without a code fails the job."""
+    for name, values in categories.items():
+        place = F.array_position(F.lit(values) if values else F.array().cast("array<string>"), F.col(name))
+        unseen = F.raise_error(F.concat(F.lit("unseen value '"), F.col(name), F.lit(f"' in column {name}"))).cast("int")
+        df = df.withColumn(code_name(name), F.when(F.col(name).isNull(), None).when(place > 0, (place - 1).cast("int")).otherwise(unseen))
+    return df
+
+
 def feature_columns(df: DataFrame, exclude: tuple[str, ...] = NON_FEATURES) -> list[str]:
     """Numeric columns that are features, in table order."""
     return [

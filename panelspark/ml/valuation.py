@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.labels import cap_millions
 from panelspark.ml import booster as B
-from panelspark.ml.prepare import LABEL, Scaling, feature_columns, float32, training_rows
+from panelspark.ml.prepare import LABEL, NON_FEATURES, Scaling, category_values, code_name, feature_columns, float32, training_rows, with_codes
 from panelspark.session import output_root, run_id
 
 CV_FOLDS = 10
@@ -35,16 +35,21 @@ CV_FOLDS = 10
 
 @dataclass
 class Preparation:
-    """Training feature order and scaling; encodes any rows the same way."""
+    """Training feature order, scaling and category codes; encodes any rows the same way."""
 
     scaling: Scaling
+    categories: dict[str, list[str]] = field(default_factory=dict)
 
     @property
     def features(self) -> list[str]:
         return self.scaling.features
 
     def encode(self, df: DataFrame, keep: list[str], output: str = "features") -> DataFrame:
-        """``keep`` columns plus an array of scaled single-precision features, null where missing."""
+        """``keep`` columns plus an array of scaled single-precision features, null where missing.
+
+        ``keep`` may name the code of a category (``<column>_code``).
+        """
+        df = with_codes(df, self.categories)
         scaled = F.transform(self.scaling.scaled_array(df), lambda v: float32(v))
         return df.select(*[F.col(k) for k in keep if k in df.columns], scaled.alias(output))
 
@@ -104,10 +109,15 @@ def _stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def prepare(table: DataFrame, label: str = LABEL) -> tuple[Preparation, DataFrame]:
-    """Fit the preparation on the training rows of ``table``."""
+def prepare(table: DataFrame, label: str = LABEL, categories: list[str] = []) -> tuple[Preparation, DataFrame]:
+    """Fit the preparation on the training rows of ``table``.
+
+    The text columns ``categories`` become features by their codes, which cover all rows that are not held out.
+    """
+    codes = category_values(table.where(~F.col("holdout")) if "holdout" in table.columns else table, categories)
     train = training_rows(table, label)
-    return Preparation(Scaling.fit(train, feature_columns(table))), train
+    features = feature_columns(table, (*NON_FEATURES, label)) + [code_name(c) for c in categories]
+    return Preparation(Scaling.fit(with_codes(train, codes), features), codes), train
 
 
 def _fold_errors(spark: SparkSession, grown: B.Grown, folds: int) -> DataFrame:
@@ -118,13 +128,18 @@ def _fold_errors(spark: SparkSession, grown: B.Grown, folds: int) -> DataFrame:
     )
 
 
-def _grow_folds(encoded: DataFrame, width: int, folds: int, extra: int, label: str, params: B.BoostParams) -> tuple[B.Grown, list[np.ndarray]]:
-    """A model without each of the ``folds`` (column ``fold``), and ``extra`` models that learn from all rows."""
-    models = F.sequence(F.lit(0), F.lit(folds + extra - 1))
+def _grow_folds(
+    encoded: DataFrame, width: int, folds: int, extra: int, label: str, params: B.BoostParams, shapes: list[tuple[int, float]] | None = None
+) -> tuple[B.Grown, list[np.ndarray]]:
+    """A model without each of the ``folds`` (column ``fold``), and ``extra`` models that learn from all rows.
+
+    With ``shapes`` (depth and learning rate), there are models without each fold for every one of them, in turn.
+    """
+    models = F.lit(list(range(folds + extra)) if shapes is None else list(range(folds)) * len(shapes))
     rows = encoded.select(
         "features", F.col(label).cast("double").alias("label"),
         F.transform(models, lambda m: F.col("fold") != m).alias("trains"), F.transform(models, lambda m: F.col("fold") == m).alias("tests"))
-    return B.grow(rows, width, params, with_errors=folds > 0)
+    return B.grow(rows, width, params, with_errors=folds > 0, shapes=shapes and [shape for shape in shapes for _ in range(folds)])
 
 
 def fit_and_validate(
@@ -136,6 +151,7 @@ def fit_and_validate(
     folder: str | None = None,
     folds: int = CV_FOLDS,
     fold_keys: list[str] = ["player", "year_signed"],
+    categories: list[str] = [],
 ) -> tuple[FittedValuation, DataFrame, DataFrame]:
     """Fit preparation and model on ``table``'s training rows, and cross-validate it in the same pass.
 
@@ -143,7 +159,7 @@ def fit_and_validate(
     ``prediction``, and the folds' errors as ``cross_validate`` gives them (none for 0 folds).
     """
     folder = folder or f"{output_root(spark)}/valuation-{run_id()}"
-    prep, train = prepare(table, label)
+    prep, train = prepare(table, label, categories)
     keep = [k for k in keys if k in table.columns] + [label]
     by = [k for k in fold_keys if k in table.columns] or list(table.columns)
     fold = fold_of(by, folds, params.seed) if folds else F.lit(-1)
@@ -151,7 +167,7 @@ def fit_and_validate(
     grown, edges = _grow_folds(encoded, len(prep.features), folds, 1, label, params)
     fitted = FittedValuation(prep, B.Model.of(grown, edges, folds) if len(grown.base) else B.Model.of(B.Grown(np.zeros(1), [], []), edges, 0), folder)
     fitted.model.nodes(spark, prep.features).write.mode("errorifexists").parquet(f"{folder}/model")
-    B.save_json(spark, json.dumps({"base": fitted.model.base, "scaling": prep.scaling.to_json()}), f"{folder}/preparation")
+    B.save_json(spark, json.dumps({"base": fitted.model.base, "scaling": prep.scaling.to_json(), "categories": prep.categories}), f"{folder}/preparation")
     return fitted, fitted.score_encoded(encoded.drop("fold")), _fold_errors(spark, grown, folds)
 
 
@@ -162,19 +178,20 @@ def fit(
     keys: list[str] = ["player", "year_signed"],
     label: str = LABEL,
     folder: str | None = None,
+    categories: list[str] = [],
 ) -> tuple[FittedValuation, DataFrame]:
     """Fit preparation and model on ``table``'s training rows; save both under ``folder``.
 
     Returns the fitted valuation and the training rows with their in-sample ``prediction``.
     """
-    fitted, in_sample, _ = fit_and_validate(spark, table, params, keys, label, folder, folds=0)
+    fitted, in_sample, _ = fit_and_validate(spark, table, params, keys, label, folder, folds=0, categories=categories)
     return fitted, in_sample
 
 
 def load(spark: SparkSession, folder: str) -> FittedValuation:
     """Read back a saved preparation and model; scoring with them needs no refit."""
     saved = B.load_json(spark, f"{folder}/preparation")
-    prep = Preparation(Scaling.from_json(saved["scaling"]))
+    prep = Preparation(Scaling.from_json(saved["scaling"]), saved["categories"])
     return FittedValuation(prep, B.Model.load(spark.read.parquet(f"{folder}/model"), prep.features, saved["base"]), folder)
 
 
@@ -207,11 +224,32 @@ def cross_validate(
     folder: str | None = None,
 ) -> DataFrame:
     """Per fold, round and side (train/test): rows and RMSE of the fold's model."""
+    return compare_shapes(spark, table, [(params.depth, params.eta)], params, folds, fold_keys, label, folder).drop("depth", "eta")
+
+
+def compare_shapes(
+    spark: SparkSession,
+    table: DataFrame,
+    shapes: list[tuple[int, float]],
+    params: B.BoostParams = B.BoostParams(),
+    folds: int = CV_FOLDS,
+    fold_keys: list[str] = ["player", "year_signed"],
+    label: str = LABEL,
+    folder: str | None = None,
+) -> DataFrame:
+    """The errors of ``cross_validate`` for trees of each of ``shapes`` (depth, learning rate), all on the same folds.
+
+    Every fold's model of every shape grows in the same pass over the rows.
+    """
     folder = folder or f"{output_root(spark)}/cv-{run_id()}"
     prep, train = prepare(table, label)
     keys = [k for k in fold_keys if k in table.columns] or list(table.columns)
     encoded = _stored(prep.encode(train.withColumn("fold", fold_of(keys, folds, params.seed)), ["fold", label]), f"{folder}/training_matrix")
-    return _fold_errors(spark, _grow_folds(encoded, len(prep.features), folds, 0, label, params)[0], folds)
+    grown, _ = _grow_folds(encoded, len(prep.features), folds, 0, label, params, shapes)
+    errors = _fold_errors(spark, grown, folds * len(shapes))
+    at = F.floor(F.col("fold") / folds).cast("int") + 1
+    depth, eta = (F.element_at(F.lit(list(values)), at) for values in zip(*shapes))
+    return errors.select(depth.alias("depth"), eta.alias("eta"), (F.col("fold") % folds).alias("fold"), "round", "is_train", "rows", "rmse")
 
 
 def _by_own_model(encoded: DataFrame, width: int, models: dict[int, B.Model], column: str) -> DataFrame:
@@ -286,6 +324,31 @@ def backtest(
     return estimated.select(*keys, label, known.alias("train_rows"), "estimate")
 
 
+def project(
+    spark: SparkSession, table: DataFrame, period: str, keys: list[str], label: str, params: B.BoostParams = B.BoostParams(), folder: str | None = None
+) -> DataFrame:
+    """Estimate the held-out rows of each period with a model that learned from the other rows of that period only.
+
+    The models grow together. Their bins are drawn from what the first period's model learns from, so nothing that only
+    a later period knows reaches an earlier one. Columns: ``keys`` and estimate.
+    """
+    folder = folder or f"{output_root(spark)}/projection-{run_id()}"
+    features = feature_columns(table, (*NON_FEATURES, label, period))
+    plain = Preparation(Scaling(features, {c: 0.0 for c in features}, {c: 1.0 for c in features}))
+    encoded = _stored(plain.encode(table, [*dict.fromkeys([*keys, label, period, "holdout"])]), f"{folder}/rows")
+    # One value per period.
+    periods = sorted(r[0] for r in encoded.select(period).distinct().collect())
+    if not periods:
+        return encoded.limit(0).select(*keys, F.lit(0.0).alias("estimate"))
+    learned = encoded.where("not holdout")
+    trains = F.transform(F.lit(periods), lambda p: F.col(period) == p)
+    rows = learned.select("features", F.col(label).cast("double").alias("label"), trains.alias("trains"), F.transform(trains, lambda t: ~t).alias("tests"))
+    grown, edges = B.grow(rows, len(features), params, with_errors=False, bins_from=learned.where(F.col(period) == periods[0]))
+    none = B.Model.of(B.Grown(np.zeros(1), [], []), edges, 0)
+    models = {p: B.Model.of(grown, edges, i) if len(grown.base) else none for i, p in enumerate(periods)}
+    return _by_own_model(encoded.where("holdout"), len(features), models, period).select(*keys, "estimate")
+
+
 def cv_curve(errors: DataFrame) -> DataFrame:
     """Mean and population deviation across folds of train and test RMSE, per round."""
     train, test = F.col("is_train"), ~F.col("is_train")

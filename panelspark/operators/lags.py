@@ -83,6 +83,20 @@ def lag_feature_table(
     )
 
 
+def season_features(panel: DataFrame, distances: list[int], measures: list[str] = LAG_MEASURES) -> DataFrame:
+    """Each player's every panel season with its own measures and those of earlier seasons.
+
+    Columns: player_id, season, player, then ``ago{k}_{measure}`` as doubles, k the distance in years (0: the season
+    itself). Seasons without a row leave nulls.
+    """
+    season = panel.select("player_id", "season", "player")
+    earlier = panel.select(F.col("player_id").alias("_id"), F.col("season").alias("_season"), *measures)
+    pairs = season.join(earlier, (F.col("player_id") == F.col("_id")) & (F.col("_season") <= F.col("season")))
+    by_distance = pairs.withColumn("_ago", F.col("season") - F.col("_season")).groupBy("player_id", "season", "player").pivot("_ago", distances)
+    wide = by_distance.agg(*[F.first(F.col(m).cast("double")).alias(m) for m in measures])
+    return wide.select("player_id", "season", "player", *[F.col(f"{k}_{m}").alias(f"ago{k}_{m}") for k in distances for m in measures])
+
+
 def _fingerprint(df: DataFrame, columns: list[str]) -> Column:
     """A hash of the values; sums of doubles may differ in their last digits from run to run, so nine decimals count."""
     kinds = dict(df.dtypes)
