@@ -73,6 +73,19 @@ def test_trees_equal_an_exhaustive_search(spark, monkeypatch):
     assert all((getattr(a, name) == getattr(b, name)).all() for a, b in zip(grown.rounds, other.rounds) for name in ("feature", "upto", "missing_left", "value"))
 
 
+def test_a_task_adds_up_all_its_rows_before_it_passes_sums_on():
+    offsets, bounds = np.array([0, 2, 5]), np.array([0, 2, 5])
+    side = np.array([[True], [True], [False]])
+    # Rows 0 and 2 are in the first feature's last bin, row 1 in the second feature's first.
+    block = B.Block(np.array([1.0, 2.0, 4.0]), side, ~side, np.zeros((3, 1)), np.array([0, 2, 1], np.uint16), np.array([0, 0, 2, 3, 3, 3]))
+    trees = B.Trees.empty(1, 1)
+    level = B.Level(trees, np.array([[0, -1, -1]]), offsets, bounds, np.ones(1), True, B.BoostParams())
+    found = list(level.sums([block] * 3))
+    assert [(chunk, x.node_rows.tolist(), x.node_values.tolist(), x.place.tolist(), x.rows.tolist(), x.values.tolist()) for chunk, x in found] == [
+        (0, [6], [9.0], [1], [3], [3.0]), (1, [6], [9.0], [0], [3], [6.0])]
+    assert found[0][1].squares[:, :, 0].tolist() == [[6, 15.0], [3, 48.0]] and not found[1][1].squares.any()
+
+
 def _planted(spark, n=320, seed=11):
     rnd = random.Random(seed)
     rows = []
