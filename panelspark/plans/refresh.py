@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelspark.operators import contracts as C
 from panelspark.operators.lags import KEY_COLUMNS, lag_feature_table, lag_inputs
-from panelspark.plans.common import Inputs, default_holdout
+from panelspark.plans.common import Inputs, default_holdout, stored
 from panelspark.session import run_id
 from panelspark.sources.changes import read_rows, write_changes
 from panelspark.sources.publish import publish
@@ -15,11 +15,6 @@ from panelspark.sources.publish import publish
 INPUTS = "inputs"
 
 
-def _stored(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def refresh_lag_features(spark: SparkSession, table_dir: str, inputs: Inputs, holdout_players: list[str] | None = None) -> DataFrame:
     """Bring the lag table at ``table_dir`` up to the tables of ``inputs``, and return it; the first call writes it whole.
 
@@ -29,7 +24,7 @@ def refresh_lag_features(spark: SparkSession, table_dir: str, inputs: Inputs, ho
     and lost ones are touched. Running it again changes nothing.
     """
     work = f"{table_dir.rstrip('/')}/work-{run_id()}"
-    panel = _stored(inputs.panel, f"{work}/panel")
+    panel = stored(inputs.panel, f"{work}/panel")
     cohort = C.cohort(inputs.contracts, panel)
     names = default_holdout(inputs) if holdout_players is None else holdout_players
     now = lag_inputs(cohort, panel, names).withColumnRenamed(INPUTS, "_now")
@@ -38,7 +33,7 @@ def refresh_lag_features(spark: SparkSession, table_dir: str, inputs: Inputs, ho
         publish(lag_feature_table(cohort, panel, names).join(now.withColumnRenamed("_now", INPUTS), KEY_COLUMNS), table_dir)
     else:
         both = now.join(written.select(*KEY_COLUMNS, INPUTS), KEY_COLUMNS, "full_outer")
-        changed = _stored(both.where(~F.col("_now").eqNullSafe(F.col(INPUTS))).select(*KEY_COLUMNS, F.col("_now").alias(INPUTS)), f"{work}/changed")
+        changed = stored(both.where(~F.col("_now").eqNullSafe(F.col(INPUTS))).select(*KEY_COLUMNS, F.col("_now").alias(INPUTS)), f"{work}/changed")
         if not changed.isEmpty():
             there = changed.where(F.col(INPUTS).isNotNull())
             rows = lag_feature_table(cohort.join(there, KEY_COLUMNS, "left_semi"), panel, names).join(there, KEY_COLUMNS)

@@ -14,7 +14,7 @@ from panelspark.functions.codes import DEFENSE_CODES, SCHEDULE_CODES, recode
 from panelspark.functions.labels import cap_millions, is_valid_label
 from panelspark.functions.stats import weighted_mean
 from panelspark.operators.history import prior_seasons
-from panelspark.operators.lags import lag_feature_table
+from panelspark.operators.lags import lag_feature_table, lag_name
 from panelspark.operators.quantiles import exact_quantiles
 from panelspark.operators.snapshots import current_rows, season_col
 from panelspark.streaming.upkeep import clean_table, merge_exports
@@ -147,6 +147,23 @@ def test_lag_table_gaps_and_no_leakage(spark):
     assert changed.asDict() == row.asDict()
 
 
+def test_no_aggregate_of_the_lag_table_holds_wide_rows(spark):
+    contracts = spark.createDataFrame(
+        [("Ann Bee", 2020, 0.05, 2015, 30, "RB", 10, "NYG", 4, 1.0), ("Ann Bee", 2016, 0.01, 2015, 30, "RB", 10, "NYG", 4, 1.0)],
+        "player string, year_signed int, apy_cap_pct double, draft_year int, draft_overall int, "
+        "position string, otc_id bigint, team string, years int, apy double",
+    )
+    table = lag_feature_table(contracts, _panel_rows(spark), ["Ann Bee"])
+    nodes, widths = [table._jdf.queryExecution().optimizedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        widths += [node.output().size()] if node.nodeName() == "Aggregate" else []
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    assert widths and max(widths) < 10
+    rows = table.collect()  # the contract of 2016 has no earlier season
+    assert [(r["year_signed"], r["holdout"], r[lag_name(4, "yards")]) for r in rows] == [(2020, True, 16.0)]
+
+
 def test_label_validity_and_money(spark):
     labels = [(0.05, 2023), (0.05, 2022), (None, 2022), (float("nan"), 2022), (float("inf"), 2022), (3.5e38, 2022), (3.3e38, 2022)]
     df = spark.createDataFrame(labels, "y double, year int")
