@@ -86,6 +86,26 @@ def test_a_task_adds_up_all_its_rows_before_it_passes_sums_on():
     assert found[0][1].squares[:, :, 0].tolist() == [[6, 15.0], [3, 48.0]] and not found[1][1].squares.any()
 
 
+def test_only_the_smaller_side_of_a_split_is_added_up(spark, monkeypatch):
+    draw = random.Random(3)
+    rows = [([draw.random(), draw.random() if i % 3 else None], draw.random() * 9, [i % 4 != 0, True], [i % 4 == 0, False]) for i in range(80)]
+    df = spark.createDataFrame(rows, "features array<double>, label double, trains array<boolean>, tests array<boolean>")
+    summed, split = [], B.Level.split
+
+    def seen(level, *rest):
+        found = split(level, *rest)
+        if level.above is not None:
+            for _, (_, sums, _) in found.collect()[:1]:
+                pairs = sums.node_rows.reshape(-1, 2)
+                own = pairs[np.arange(len(pairs)), level.above[:, 1]]
+                summed.append((own <= pairs.min(1)).all() and len(own) == (level.nodes >= 0).sum())
+        return found
+
+    monkeypatch.setattr(B.Level, "split", seen)
+    B.grow(df, 2, B.BoostParams(rounds=2, depth=3))
+    assert summed == [True] * 4
+
+
 def _planted(spark, n=320, seed=11):
     rnd = random.Random(seed)
     rows = []
